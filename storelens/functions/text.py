@@ -32,7 +32,13 @@ def rupiah_label(amount: Column) -> Column:
     """
     x = amount.cast("double")
     return (
-        F.when(x >= 1e9, F.concat(F.lit("Rp "), F.format_number(x / 1e9, "0.00"), F.lit(" Miliar")))
-        .when(x >= 1e6, F.concat(F.lit("Rp "), F.format_number(x / 1e6, "0.00"), F.lit(" Juta")))
+        F.when(x >= 1e9, F.concat(F.lit("Rp "), _two_decimals(x / 1e9), F.lit(" Miliar")))
+        .when(x >= 1e6, F.concat(F.lit("Rp "), _two_decimals(x / 1e6), F.lit(" Juta")))
         .otherwise(F.concat(F.lit("Rp "), F.format_number(x, 0)))
     )
+
+
+def _two_decimals(x: Column) -> Column:
+    """Two decimals without thousands separators (pattern form of
+    ``format_number``)."""
+    return F.call_function("format_number", x, F.lit("0.00"))

@@ -574,7 +574,7 @@ INFORMATIONAL = "informational"
 HORIZON = 1
 
 
-def _view_ticks(v: DataFrame, horizon: int, by_type: bool) -> DataFrame:
+def view_ticks(v: DataFrame, horizon: int, by_type: bool) -> DataFrame:
     """Views counted per (customer_id, tick[, offer_type]), where a view at time
     t covers ticks t .. t + horizon.  Counting first bounds every member,
     however busy, to one row per tick."""
@@ -588,7 +588,7 @@ def _view_ticks(v: DataFrame, horizon: int, by_type: bool) -> DataFrame:
     )
 
 
-def _transactions_per_tick(v: DataFrame) -> DataFrame:
+def transactions_per_tick(v: DataFrame) -> DataFrame:
     return (
         v.where(_is(TRANSACTION))
         .groupBy("customer_id", F.col("time").alias("tick"))
@@ -607,8 +607,8 @@ def post_view_transactions(v: DataFrame, offer_type: str = INFORMATIONAL, horizo
     transactions are counted per (member, time); the pair count is the sum of
     products of the two counts on an equi-join.  A member with many events adds
     at most one row per tick on each side."""
-    views = _view_ticks(v.where(F.col("offer_type") == F.lit(offer_type)), horizon, by_type=False)
-    pairs = views.join(_transactions_per_tick(v), ["customer_id", "tick"], "inner")
+    views = view_ticks(v.where(F.col("offer_type") == F.lit(offer_type)), horizon, by_type=False)
+    pairs = views.join(transactions_per_tick(v), ["customer_id", "tick"], "inner")
     return pairs.agg(
         F.count_distinct("customer_id").alias("customers"),
         F.coalesce(F.sum(F.col("_views") * F.col("_tx")), F.lit(0)).cast("bigint").alias("transactions"),
@@ -630,8 +630,8 @@ WHERE v.offer_type = 'informational' AND v.event = 'offer viewed' AND t.event =
 def post_view_transactions_by_type(v: DataFrame, horizon: int = HORIZON) -> DataFrame:
     """``post_view_transactions`` for every known offer type with a view; a
     type whose views have no following purchase gives (0, 0)."""
-    views = _view_ticks(v, horizon, by_type=True)
-    paired = views.join(_transactions_per_tick(v), ["customer_id", "tick"], "left")
+    views = view_ticks(v, horizon, by_type=True)
+    paired = views.join(transactions_per_tick(v), ["customer_id", "tick"], "left")
     return (
         paired.groupBy("offer_type")
         .agg(
@@ -734,3 +734,29 @@ DECLARED_CONSTRAINTS = {
     "reward_customers": ("customer_id", {"customer_id": 150, "gender": 10}),
     "reward_events": (None, {"customer_id": 150, "event": 100}),
 }
+
+
+def hourly_transactions(v: DataFrame) -> DataFrame:
+    """Per event time with a purchase: clean transaction rows, their spend and
+    distinct buyers."""
+    return (
+        v.where(_is(TRANSACTION))
+        .groupBy("time")
+        .agg(
+            F.count(F.lit(1)).alias("transactions"),
+            F.coalesce(F.sum("amount"), F.lit(0)).cast(AMOUNT).alias("spend"),
+            F.count_distinct("customer_id").alias("buyers"),
+        )
+        .orderBy("time")
+    )
+
+
+HOURLY_TRANSACTIONS_SQL = (
+    "WITH "
+    + _CLEAN_CTE
+    + """
+SELECT time, COUNT(*) AS transactions, CAST(COALESCE(SUM(amount), 0) AS DECIMAL(38,18)) AS spend,
+       COUNT(DISTINCT customer_id) AS buyers
+FROM clean WHERE event = 'transaction' GROUP BY time ORDER BY time
+"""
+)
