@@ -43,17 +43,19 @@ def running_total_desc(
     v = F.col(order_col)
     w = F.col(weight_col)
 
-    probs = [i / buckets for i in range(1, buckets)]
-    splits = (
-        df.where(v.isNotNull())
-        .select(F.percentile_approx(v.cast("double"), probs, 10 * buckets).alias("s"))
-        .scalar()
-    )
-    # Bucket 0 holds the largest values.
-    bucket = F.when(v.isNull(), F.lit(-1)).otherwise(
-        F.size(F.filter(F.col("_splits"), lambda s: s > v.cast("double")))
-    )
-    b = df.withColumn("_splits", splits).withColumn("_bucket", bucket).drop("_splits")
+    if buckets > 1:
+        probs = [i / buckets for i in range(1, buckets)]
+        splits = (
+            df.where(v.isNotNull())
+            .select(F.percentile_approx(v.cast("double"), probs, 10 * buckets).alias("s"))
+            .scalar()
+        )
+        # Bucket 0 holds the largest values; no rows means no splits.
+        above = F.coalesce(F.size(F.filter(F.col("_splits"), lambda s: s > v.cast("double"))), F.lit(0))
+        b = df.withColumn("_splits", splits).withColumn("_bucket", F.when(v.isNull(), F.lit(-1)).otherwise(above))
+        b = b.drop("_splits")
+    else:
+        b = df.withColumn("_bucket", F.when(v.isNull(), F.lit(-1)).otherwise(F.lit(0)))
 
     inside = Window.partitionBy(*groups, "_bucket").orderBy(v.desc())
     b = b.withColumn(

@@ -269,10 +269,10 @@ def price_sales_correlation(prepared: DataFrame) -> DataFrame:
     sort, numerically stable updates)."""
     pairs = _price_sales_pairs(prepared)
     r = F.try_divide(F.covar_samp("x", "y"), F.stddev_samp("x") * F.stddev_samp("y"))
-    return pairs.agg(
-        F.count(F.lit(1)).alias("pairs"),
-        F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)).alias("correlation"),
-    )
+    # Clamp rounding noise into [-1, 1]; least/greatest skip nulls, so keep a
+    # null coefficient null.
+    clamped = F.when(r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
+    return pairs.agg(F.count(F.lit(1)).alias("pairs"), clamped.alias("correlation"))
 
 
 def promo_price_sales_fit(prepared: DataFrame) -> DataFrame:

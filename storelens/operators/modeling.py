@@ -74,7 +74,10 @@ def offer_completion_model(v: DataFrame) -> DataFrame:
 
     Columns: customer_id, offer_id, offer_type, completed (the label),
     completion_probability, predicted, held_out."""
-    examples = offer_examples(v)
+    # The pipeline reads the examples once per stage and once per iteration:
+    # a reliable checkpoint (in spark.checkpoint.dir) cuts the lineage so the
+    # event preparation runs once.
+    examples = offer_examples(v).checkpoint()
     model = completion_pipeline().fit(examples.where(~F.col("held_out")))
     scored = model.transform(examples)
     return scored.select(

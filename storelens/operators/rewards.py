@@ -56,15 +56,19 @@ def _is(event: str) -> Column:
 
 def parse_event_payload(events: DataFrame) -> DataFrame:
     """customer_id, event, time, offer_id, amount from the raw log; fails the
-    job on a payload that is not a JSON object."""
+    job on a payload that is not a JSON object.
+
+    The parsed fields come out of a one-element ``inline`` generator.  The
+    optimizer does not push filters on generator output beneath the
+    generator, so a filter on ``offer_id`` or ``amount`` (for instance the
+    not-null filter it infers from the join to the offer catalogue) runs on the
+    parsed value instead of being rewritten into a second parse of the text."""
     with_payload = events.select("customer_id", "event", "time", payload_struct(F.col("value")).alias("_p"))
-    return with_payload.select(
-        "customer_id",
-        "event",
-        "time",
+    fields = F.struct(
         offer_id_of(F.col("_p")).alias("offer_id"),
         amount_of(F.col("_p")).cast(AMOUNT).alias("amount"),
     )
+    return with_payload.select("customer_id", "event", "time", F.inline(F.array(fields)))
 
 
 def member_attributes(customers: DataFrame, null_rules: bool) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from storelens.operators import quality
 from storelens.operators import rewards as R
 from storelens.session import output_dir
+from storelens.sources.clean_events import read_clean, write_by_day
 from storelens.sources.tables import read_table
 
 
@@ -159,10 +160,11 @@ def prepare_clean_events(events: DataFrame, customers: DataFrame, offers: DataFr
     """Build the clean enriched event table and store it at ``target``,
     replacing any earlier build; returns the stored table.
 
-    The table is partitioned by event time, so spot checks and time-ranged
-    rollups read only the hours they need."""
-    R.clean_events(events, customers, offers).write.mode("overwrite").partitionBy("time").parquet(target)
-    return events.sparkSession.read.parquet(target).select(*R.ENRICHED_COLUMNS)
+    The table is partitioned by day of event time (see
+    ``storelens.sources.clean_events``), so spot checks and time-ranged
+    rollups read only the days they need."""
+    write_by_day(R.clean_events(events, customers, offers), target, "overwrite")
+    return read_clean(events.sparkSession, target)
 
 
 def rewards_events_prepare(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -26,12 +26,19 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from storelens.functions.joins import null_safe_on
 from storelens.operators import rewards as R
-from storelens.sources.schemas import AMOUNT, ENRICHED_EVENTS, REWARD_EVENTS
+from storelens.sources.clean_events import (
+    HOURS_PER_DAY,
+    STORED_CLEAN,
+    in_times,
+    read_clean,
+    read_stored,
+    write_by_day,
+)
+from storelens.sources.schemas import AMOUNT, REWARD_EVENTS
 
 CLEAN = "clean_events"
 HOURLY = "hourly_transactions"
@@ -44,29 +51,13 @@ def _path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
-HOURS_PER_DAY = 24
-
-
-def day_of(time_col):
-    return F.floor(time_col / F.lit(HOURS_PER_DAY)).cast("int")
-
-
-def _replace_days(df: DataFrame, path: str) -> None:
-    """Replace the stored days present in ``df`` (one file per day)."""
-    (
-        df.repartition("day")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day")
-        .parquet(path)
-    )
+def _replace_days(df: DataFrame, path: str, time_col: str = "time") -> None:
+    """Replace the stored days present in ``df``."""
+    write_by_day(df, path, "overwrite", time_col=time_col, dynamic=True)
 
 
 def _times(clean: DataFrame, lo: int, hi: int) -> DataFrame:
-    """Clean rows with lo <= time <= hi; the day filter prunes partitions."""
-    return clean.where(
-        F.col("day").between(lo // HOURS_PER_DAY, hi // HOURS_PER_DAY) & F.col("time").between(lo, hi)
-    )
+    return in_times(clean, lo, hi)
 
 
 def _day_span(lo: int, hi: int) -> tuple[int, int]:
@@ -76,8 +67,7 @@ def _day_span(lo: int, hi: int) -> tuple[int, int]:
 
 def _refresh_hourly(clean: DataFrame, path: str, lo: int, hi: int, horizon: int) -> None:
     first, last = _day_span(lo, hi)
-    hourly = R.hourly_transactions(_times(clean, first, last)).withColumn("day", day_of(F.col("time")))
-    _replace_days(hourly, path)
+    _replace_days(R.hourly_transactions(_times(clean, first, last)), path)
 
 
 def _refresh_completions(clean: DataFrame, path: str, lo: int, hi: int, horizon: int) -> None:
@@ -87,7 +77,6 @@ def _refresh_completions(clean: DataFrame, path: str, lo: int, hi: int, horizon:
         .where(F.col("event") == R.COMPLETED)
         .groupBy("time", "offer_type")
         .agg(F.count(F.lit(1)).alias("completed"))
-        .withColumn("day", day_of(F.col("time")))
     )
     _replace_days(counts, path)
 
@@ -103,9 +92,9 @@ def _refresh_view_pairs(clean: DataFrame, path: str, lo: int, hi: int, horizon:
     ).where(F.col("tick").between(first, last))
     purchases = R.transactions_per_tick(_times(clean, first, last))
     pairs = views.join(purchases, ["customer_id", "tick"]).select(
-        "customer_id", "tick", (F.col("_views") * F.col("_tx")).alias("pairs"), day_of(F.col("tick")).alias("day")
+        "customer_id", "tick", (F.col("_views") * F.col("_tx")).alias("pairs")
     )
-    _replace_days(pairs, path)
+    _replace_days(pairs, path, time_col="tick")
 
 
 _REFRESH = {HOURLY: _refresh_hourly, COMPLETIONS: _refresh_completions, VIEW_PAIRS: _refresh_view_pairs}
@@ -129,7 +118,7 @@ class CleanEventsBatch:
         self.horizon = horizon
 
     def clean_table(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(STORED_CLEAN).parquet(_path(self.root, CLEAN))
+        return read_stored(spark, _path(self.root, CLEAN))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -141,8 +130,7 @@ class CleanEventsBatch:
             lo, hi = int(bounds["lo"]), int(bounds["hi"])
             stored = _times(self.clean_table(spark), lo, hi).select(*R.ENRICHED_COLUMNS)
             fresh = cleaned.join(stored, null_safe_on(cleaned, stored, R.ENRICHED_COLUMNS), "left_anti")
-            fresh = fresh.withColumn("day", day_of(F.col("time")))
-            fresh.repartition("day").write.mode("append").partitionBy("day").parquet(_path(self.root, CLEAN))
+            write_by_day(fresh, _path(self.root, CLEAN), "append")
         finally:
             cleaned.unpersist()
         clean = self.clean_table(spark)
@@ -151,7 +139,6 @@ class CleanEventsBatch:
 
 
 # Stored schemas: each table carries the ``day`` partition column last.
-STORED_CLEAN = T.StructType(ENRICHED_EVENTS.fields + [T.StructField("day", T.IntegerType())])
 ROLLUP_SCHEMAS = {
     HOURLY: "time int, transactions bigint, spend decimal(38,18), buyers bigint, day int",
     COMPLETIONS: "time int, offer_type string, completed bigint, day int",
@@ -201,7 +188,7 @@ def start_clean_events(
 
 
 def read_clean_events(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.schema(STORED_CLEAN).parquet(_path(root, CLEAN)).select(*R.ENRICHED_COLUMNS)
+    return read_clean(spark, _path(root, CLEAN))
 
 
 def read_hourly_transactions(spark: SparkSession, root: str) -> DataFrame:
