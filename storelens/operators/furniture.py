@@ -391,3 +391,36 @@ def approx_discount_quartiles(prepared: DataFrame, accuracy: int = 10_000) -> Da
         )
         .orderBy("category")
     )
+
+
+def discount_effect_by_category(prepared: DataFrame) -> DataFrame:
+    """Completed rows, units, revenue, mean quantity and mean order revenue per
+    named category at each known discount level, full price (0) included, so
+    each level can be read against the category's full-price row."""
+    return (
+        _completed(prepared)
+        .where(F.col("category").isNotNull() & F.col("discount").isNotNull())
+        .groupBy("category", "discount")
+        .agg(
+            F.count(F.lit(1)).alias("orders"),
+            F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("units"),
+            _money_total().alias("total_sales"),
+            mean("quantity").alias("avg_quantity"),
+            mean("total_sales").alias("avg_total"),
+        )
+        .orderBy("category", "discount")
+    )
+
+
+DISCOUNT_EFFECT_BY_CATEGORY_SQL = (
+    "WITH "
+    + _PREP_CTE
+    + """
+SELECT category, discount, COUNT(*) AS orders, CAST(COALESCE(SUM(quantity), 0) AS BIGINT) AS units,
+       CAST(COALESCE(SUM(total_sales), 0) AS DECIMAL(28,2)) AS total_sales,
+       CAST(SUM(quantity) AS DOUBLE) / NULLIF(CAST(COUNT(quantity) AS DOUBLE), 0) AS avg_quantity,
+       CAST(SUM(total_sales) AS DOUBLE) / NULLIF(CAST(COUNT(total_sales) AS DOUBLE), 0) AS avg_total
+FROM prep WHERE status = 'completed' AND category IS NOT NULL AND discount IS NOT NULL
+GROUP BY category, discount ORDER BY category, discount
+"""
+)

@@ -646,3 +646,92 @@ WITH r AS (
 SELECT *, CAST((20000 * refunds + orders) // (2 * orders) AS DOUBLE) / 100.0 AS refund_rate
 FROM r ORDER BY refund_revenue DESC, category_clean
 """
+
+
+def refund_rate_by_city(orders: DataFrame) -> DataFrame:
+    """Rows, refunds, revenue, refunded revenue and mean shipping fee per named
+    city, with the refund rate as a percentage of rows: shipping fees follow
+    the city, so the two columns side by side show whether distance goes with
+    refunds."""
+    refund_sales = F.when(_is_refund(), F.col("total_sales"))
+    return (
+        orders.where(F.col("city_clean").isNotNull())
+        .groupBy("city_clean")
+        .agg(
+            F.count(F.lit(1)).alias("orders"),
+            F.count_if(_is_refund()).alias("refunds"),
+            F.sum("total_sales").cast(MONEY_SUM).alias("revenue"),
+            F.coalesce(F.sum(refund_sales), F.lit(0)).cast(MONEY_SUM).alias("refund_revenue"),
+            mean("shipping_fee").alias("avg_shipping"),
+        )
+        .withColumn("refund_rate", percent_half_up("refunds", "orders"))
+        .orderBy(F.desc_nulls_last("refund_rate"), "city_clean")
+    )
+
+
+REFUND_RATE_BY_CITY_SQL = """
+WITH r AS (
+  SELECT city_clean, COUNT(*) AS orders,
+         CAST(COUNT(CASE WHEN status_clean = 'refund' THEN 1 END) AS BIGINT) AS refunds,
+         CAST(SUM(total_sales) AS DECIMAL(28,2)) AS revenue,
+         CAST(COALESCE(SUM(CASE WHEN status_clean = 'refund' THEN total_sales END), 0) AS DECIMAL(28,2)) AS refund_revenue,
+         CAST(SUM(shipping_fee) AS DOUBLE) / CAST(NULLIF(COUNT(shipping_fee), 0) AS DOUBLE) AS avg_shipping
+  FROM kitchen_orders WHERE city_clean IS NOT NULL GROUP BY city_clean
+)
+SELECT *, CAST((20000 * refunds + orders) // (2 * orders) AS DOUBLE) / 100.0 AS refund_rate
+FROM r ORDER BY refund_rate DESC NULLS LAST, city_clean
+"""
+
+
+def repeat_gap_by_category(orders: DataFrame) -> DataFrame:
+    """Mean days between a customer's consecutive completed orders within one
+    named category, pooled over all customers' gaps in that category, with the
+    number of repeating customers and of gaps.  Null customer names form one
+    customer, as in the other gap analyses.
+
+    As in ``avg_purchase_gap``, a customer's gaps within a category sum to
+    last - first and number dated rows - 1, so no window holds a busy
+    customer's rows in one task: two aggregations, both combined map-side."""
+    spans = (
+        _completed(orders)
+        .where(F.col("sales_date").isNotNull() & F.col("category_clean").isNotNull())
+        .groupBy("category_clean", "customer_name")
+        .agg(
+            F.count(F.lit(1)).alias("_rows"),
+            F.min("sales_date").alias("_first"),
+            F.max("sales_date").alias("_last"),
+        )
+        .where(F.col("_rows") >= 2)
+    )
+    return (
+        spans.groupBy("category_clean")
+        .agg(
+            F.count(F.lit(1)).alias("repeat_customers"),
+            F.sum(F.col("_rows") - 1).alias("gaps"),
+            F.sum(F.datediff("_last", "_first")).alias("_days"),
+        )
+        .select(
+            "category_clean",
+            "repeat_customers",
+            "gaps",
+            (F.col("_days").cast("double") / F.col("gaps").cast("double")).alias("avg_day_break"),
+        )
+        .orderBy("avg_day_break", "category_clean")
+    )
+
+
+REPEAT_GAP_BY_CATEGORY_SQL = """
+WITH h AS (
+  SELECT category_clean, customer_name, sales_date,
+         LAG(sales_date) OVER (PARTITION BY category_clean, customer_name ORDER BY sales_date) AS prev
+  FROM kitchen_orders
+  WHERE status_clean = 'complete' AND sales_date IS NOT NULL AND category_clean IS NOT NULL
+)
+SELECT category_clean,
+       COUNT(DISTINCT customer_name) + MAX(CASE WHEN customer_name IS NULL THEN 1 ELSE 0 END) AS repeat_customers,
+       COUNT(*) AS gaps,
+       CAST(SUM(date_diff('day', prev, sales_date)) AS DOUBLE) / CAST(COUNT(*) AS DOUBLE) AS avg_day_break
+FROM h WHERE prev IS NOT NULL
+GROUP BY category_clean
+ORDER BY avg_day_break, category_clean
+"""

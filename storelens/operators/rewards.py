@@ -27,7 +27,7 @@ tables; the tests run it in DuckDB.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.functions.bands import age_band, income_band, known_age
@@ -663,6 +663,146 @@ GROUP BY vt.offer_type ORDER BY vt.offer_type
 )
 
 
+HOURS_PER_DAY = 24
+
+
+def open_offer_views(v: DataFrame) -> DataFrame:
+    """Views of catalogue offers counted per (member, offer, time), each with
+    the time of the member's latest receipt of that offer at or before the
+    view and the hour the offer then closes: receipt + 24 * duration.  A view
+    is open when it has such a receipt and comes no later than the close.
+
+    Receipts and views are first counted per (member, offer, time), so the
+    window that carries the latest receipt forward holds at most one row per
+    hour for a member and offer, however many events they have."""
+    per_hour = (
+        v.where((_is(RECEIVED) | _is(VIEWED)) & F.col("offer_type").isNotNull())
+        .groupBy("customer_id", "offer_id", "offer_type", "duration", "time")
+        .agg(F.count_if(_is(RECEIVED)).alias("_received"), F.count_if(_is(VIEWED)).alias("_views"))
+    )
+    so_far = (
+        Window.partitionBy("customer_id", "offer_id")
+        .orderBy("time")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    received_at = F.max(F.when(F.col("_received") > 0, F.col("time"))).over(so_far)
+    closes_at = F.col("received_at") + F.lit(HOURS_PER_DAY) * F.col("duration")
+    return (
+        per_hour.withColumn("received_at", received_at)
+        .where(F.col("_views") > 0)
+        .withColumn("closes_at", closes_at)
+        .withColumn("is_open", F.coalesce(F.col("time") <= F.col("closes_at"), F.lit(False)))
+    )
+
+
+def offer_attribution_by_duration(v: DataFrame) -> DataFrame:
+    """Purchases made after a member views an offer and before the offer
+    closes (its latest receipt plus ``duration`` days), per offer type.
+
+    Columns: all views of the type, open views, attributed purchases counted
+    once per open view they follow (as ``post_view_transactions`` does), and
+    distinct members with at least one.  Views without an earlier receipt, or
+    after the offer closed, attribute nothing.
+
+    Windows run up to ten days, so views are not expanded into hours.  Instead
+    each open view becomes two markers on its member's time line, at its start
+    (before purchases of that hour) and at its close (after them).  A running
+    count of the member's purchases, counted per hour first, gives at each
+    marker the purchases so far; a view's purchases are the difference between
+    its two markers.  Every member's time line holds at most one purchase row
+    per hour and two rows per distinct open window, so a very busy member does
+    not make one task large."""
+    views = open_offer_views(v)
+    totals = views.groupBy("offer_type").agg(
+        F.sum("_views").cast("bigint").alias("views"),
+        F.sum(F.when(F.col("is_open"), F.col("_views")).otherwise(F.lit(0))).cast("bigint").alias("open_views"),
+    )
+
+    windows = (
+        views.where(F.col("is_open"))
+        .groupBy("customer_id", "offer_type", F.col("time").alias("opens_at"), "closes_at")
+        .agg(F.sum("_views").cast("bigint").alias("_n"))
+    )
+    purchases = (
+        v.where(_is(TRANSACTION))
+        .groupBy("customer_id", F.col("time").alias("_at"))
+        .agg(F.count(F.lit(1)).alias("_tx"))
+    )
+    none = F.lit(None).cast("string")
+    line = (
+        purchases.select(
+            "customer_id", "_at", F.lit(1).alias("_rank"), "_tx", none.alias("offer_type"),
+            F.lit(0).cast("bigint").alias("_n"), F.lit(0).alias("_side"),
+        )
+        .unionByName(
+            windows.select(
+                "customer_id", F.col("opens_at").alias("_at"), F.lit(0).alias("_rank"),
+                F.lit(0).cast("bigint").alias("_tx"), "offer_type", "_n", F.lit(-1).alias("_side"),
+            )
+        )
+        .unionByName(
+            windows.select(
+                "customer_id", F.col("closes_at").alias("_at"), F.lit(2).alias("_rank"),
+                F.lit(0).cast("bigint").alias("_tx"), "offer_type", "_n", F.lit(1).alias("_side"),
+            )
+        )
+    )
+    before = (
+        Window.partitionBy("customer_id")
+        .orderBy("_at", "_rank")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    marked = line.withColumn("_so_far", F.sum("_tx").over(before)).where(F.col("_side") != 0)
+    per_member = marked.groupBy("customer_id", "offer_type").agg(
+        F.sum(F.col("_side") * F.col("_n") * F.col("_so_far")).alias("_pairs")
+    )
+    attributed = per_member.groupBy("offer_type").agg(
+        F.sum("_pairs").cast("bigint").alias("transactions"),
+        F.count_if(F.col("_pairs") > 0).alias("customers"),
+    )
+    return (
+        totals.join(attributed, "offer_type", "left")
+        .select(
+            "offer_type",
+            "views",
+            "open_views",
+            F.coalesce("transactions", F.lit(0)).cast("bigint").alias("transactions"),
+            F.coalesce("customers", F.lit(0)).cast("bigint").alias("customers"),
+        )
+        .orderBy("offer_type")
+    )
+
+
+OFFER_ATTRIBUTION_BY_DURATION_SQL = (
+    "WITH "
+    + _CLEAN_CTE
+    + """, vw AS (
+  SELECT v.customer_id, v.offer_type, v.duration, v.time,
+         (SELECT MAX(r.time) FROM clean r
+          WHERE r.event = 'offer received' AND r.customer_id = v.customer_id
+            AND r.offer_id = v.offer_id AND r.time <= v.time) AS received_at
+  FROM clean v WHERE v.event = 'offer viewed' AND v.offer_type IS NOT NULL
+), ov AS (
+  SELECT *, received_at + 24 * duration AS closes_at,
+         COALESCE(time <= received_at + 24 * duration, FALSE) AS is_open
+  FROM vw
+), totals AS (
+  SELECT offer_type, COUNT(*) AS views, CAST(COUNT(CASE WHEN is_open THEN 1 END) AS BIGINT) AS open_views
+  FROM ov GROUP BY offer_type
+), attributed AS (
+  SELECT ov.offer_type, COUNT(*) AS transactions, COUNT(DISTINCT ov.customer_id) AS customers
+  FROM ov JOIN clean t ON t.customer_id = ov.customer_id
+  WHERE ov.is_open AND t.event = 'transaction' AND t.time >= ov.time AND t.time <= ov.closes_at
+  GROUP BY ov.offer_type
+)
+SELECT t.offer_type, t.views, t.open_views,
+       COALESCE(a.transactions, 0) AS transactions, COALESCE(a.customers, 0) AS customers
+FROM totals t LEFT JOIN attributed a ON a.offer_type = t.offer_type
+ORDER BY t.offer_type
+"""
+)
+
+
 # ---------------------------------------------------------------- members
 
 

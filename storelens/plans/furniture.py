@@ -95,6 +95,10 @@ def approx_discount_quartiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return Fu.approx_discount_quartiles(prepared(spark, base_dir))
 
 
+def discount_effect_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
+    return Fu.discount_effect_by_category(prepared(spark, base_dir))
+
+
 def _write(df: DataFrame, path: str) -> str:
     df.write.mode("overwrite").parquet(path)
     return path

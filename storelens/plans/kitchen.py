@@ -164,3 +164,11 @@ def sales_report(spark: SparkSession, source: DataFrame, target: str) -> DataFra
 
 def kitchen_sales_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return sales_report(spark, orders(spark, base_dir), output_dir(spark, "kitchen", "report"))
+
+
+def refund_rate_by_city(spark: SparkSession, base_dir: str) -> DataFrame:
+    return K.refund_rate_by_city(orders(spark, base_dir))
+
+
+def repeat_gap_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
+    return K.repeat_gap_by_category(orders(spark, base_dir))

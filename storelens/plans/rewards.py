@@ -201,3 +201,7 @@ def offer_report(spark: SparkSession, events, customers, offers, target: str) ->
 
 def rewards_offer_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return offer_report(spark, *tables(spark, base_dir), output_dir(spark, "rewards", "report"))
+
+
+def offer_attribution_by_duration(spark: SparkSession, base_dir: str) -> DataFrame:
+    return R.offer_attribution_by_duration(clean(spark, base_dir))

@@ -191,3 +191,16 @@ def test_approx_quartiles_are_values_near_the_target_rank(spark):
         ranks = np.nonzero(values == q)[0] + 1
         assert len(ranks) > 0
         assert np.min(np.abs(ranks - p * n)) <= 0.01 * n
+
+
+def test_discount_effect_by_category_keeps_full_price_and_repeats(prepared):
+    got = [
+        (r["category"], r["discount"], r["orders"], r["units"], r["total_sales"])
+        for r in Fu.discount_effect_by_category(prepared).collect()
+    ]
+    assert got == [
+        ("Living", D("0"), 1, 1, D("500")),
+        ("Living", D("0.1"), 3, 5, D("1350001800")),
+        ("Living", D("0.5"), 1, 4, D("2000")),
+        ("Office", D("0.1"), 1, 1, D("1125000")),
+    ]

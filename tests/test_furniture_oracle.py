@@ -42,6 +42,7 @@ CASES = [
     ("promo_product_summary", Fu.PROMO_PRODUCT_SUMMARY_SQL),
     ("top_promo_products", Fu.TOP_PROMO_PRODUCTS_SQL),
     ("discount_distribution", Fu.DISCOUNT_DISTRIBUTION_SQL),
+    ("discount_effect_by_category", Fu.DISCOUNT_EFFECT_BY_CATEGORY_SQL),
 ]
 
 

@@ -148,3 +148,17 @@ def test_empty_input_gives_the_documented_single_rows(spark):
     assert rows(K.refund_share(empty)) == [(D("0.00"), None, None)]
     assert rows(K.pareto_products(empty)) == []
     assert [r[1:] for r in rows(K.quarterly_sales(empty))] == [(0, None)] * 4
+
+
+def test_repeat_gap_by_category_pools_gaps_within_each_category(spark):
+    got = [tuple(r) for r in K.repeat_gap_by_category(fixtures.kitchen(spark)).collect()]
+    # Cook: Ana 2025-01-01, 01-01, 01-11 (gaps 0 and 10); Ben has one Cook row.
+    assert got == [("Cook", 1, 2, 5.0)]
+
+
+def test_refund_rate_by_city_sets_refunds_beside_shipping(spark):
+    got = {r["city_clean"]: r for r in K.refund_rate_by_city(fixtures.kitchen(spark)).collect()}
+    assert set(got) == {"Depok", "Bogor"}
+    assert (got["Depok"]["orders"], got["Depok"]["refunds"], got["Depok"]["refund_rate"]) == (4, 1, 25.0)
+    assert got["Depok"]["avg_shipping"] == 50.0
+    assert (got["Bogor"]["refunds"], got["Bogor"]["refund_rate"], got["Bogor"]["avg_shipping"]) == (0, 0.0, 60.0)

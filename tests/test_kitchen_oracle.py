@@ -32,6 +32,8 @@ CASES = [
     ("refund_rate_by_product", K.REFUND_RATE_BY_PRODUCT_SQL),
     ("recoverable_revenue", K.RECOVERABLE_REVENUE_SQL),
     ("refund_by_category", K.REFUND_BY_CATEGORY_SQL),
+    ("refund_rate_by_city", K.REFUND_RATE_BY_CITY_SQL),
+    ("repeat_gap_by_category", K.REPEAT_GAP_BY_CATEGORY_SQL),
 ]
 
 

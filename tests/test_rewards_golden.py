@@ -174,3 +174,26 @@ def test_payload_variants(spark):
     )
     got = rows(R.parse_event_payload(ev).select("time", "offer_id", "amount").orderBy("time"))
     assert got == [(1, None, D("12.340000001")), (2, None, D("7")), (3, "d", None), (4, "b", None)]
+
+
+def test_offer_attribution_runs_from_view_to_offer_close(spark):
+    extra = [
+        # A view after the offer closed (received at 0, closes at 0 + 7 * 24).
+        ("c2", "offer viewed", "{'offer id': 'b'}", 200),
+        # A view with no receipt before it.
+        ("c4", "offer viewed", "{'offer id': 'b'}", 3),
+        # Purchases before the view, at the close hour and just after it.
+        ("c2", "offer viewed", "{'offer id': 'd'}", 5),
+        ("c2", "transaction", "{'amount': 1}", 4),
+        ("c2", "transaction", "{'amount': 1}", 240),
+        ("c2", "transaction", "{'amount': 1}", 241),
+    ]
+    events = fixtures.events(spark, fixtures.EVENT_ROWS + extra)
+    v = R.clean_events(events, fixtures.customers(spark), fixtures.offers(spark))
+    got = rows(R.offer_attribution_by_duration(v))
+    assert got == [
+        ("bogo", 2, 0, 0, 0),
+        ("discount", 1, 1, 1, 1),
+        # Two views of c1, each followed by three purchases within the window.
+        ("informational", 2, 2, 6, 1),
+    ]

@@ -32,6 +32,7 @@ CASES = [
     ("completion_rate_by_segment", R.COMPLETION_RATE_BY_SEGMENT_SQL),
     ("customer_event_summary", R.CUSTOMER_EVENT_SUMMARY_SQL),
     ("member_cohort_activity", R.MEMBER_COHORT_ACTIVITY_SQL),
+    ("offer_attribution_by_duration", R.OFFER_ATTRIBUTION_BY_DURATION_SQL),
 ]
 
 
