@@ -98,6 +98,29 @@ def attach_dimensions(parsed: DataFrame, customers: DataFrame, offers: DataFrame
     return joined.select(*ENRICHED_COLUMNS)
 
 
+EVENT_SPREAD = ["customer_id", "time", "event"]
+
+
+def distinct_parsed_events(events: DataFrame) -> DataFrame:
+    """Distinct parsed events.
+
+    The raw rows are hashed on (customer_id, time, event) before the payload
+    is parsed.  That one shuffle is the one the repeat removal needs anyway
+    (the five parsed key columns include these three), so the parse, the
+    costliest step per row, runs spread over the shuffle partitions whatever
+    the layout of the input files, and a busy member's rows spread over their
+    many (time, event) values.  The partition count is the session's shuffle
+    partition count, stated so that adaptive execution does not merge the
+    partitions by their byte size: the rows are small, but the parse is not
+    cheap."""
+    return parse_event_payload(spread_events(events)).distinct()
+
+
+def spread_events(events: DataFrame) -> DataFrame:
+    parts = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return events.repartition(parts, *EVENT_SPREAD)
+
+
 def enrich_events(events: DataFrame, customers: DataFrame, offers: DataFrame) -> DataFrame:
     """Every event row of a known member, repeats included, before the null
     rules."""
@@ -106,12 +129,12 @@ def enrich_events(events: DataFrame, customers: DataFrame, offers: DataFrame) ->
 
 def dedupe_events(events: DataFrame, customers: DataFrame, offers: DataFrame) -> DataFrame:
     """Distinct enriched rows, before the null rules."""
-    return attach_dimensions(parse_event_payload(events).distinct(), customers, offers, null_rules=False)
+    return attach_dimensions(distinct_parsed_events(events), customers, offers, null_rules=False)
 
 
 def clean_events(events: DataFrame, customers: DataFrame, offers: DataFrame) -> DataFrame:
     """The clean enriched event table every rewards analysis reads."""
-    return attach_dimensions(parse_event_payload(events).distinct(), customers, offers, null_rules=True)
+    return attach_dimensions(distinct_parsed_events(events), customers, offers, null_rules=True)
 
 
 _PARSED_CTE = """
@@ -155,9 +178,11 @@ def duplicate_events(events: DataFrame, customers: DataFrame) -> DataFrame:
     group together.
 
     Counting happens first, on the parsed rows; only groups with repeats go
-    through the semi join against the member table."""
+    through the semi join against the member table.  As in
+    ``distinct_parsed_events``, the raw rows are hashed before the parse; the
+    count needs no further shuffle."""
     counted = (
-        parse_event_payload(events)
+        parse_event_payload(spread_events(events))
         .groupBy("time", "event", "customer_id", "offer_id")
         .agg(F.count(F.lit(1)).alias("duplicate"))
         .where(F.col("duplicate") > 1)
