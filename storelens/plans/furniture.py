@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from storelens.operators import furniture as Fu
 from storelens.operators import quality
 from storelens.session import output_dir
+from storelens.sources.sinks import write_parquet_tables
 from storelens.sources.tables import read_table
 
 
@@ -128,16 +129,27 @@ def sales_report(spark: SparkSession, raw: DataFrame, target: str) -> DataFrame:
     price/revenue correlation, discount box-plot statistics) under ``target``,
     and returns completed revenue per city with its rupiah label."""
     root = target.rstrip("/")
-    _write(quality.duplicate_row_count(raw), f"{root}/duplicate_row_count")
-    _write(Fu.unknown_address_count(raw), f"{root}/unknown_address_count")
-    _write(quality.profile_columns(_filled_and_parsed(raw)), f"{root}/profile_columns")
-    cleaned = spark.read.parquet(_write(Fu.prepare_orders(raw), f"{root}/orders"))
-    _write(Fu.promo_product_summary(cleaned), f"{root}/promo_product_summary")
-    _write(Fu.top_promo_products(cleaned), f"{root}/top_promo_products")
-    _write(Fu.price_sales_correlation(cleaned), f"{root}/price_sales_correlation")
-    _write(Fu.discount_distribution(cleaned), f"{root}/discount_distribution")
-    labels = _write(Fu.city_revenue_labels(cleaned), f"{root}/city_revenue_labels")
-    return spark.read.parquet(labels).orderBy(F.desc("total_sales"), F.asc("city"))
+    audits = write_parquet_tables(
+        {
+            "duplicate_row_count": quality.duplicate_row_count(raw),
+            "unknown_address_count": Fu.unknown_address_count(raw),
+            "profile_columns": quality.profile_columns(_filled_and_parsed(raw)),
+            "orders": Fu.prepare_orders(raw),
+        },
+        root,
+    )
+    cleaned = spark.read.parquet(audits["orders"])
+    results = write_parquet_tables(
+        {
+            "promo_product_summary": Fu.promo_product_summary(cleaned),
+            "top_promo_products": Fu.top_promo_products(cleaned),
+            "price_sales_correlation": Fu.price_sales_correlation(cleaned),
+            "discount_distribution": Fu.discount_distribution(cleaned),
+            "city_revenue_labels": Fu.city_revenue_labels(cleaned),
+        },
+        root,
+    )
+    return spark.read.parquet(results["city_revenue_labels"]).orderBy(F.desc("total_sales"), F.asc("city"))
 
 
 def furniture_sales_report(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from storelens.operators import kitchen as K
 from storelens.operators import quality
 from storelens.session import output_dir
 from storelens.sources.schemas import KITCHEN_ORDERS
+from storelens.sources.sinks import write_parquet_tables
 from storelens.sources.tables import conform, read_table, table_path
 
 
@@ -146,18 +147,14 @@ def sales_report(spark: SparkSession, source: DataFrame, target: str) -> DataFra
     as its own parquet table under ``target``.
 
     The order table is scanned fresh by each statement (parquet pruning keeps
-    every scan to the columns it needs).  Returns an index of the results:
-    statement, rows and path."""
-    index = []
-    for name, op in REPORT_STATEMENTS.items():
-        path = f"{target.rstrip('/')}/{name}"
-        op(source).write.mode("overwrite").parquet(path)
-        index.append((name, path))
+    every scan to the columns it needs); the writes are submitted side by
+    side.  Returns an index of the results: statement, rows and path."""
+    paths = write_parquet_tables({name: op(source) for name, op in REPORT_STATEMENTS.items()}, target)
     frames = [
         spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("statement"), "rows", F.lit(path).alias("path")
         )
-        for name, path in index
+        for name, path in paths.items()
     ]
     return quality.union_all(frames)
 

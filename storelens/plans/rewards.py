@@ -10,6 +10,7 @@ from storelens.operators import quality
 from storelens.operators import rewards as R
 from storelens.session import output_dir
 from storelens.sources.clean_events import read_clean, write_by_day
+from storelens.sources.sinks import write_parquet_tables
 from storelens.sources.tables import read_table
 
 
@@ -187,15 +188,13 @@ def offer_report(spark: SparkSession, events, customers, offers, target: str) ->
     result, rows, path."""
     root = target.rstrip("/")
     cleaned = prepare_clean_events(events, customers, offers, f"{root}/clean_events")
-    frames = []
-    for name, op in REPORT_ANALYSES.items():
-        path = f"{root}/{name}"
-        op(cleaned).write.mode("overwrite").parquet(path)
-        frames.append(
-            spark.read.parquet(path)
-            .agg(F.count(F.lit(1)).alias("rows"))
-            .select(F.lit(name).alias("result"), "rows", F.lit(path).alias("path"))
-        )
+    paths = write_parquet_tables({name: op(cleaned) for name, op in REPORT_ANALYSES.items()}, root)
+    frames = [
+        spark.read.parquet(path)
+        .agg(F.count(F.lit(1)).alias("rows"))
+        .select(F.lit(name).alias("result"), "rows", F.lit(path).alias("path"))
+        for name, path in paths.items()
+    ]
     return quality.union_all(frames)
 
 
