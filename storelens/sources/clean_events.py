@@ -23,11 +23,10 @@ def day_of(time_col: Column) -> Column:
     return F.floor(time_col / F.lit(HOURS_PER_DAY)).cast("int")
 
 
-def in_times(df: DataFrame, lo: int, hi: int, time_col: str = "time") -> DataFrame:
-    """Rows with lo <= time <= hi; the matching day filter prunes partitions."""
-    return df.where(
-        F.col("day").between(lo // HOURS_PER_DAY, hi // HOURS_PER_DAY) & F.col(time_col).between(lo, hi)
-    )
+def in_days(df: DataFrame, days) -> DataFrame:
+    """Stored rows of the given days; the filter on the partition column prunes
+    the read to those folders."""
+    return df.where(F.col("day").isin([int(d) for d in days]))
 
 
 def write_by_day(df: DataFrame, path: str, mode: str, time_col: str = "time", dynamic: bool = False) -> None:

@@ -6,10 +6,12 @@ Each micro-batch of raw events is handled by ``CleanEventsBatch``:
 1. clean the batch exactly as the batch job does (parse, drop repeats inside
    the batch, join members and offers, null rules); a bad payload fails the
    query;
-2. find its time range [lo, hi] (one small aggregate);
+2. find the days it touches (``time div 24``; one small distinct, at most one
+   value per day of history);
 3. drop rows already stored: an anti-join against the clean table restricted
-   to [lo, hi].  The table is partitioned by ``day`` (``time div 24``), so
-   only the days of the batch are read however large the table grows;
+   to those days.  The table is partitioned by ``day``, so only the days of the
+   batch are read however large the table grows, and a few late rows add
+   their own days, not the whole span back to them;
 4. append the new rows, one file per day touched;
 5. recompute each rollup for the days the batch can affect, from the stored
    clean rows, and replace just those days (dynamic partition overwrite).
@@ -33,7 +35,8 @@ from storelens.operators import rewards as R
 from storelens.sources.clean_events import (
     HOURS_PER_DAY,
     STORED_CLEAN,
-    in_times,
+    day_of,
+    in_days,
     read_clean,
     read_stored,
     write_by_day,
@@ -56,24 +59,22 @@ def _replace_days(df: DataFrame, path: str, time_col: str = "time") -> None:
     write_by_day(df, path, "overwrite", time_col=time_col, dynamic=True)
 
 
-def _times(clean: DataFrame, lo: int, hi: int) -> DataFrame:
-    return in_times(clean, lo, hi)
+def _days_reached(days: Sequence[int], horizon: int) -> list[int]:
+    """Days holding the hours t .. t + ``horizon`` for any hour t of ``days``."""
+    reached = set()
+    for d in days:
+        last = (d * HOURS_PER_DAY + HOURS_PER_DAY - 1 + horizon) // HOURS_PER_DAY
+        reached.update(range(d, last + 1))
+    return sorted(reached)
 
 
-def _day_span(lo: int, hi: int) -> tuple[int, int]:
-    """First and last hour of the whole days that contain [lo, hi]."""
-    return (lo // HOURS_PER_DAY) * HOURS_PER_DAY, (hi // HOURS_PER_DAY + 1) * HOURS_PER_DAY - 1
+def _refresh_hourly(clean: DataFrame, path: str, days: Sequence[int], horizon: int) -> None:
+    _replace_days(R.hourly_transactions(in_days(clean, days)), path)
 
 
-def _refresh_hourly(clean: DataFrame, path: str, lo: int, hi: int, horizon: int) -> None:
-    first, last = _day_span(lo, hi)
-    _replace_days(R.hourly_transactions(_times(clean, first, last)), path)
-
-
-def _refresh_completions(clean: DataFrame, path: str, lo: int, hi: int, horizon: int) -> None:
-    first, last = _day_span(lo, hi)
+def _refresh_completions(clean: DataFrame, path: str, days: Sequence[int], horizon: int) -> None:
     counts = (
-        _times(clean, first, last)
+        in_days(clean, days)
         .where(F.col("event") == R.COMPLETED)
         .groupBy("time", "offer_type")
         .agg(F.count(F.lit(1)).alias("completed"))
@@ -81,16 +82,18 @@ def _refresh_completions(clean: DataFrame, path: str, lo: int, hi: int, horizon:
     _replace_days(counts, path)
 
 
-def _refresh_view_pairs(clean: DataFrame, path: str, lo: int, hi: int, horizon: int) -> None:
+def _refresh_view_pairs(clean: DataFrame, path: str, days: Sequence[int], horizon: int) -> None:
     """Pairs are kept per (tick, customer), the tick being the purchase time.
     New views at t touch ticks t .. t + horizon and new purchases their own
-    tick, so the whole days holding ticks [lo, hi + horizon] are recomputed,
-    from views up to ``horizon`` hours before them."""
-    first, last = _day_span(lo, hi + horizon)
+    tick, so the days holding those ticks are recomputed, from views up to
+    ``horizon`` hours before them."""
+    targets = _days_reached(days, horizon)
+    back = -(-horizon // HOURS_PER_DAY)
+    sources = sorted({d - k for d in targets for k in range(back + 1)})
     views = R.view_ticks(
-        _times(clean, first - horizon, last).where(F.col("offer_type") == R.INFORMATIONAL), horizon, by_type=False
-    ).where(F.col("tick").between(first, last))
-    purchases = R.transactions_per_tick(_times(clean, first, last))
+        in_days(clean, sources).where(F.col("offer_type") == R.INFORMATIONAL), horizon, by_type=False
+    ).where(day_of(F.col("tick")).isin(targets))
+    purchases = R.transactions_per_tick(in_days(clean, targets))
     pairs = views.join(purchases, ["customer_id", "tick"]).select(
         "customer_id", "tick", (F.col("_views") * F.col("_tx")).alias("pairs")
     )
@@ -124,18 +127,18 @@ class CleanEventsBatch:
         spark = batch.sparkSession
         cleaned = R.clean_events(batch, self.customers, self.offers).persist()
         try:
-            bounds = cleaned.agg(F.min("time").alias("lo"), F.max("time").alias("hi")).first()
-            if bounds is None or bounds["lo"] is None:
+            touched = cleaned.select(day_of(F.col("time")).alias("day")).where(F.col("day").isNotNull()).distinct()
+            days = sorted(int(r["day"]) for r in touched.collect())
+            if not days:
                 return
-            lo, hi = int(bounds["lo"]), int(bounds["hi"])
-            stored = _times(self.clean_table(spark), lo, hi).select(*R.ENRICHED_COLUMNS)
+            stored = in_days(self.clean_table(spark), days).select(*R.ENRICHED_COLUMNS)
             fresh = cleaned.join(stored, null_safe_on(cleaned, stored, R.ENRICHED_COLUMNS), "left_anti")
             write_by_day(fresh, _path(self.root, CLEAN), "append")
         finally:
             cleaned.unpersist()
         clean = self.clean_table(spark)
         for name in self.rollups:
-            _REFRESH[name](clean, _path(self.root, name), lo, hi, self.horizon)
+            _REFRESH[name](clean, _path(self.root, name), days, self.horizon)
 
 
 # Stored schemas: each table carries the ``day`` partition column last.
