@@ -735,3 +735,34 @@ FROM h WHERE prev IS NOT NULL
 GROUP BY category_clean
 ORDER BY avg_day_break, category_clean
 """
+
+
+def refund_rate_by_product_and_city(orders: DataFrame) -> DataFrame:
+    """Rows, refunds, refund rate and refunded revenue per named product and
+    city, so that a product refunded on one route stands out from one refunded
+    everywhere.  At most products x cities rows, however many orders."""
+    refund_sales = F.when(_is_refund(), F.col("total_sales"))
+    return (
+        orders.where(F.col("product_name").isNotNull() & F.col("city_clean").isNotNull())
+        .groupBy("product_name", "city_clean")
+        .agg(
+            F.count(F.lit(1)).alias("orders"),
+            F.count_if(_is_refund()).alias("refunds"),
+            F.coalesce(F.sum(refund_sales), F.lit(0)).cast(MONEY_SUM).alias("refund_revenue"),
+        )
+        .withColumn("refund_rate", percent_half_up("refunds", "orders"))
+        .orderBy(F.desc_nulls_last("refund_rate"), "product_name", "city_clean")
+    )
+
+
+REFUND_RATE_BY_PRODUCT_AND_CITY_SQL = """
+WITH r AS (
+  SELECT product_name, city_clean, COUNT(*) AS orders,
+         CAST(COUNT(CASE WHEN status_clean = 'refund' THEN 1 END) AS BIGINT) AS refunds,
+         CAST(COALESCE(SUM(CASE WHEN status_clean = 'refund' THEN total_sales END), 0) AS DECIMAL(28,2)) AS refund_revenue
+  FROM kitchen_orders WHERE product_name IS NOT NULL AND city_clean IS NOT NULL
+  GROUP BY product_name, city_clean
+)
+SELECT *, CAST((20000 * refunds + orders) // (2 * orders) AS DOUBLE) / 100.0 AS refund_rate
+FROM r ORDER BY refund_rate DESC NULLS LAST, product_name, city_clean
+"""

@@ -597,6 +597,40 @@ FROM s ORDER BY offer_id
 )
 
 
+def offer_reward_cost_by_type(v: DataFrame) -> DataFrame:
+    """Per known offer type: completions, rewards paid on them and the spend
+    the offers required (their difficulty), with the rewards as a percentage
+    of that spend: what the programme gives back per unit of required
+    purchase.  Informational offers require nothing, so their share is null."""
+    done = v.where(_is(COMPLETED) & F.col("offer_type").isNotNull())
+    return (
+        done.groupBy("offer_type")
+        .agg(
+            F.count(F.lit(1)).alias("completions"),
+            F.coalesce(F.sum("reward"), F.lit(0)).cast("bigint").alias("rewards_paid"),
+            F.coalesce(F.sum("difficulty"), F.lit(0)).cast("bigint").alias("spend_required"),
+        )
+        .withColumn("reward_share", percent_half_up("rewards_paid", "spend_required"))
+        .orderBy("offer_type")
+    )
+
+
+OFFER_REWARD_COST_BY_TYPE_SQL = (
+    "WITH "
+    + _CLEAN_CTE
+    + """, s AS (
+  SELECT offer_type, COUNT(*) AS completions,
+         CAST(COALESCE(SUM(reward), 0) AS BIGINT) AS rewards_paid,
+         CAST(COALESCE(SUM(difficulty), 0) AS BIGINT) AS spend_required
+  FROM clean WHERE event = 'offer completed' AND offer_type IS NOT NULL GROUP BY offer_type
+)
+SELECT *, CAST((20000 * rewards_paid + spend_required) // NULLIF(2 * spend_required, 0) AS DOUBLE) / 100.0
+          AS reward_share
+FROM s ORDER BY offer_type
+"""
+)
+
+
 # ---------------------------------------------------------------- view -> purchase
 
 INFORMATIONAL = "informational"

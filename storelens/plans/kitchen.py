@@ -169,3 +169,7 @@ def refund_rate_by_city(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def repeat_gap_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
     return K.repeat_gap_by_category(orders(spark, base_dir))
+
+
+def refund_rate_by_product_and_city(spark: SparkSession, base_dir: str) -> DataFrame:
+    return K.refund_rate_by_product_and_city(orders(spark, base_dir))

@@ -204,3 +204,7 @@ def rewards_offer_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def offer_attribution_by_duration(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.offer_attribution_by_duration(clean(spark, base_dir))
+
+
+def offer_reward_cost_by_type(spark: SparkSession, base_dir: str) -> DataFrame:
+    return R.offer_reward_cost_by_type(clean(spark, base_dir))
\ No newline at end of file

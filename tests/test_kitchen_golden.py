@@ -162,3 +162,12 @@ def test_refund_rate_by_city_sets_refunds_beside_shipping(spark):
     assert (got["Depok"]["orders"], got["Depok"]["refunds"], got["Depok"]["refund_rate"]) == (4, 1, 25.0)
     assert got["Depok"]["avg_shipping"] == 50.0
     assert (got["Bogor"]["refunds"], got["Bogor"]["refund_rate"], got["Bogor"]["avg_shipping"]) == (0, 0.0, 60.0)
+
+
+def test_refund_rate_by_product_and_city_splits_routes(spark):
+    got = [tuple(r) for r in K.refund_rate_by_product_and_city(fixtures.kitchen(spark)).collect()]
+    assert got[0] == ("Pot", "Depok", 3, 1, D("200.00"), 33.33)
+    assert ("Pot", "Bogor", 1, 0, D("0.00"), 0.0) in got
+    # Both Pan rows ship to Bogor; the Cup row has no city.
+    assert ("Pan", "Bogor", 2, 0, D("0.00"), 0.0) in got
+    assert len(got) == 4

@@ -34,6 +34,7 @@ CASES = [
     ("refund_by_category", K.REFUND_BY_CATEGORY_SQL),
     ("refund_rate_by_city", K.REFUND_RATE_BY_CITY_SQL),
     ("repeat_gap_by_category", K.REPEAT_GAP_BY_CATEGORY_SQL),
+    ("refund_rate_by_product_and_city", K.REFUND_RATE_BY_PRODUCT_AND_CITY_SQL),
 ]
 
 

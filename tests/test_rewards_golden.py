@@ -197,3 +197,9 @@ def test_offer_attribution_runs_from_view_to_offer_close(spark):
         # Two views of c1, each followed by three purchases within the window.
         ("informational", 2, 2, 6, 1),
     ]
+
+
+def test_offer_reward_cost_counts_known_completions_once(clean):
+    # c2's two identical completions collapse; the completion of an unknown
+    # offer has no type.
+    assert rows(R.offer_reward_cost_by_type(clean)) == [("bogo", 1, 5, 5, 100.0)]

@@ -33,6 +33,7 @@ CASES = [
     ("customer_event_summary", R.CUSTOMER_EVENT_SUMMARY_SQL),
     ("member_cohort_activity", R.MEMBER_COHORT_ACTIVITY_SQL),
     ("offer_attribution_by_duration", R.OFFER_ATTRIBUTION_BY_DURATION_SQL),
+    ("offer_reward_cost_by_type", R.OFFER_REWARD_COST_BY_TYPE_SQL),
 ]
 
 
