@@ -861,6 +861,110 @@ ORDER BY t.offer_type
 """
 )
 
+def offer_window_spend_by_type(v: DataFrame) -> DataFrame:
+    """Spend of the purchases made between a view and the offer's close, per
+    offer type, beside the open views and the attributed purchases (counted
+    once per open view they follow, as ``offer_attribution_by_duration``
+    does).  Set against ``offer_reward_cost_by_type`` it shows what each type
+    returns per reward paid.
+
+    The same member time line as in ``offer_attribution_by_duration`` carries
+    a running purchase count and a running decimal spend; every open view keeps
+    its own start and close markers (a repeated view repeats them), so the
+    spend is a signed sum of running totals with no multiplication, exact in
+    the amount's decimal type."""
+    views = open_offer_views(v)
+    totals = views.groupBy("offer_type").agg(
+        F.sum(F.when(F.col("is_open"), F.col("_views")).otherwise(F.lit(0))).cast("bigint").alias("open_views")
+    )
+    windows = views.where(F.col("is_open")).select(
+        "customer_id",
+        "offer_type",
+        F.col("time").alias("opens_at"),
+        "closes_at",
+        F.explode(F.sequence(F.lit(1), F.col("_views").cast("int"))).alias("_copy"),
+    )
+    purchases = (
+        v.where(_is(TRANSACTION))
+        .groupBy("customer_id", F.col("time").alias("_at"))
+        .agg(F.count(F.lit(1)).alias("_tx"), F.sum("amount").cast(AMOUNT).alias("_spend"))
+    )
+    none = F.lit(None).cast("string")
+    zero_spend = F.lit(0).cast(AMOUNT)
+    line = (
+        purchases.select(
+            "customer_id", "_at", F.lit(1).alias("_rank"), "_tx",
+            F.coalesce(F.col("_spend"), zero_spend).alias("_spend"), none.alias("offer_type"), F.lit(0).alias("_side"),
+        )
+        .unionByName(
+            windows.select(
+                "customer_id", F.col("opens_at").alias("_at"), F.lit(0).alias("_rank"),
+                F.lit(0).cast("bigint").alias("_tx"), zero_spend.alias("_spend"), "offer_type", F.lit(-1).alias("_side"),
+            )
+        )
+        .unionByName(
+            windows.select(
+                "customer_id", F.col("closes_at").alias("_at"), F.lit(2).alias("_rank"),
+                F.lit(0).cast("bigint").alias("_tx"), zero_spend.alias("_spend"), "offer_type", F.lit(1).alias("_side"),
+            )
+        )
+    )
+    before = (
+        Window.partitionBy("customer_id")
+        .orderBy("_at", "_rank")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    marked = (
+        line.withColumn("_tx_so_far", F.sum("_tx").over(before))
+        .withColumn("_spend_so_far", F.sum("_spend").over(before))
+        .where(F.col("_side") != 0)
+    )
+    signed_spend = F.when(F.col("_side") > 0, F.col("_spend_so_far")).otherwise(-F.col("_spend_so_far"))
+    attributed = marked.groupBy("offer_type").agg(
+        F.sum(F.col("_side") * F.col("_tx_so_far")).cast("bigint").alias("transactions"),
+        F.sum(signed_spend).cast(AMOUNT).alias("spend"),
+    )
+    return (
+        totals.join(attributed, "offer_type", "left")
+        .select(
+            "offer_type",
+            "open_views",
+            F.coalesce("transactions", F.lit(0)).cast("bigint").alias("transactions"),
+            F.coalesce("spend", zero_spend).cast(AMOUNT).alias("spend"),
+        )
+        .orderBy("offer_type")
+    )
+
+
+OFFER_WINDOW_SPEND_BY_TYPE_SQL = (
+    "WITH "
+    + _CLEAN_CTE
+    + """, vw AS (
+  SELECT v.customer_id, v.offer_type, v.duration, v.time,
+         (SELECT MAX(r.time) FROM clean r
+          WHERE r.event = 'offer received' AND r.customer_id = v.customer_id
+            AND r.offer_id = v.offer_id AND r.time <= v.time) AS received_at
+  FROM clean v WHERE v.event = 'offer viewed' AND v.offer_type IS NOT NULL
+), ov AS (
+  SELECT *, received_at + 24 * duration AS closes_at,
+         COALESCE(time <= received_at + 24 * duration, FALSE) AS is_open
+  FROM vw
+), totals AS (
+  SELECT offer_type, CAST(COUNT(CASE WHEN is_open THEN 1 END) AS BIGINT) AS open_views
+  FROM ov GROUP BY offer_type
+), attributed AS (
+  SELECT ov.offer_type, COUNT(*) AS transactions, SUM(t.amount) AS spend
+  FROM ov JOIN clean t ON t.customer_id = ov.customer_id
+  WHERE ov.is_open AND t.event = 'transaction' AND t.time >= ov.time AND t.time <= ov.closes_at
+  GROUP BY ov.offer_type
+)
+SELECT t.offer_type, t.open_views, COALESCE(a.transactions, 0) AS transactions,
+       CAST(COALESCE(a.spend, 0) AS DECIMAL(38,18)) AS spend
+FROM totals t LEFT JOIN attributed a ON a.offer_type = t.offer_type
+ORDER BY t.offer_type
+"""
+)
+
 
 # ---------------------------------------------------------------- members
 

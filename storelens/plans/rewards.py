@@ -207,4 +207,8 @@ def offer_attribution_by_duration(spark: SparkSession, base_dir: str) -> DataFra
 
 
 def offer_reward_cost_by_type(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.offer_reward_cost_by_type(clean(spark, base_dir))
\ No newline at end of file
+    return R.offer_reward_cost_by_type(clean(spark, base_dir))
+
+
+def offer_window_spend_by_type(spark: SparkSession, base_dir: str) -> DataFrame:
+    return R.offer_window_spend_by_type(clean(spark, base_dir))
\ No newline at end of file

@@ -176,19 +176,21 @@ def test_payload_variants(spark):
     assert got == [(1, None, D("12.340000001")), (2, None, D("7")), (3, "d", None), (4, "b", None)]
 
 
+ATTRIBUTION_EXTRA = [
+    # A view after the offer closed (received at 0, closes at 0 + 7 * 24).
+    ("c2", "offer viewed", "{'offer id': 'b'}", 200),
+    # A view with no receipt before it.
+    ("c4", "offer viewed", "{'offer id': 'b'}", 3),
+    # Purchases before the view, at the close hour and just after it.
+    ("c2", "offer viewed", "{'offer id': 'd'}", 5),
+    ("c2", "transaction", "{'amount': 1}", 4),
+    ("c2", "transaction", "{'amount': 1}", 240),
+    ("c2", "transaction", "{'amount': 1}", 241),
+]
+
+
 def test_offer_attribution_runs_from_view_to_offer_close(spark):
-    extra = [
-        # A view after the offer closed (received at 0, closes at 0 + 7 * 24).
-        ("c2", "offer viewed", "{'offer id': 'b'}", 200),
-        # A view with no receipt before it.
-        ("c4", "offer viewed", "{'offer id': 'b'}", 3),
-        # Purchases before the view, at the close hour and just after it.
-        ("c2", "offer viewed", "{'offer id': 'd'}", 5),
-        ("c2", "transaction", "{'amount': 1}", 4),
-        ("c2", "transaction", "{'amount': 1}", 240),
-        ("c2", "transaction", "{'amount': 1}", 241),
-    ]
-    events = fixtures.events(spark, fixtures.EVENT_ROWS + extra)
+    events = fixtures.events(spark, fixtures.EVENT_ROWS + ATTRIBUTION_EXTRA)
     v = R.clean_events(events, fixtures.customers(spark), fixtures.offers(spark))
     got = rows(R.offer_attribution_by_duration(v))
     assert got == [
@@ -203,3 +205,12 @@ def test_offer_reward_cost_counts_known_completions_once(clean):
     # c2's two identical completions collapse; the completion of an unknown
     # offer has no type.
     assert rows(R.offer_reward_cost_by_type(clean)) == [("bogo", 1, 5, 5, 100.0)]
+
+
+def test_offer_window_spend_sums_purchases_per_open_view(spark):
+    events = fixtures.events(spark, fixtures.EVENT_ROWS + ATTRIBUTION_EXTRA)
+    v = R.clean_events(events, fixtures.customers(spark), fixtures.offers(spark))
+    got = [(t, n, tx, float(spend)) for t, n, tx, spend in rows(R.offer_window_spend_by_type(v))]
+    # c1's two informational views each see 5.5 + 2.25 + 1; c2's discount view
+    # sees only the purchase at its close hour.
+    assert got == [("bogo", 0, 0, 0.0), ("discount", 1, 1, 1.0), ("informational", 2, 6, 17.5)]

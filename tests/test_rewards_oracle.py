@@ -34,6 +34,7 @@ CASES = [
     ("member_cohort_activity", R.MEMBER_COHORT_ACTIVITY_SQL),
     ("offer_attribution_by_duration", R.OFFER_ATTRIBUTION_BY_DURATION_SQL),
     ("offer_reward_cost_by_type", R.OFFER_REWARD_COST_BY_TYPE_SQL),
+    ("offer_window_spend_by_type", R.OFFER_WINDOW_SPEND_BY_TYPE_SQL),
 ]
 
 
