@@ -754,55 +754,55 @@ def open_offer_views(v: DataFrame) -> DataFrame:
     )
 
 
-def offer_attribution_by_duration(v: DataFrame) -> DataFrame:
-    """Purchases made after a member views an offer and before the offer
-    closes (its latest receipt plus ``duration`` days), per offer type.
-
-    Columns: all views of the type, open views, attributed purchases counted
-    once per open view they follow (as ``post_view_transactions`` does), and
-    distinct members with at least one.  Views without an earlier receipt, or
-    after the offer closed, attribute nothing.
-
-    Windows run up to ten days, so views are not expanded into hours.  Instead
-    each open view becomes two markers on its member's time line, at its start
-    (before purchases of that hour) and at its close (after them).  A running
-    count of the member's purchases, counted per hour first, gives at each
-    marker the purchases so far; a view's purchases are the difference between
-    its two markers.  Every member's time line holds at most one purchase row
-    per hour and two rows per distinct open window, so a very busy member does
-    not make one task large."""
-    views = open_offer_views(v)
-    totals = views.groupBy("offer_type").agg(
-        F.sum("_views").cast("bigint").alias("views"),
-        F.sum(F.when(F.col("is_open"), F.col("_views")).otherwise(F.lit(0))).cast("bigint").alias("open_views"),
-    )
-
+def open_window_purchases(v: DataFrame) -> DataFrame:
+    """Per (member, offer type) with an open view: purchases made between a
+    view and the offer's close, counted once per open view they follow, and
+    their spend.
+
+    Windows run up to ten days, so views are not expanded into hours.  Each
+    open view instead becomes two markers on its member's time line, at its
+    start (before purchases of that hour) and at its close (after them); a
+    repeated identical view repeats its markers.  Running totals of the
+    member's purchases and spend, counted per hour first, give at each marker
+    what was bought so far, and a view's share is the difference between its
+    two markers: a signed sum with no multiplication, so the spend stays exact
+    in the amount's decimal type.  On the clean event table a member's time
+    line holds at most one purchase row per hour and two markers per (offer,
+    hour) viewed, however busy the member is."""
     windows = (
-        views.where(F.col("is_open"))
-        .groupBy("customer_id", "offer_type", F.col("time").alias("opens_at"), "closes_at")
-        .agg(F.sum("_views").cast("bigint").alias("_n"))
+        open_offer_views(v)
+        .where(F.col("is_open"))
+        .select(
+            "customer_id",
+            "offer_type",
+            F.col("time").alias("opens_at"),
+            "closes_at",
+            F.explode(F.sequence(F.lit(1), F.col("_views").cast("int"))).alias("_copy"),
+        )
     )
     purchases = (
         v.where(_is(TRANSACTION))
         .groupBy("customer_id", F.col("time").alias("_at"))
-        .agg(F.count(F.lit(1)).alias("_tx"))
+        .agg(F.count(F.lit(1)).alias("_tx"), F.coalesce(F.sum("amount"), F.lit(0)).cast(AMOUNT).alias("_spend"))
     )
-    none = F.lit(None).cast("string")
+    no_type = F.lit(None).cast("string")
+    no_tx = F.lit(0).cast("bigint")
+    no_spend = F.lit(0).cast(AMOUNT)
     line = (
         purchases.select(
-            "customer_id", "_at", F.lit(1).alias("_rank"), "_tx", none.alias("offer_type"),
-            F.lit(0).cast("bigint").alias("_n"), F.lit(0).alias("_side"),
+            "customer_id", "_at", F.lit(1).alias("_rank"), "_tx", "_spend", no_type.alias("offer_type"),
+            F.lit(0).alias("_side"),
         )
         .unionByName(
             windows.select(
-                "customer_id", F.col("opens_at").alias("_at"), F.lit(0).alias("_rank"),
-                F.lit(0).cast("bigint").alias("_tx"), "offer_type", "_n", F.lit(-1).alias("_side"),
+                "customer_id", F.col("opens_at").alias("_at"), F.lit(0).alias("_rank"), no_tx.alias("_tx"),
+                no_spend.alias("_spend"), "offer_type", F.lit(-1).alias("_side"),
             )
         )
         .unionByName(
             windows.select(
-                "customer_id", F.col("closes_at").alias("_at"), F.lit(2).alias("_rank"),
-                F.lit(0).cast("bigint").alias("_tx"), "offer_type", "_n", F.lit(1).alias("_side"),
+                "customer_id", F.col("closes_at").alias("_at"), F.lit(2).alias("_rank"), no_tx.alias("_tx"),
+                no_spend.alias("_spend"), "offer_type", F.lit(1).alias("_side"),
             )
         )
     )
@@ -811,13 +811,34 @@ def offer_attribution_by_duration(v: DataFrame) -> DataFrame:
         .orderBy("_at", "_rank")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    marked = line.withColumn("_so_far", F.sum("_tx").over(before)).where(F.col("_side") != 0)
-    per_member = marked.groupBy("customer_id", "offer_type").agg(
-        F.sum(F.col("_side") * F.col("_n") * F.col("_so_far")).alias("_pairs")
+    marked = (
+        line.withColumn("_tx_so_far", F.sum("_tx").over(before))
+        .withColumn("_spend_so_far", F.sum("_spend").over(before))
+        .where(F.col("_side") != 0)
+    )
+    signed_spend = F.when(F.col("_side") > 0, F.col("_spend_so_far")).otherwise(-F.col("_spend_so_far"))
+    return marked.groupBy("customer_id", "offer_type").agg(
+        F.sum(F.col("_side") * F.col("_tx_so_far")).cast("bigint").alias("transactions"),
+        F.sum(signed_spend).cast(AMOUNT).alias("spend"),
+    )
+
+
+def offer_attribution_by_duration(v: DataFrame) -> DataFrame:
+    """Purchases made after a member views an offer and before the offer
+    closes (its latest receipt plus ``duration`` days), per offer type.
+
+    Columns: all views of the type, open views, attributed purchases counted
+    once per open view they follow (as ``post_view_transactions`` does), and
+    distinct members with at least one.  Views without an earlier receipt, or
+    after the offer closed, attribute nothing.  The purchases come from
+    ``open_window_purchases``."""
+    totals = open_offer_views(v).groupBy("offer_type").agg(
+        F.sum("_views").cast("bigint").alias("views"),
+        F.sum(F.when(F.col("is_open"), F.col("_views")).otherwise(F.lit(0))).cast("bigint").alias("open_views"),
     )
-    attributed = per_member.groupBy("offer_type").agg(
-        F.sum("_pairs").cast("bigint").alias("transactions"),
-        F.count_if(F.col("_pairs") > 0).alias("customers"),
+    attributed = open_window_purchases(v).groupBy("offer_type").agg(
+        F.sum("transactions").cast("bigint").alias("transactions"),
+        F.count_if(F.col("transactions") > 0).alias("customers"),
     )
     return (
         totals.join(attributed, "offer_type", "left")
@@ -866,63 +887,15 @@ def offer_window_spend_by_type(v: DataFrame) -> DataFrame:
     offer type, beside the open views and the attributed purchases (counted
     once per open view they follow, as ``offer_attribution_by_duration``
     does).  Set against ``offer_reward_cost_by_type`` it shows what each type
-    returns per reward paid.
-
-    The same member time line as in ``offer_attribution_by_duration`` carries
-    a running purchase count and a running decimal spend; every open view keeps
-    its own start and close markers (a repeated view repeats them), so the
-    spend is a signed sum of running totals with no multiplication, exact in
-    the amount's decimal type."""
-    views = open_offer_views(v)
-    totals = views.groupBy("offer_type").agg(
+    returns per reward paid.  The purchases come from
+    ``open_window_purchases``; the spend is exact in the amount's decimal
+    type."""
+    totals = open_offer_views(v).groupBy("offer_type").agg(
         F.sum(F.when(F.col("is_open"), F.col("_views")).otherwise(F.lit(0))).cast("bigint").alias("open_views")
     )
-    windows = views.where(F.col("is_open")).select(
-        "customer_id",
-        "offer_type",
-        F.col("time").alias("opens_at"),
-        "closes_at",
-        F.explode(F.sequence(F.lit(1), F.col("_views").cast("int"))).alias("_copy"),
-    )
-    purchases = (
-        v.where(_is(TRANSACTION))
-        .groupBy("customer_id", F.col("time").alias("_at"))
-        .agg(F.count(F.lit(1)).alias("_tx"), F.sum("amount").cast(AMOUNT).alias("_spend"))
-    )
-    none = F.lit(None).cast("string")
-    zero_spend = F.lit(0).cast(AMOUNT)
-    line = (
-        purchases.select(
-            "customer_id", "_at", F.lit(1).alias("_rank"), "_tx",
-            F.coalesce(F.col("_spend"), zero_spend).alias("_spend"), none.alias("offer_type"), F.lit(0).alias("_side"),
-        )
-        .unionByName(
-            windows.select(
-                "customer_id", F.col("opens_at").alias("_at"), F.lit(0).alias("_rank"),
-                F.lit(0).cast("bigint").alias("_tx"), zero_spend.alias("_spend"), "offer_type", F.lit(-1).alias("_side"),
-            )
-        )
-        .unionByName(
-            windows.select(
-                "customer_id", F.col("closes_at").alias("_at"), F.lit(2).alias("_rank"),
-                F.lit(0).cast("bigint").alias("_tx"), zero_spend.alias("_spend"), "offer_type", F.lit(1).alias("_side"),
-            )
-        )
-    )
-    before = (
-        Window.partitionBy("customer_id")
-        .orderBy("_at", "_rank")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    marked = (
-        line.withColumn("_tx_so_far", F.sum("_tx").over(before))
-        .withColumn("_spend_so_far", F.sum("_spend").over(before))
-        .where(F.col("_side") != 0)
-    )
-    signed_spend = F.when(F.col("_side") > 0, F.col("_spend_so_far")).otherwise(-F.col("_spend_so_far"))
-    attributed = marked.groupBy("offer_type").agg(
-        F.sum(F.col("_side") * F.col("_tx_so_far")).cast("bigint").alias("transactions"),
-        F.sum(signed_spend).cast(AMOUNT).alias("spend"),
+    attributed = open_window_purchases(v).groupBy("offer_type").agg(
+        F.sum("transactions").cast("bigint").alias("transactions"),
+        F.sum("spend").cast(AMOUNT).alias("spend"),
     )
     return (
         totals.join(attributed, "offer_type", "left")
@@ -930,7 +903,7 @@ def offer_window_spend_by_type(v: DataFrame) -> DataFrame:
             "offer_type",
             "open_views",
             F.coalesce("transactions", F.lit(0)).cast("bigint").alias("transactions"),
-            F.coalesce("spend", zero_spend).cast(AMOUNT).alias("spend"),
+            F.coalesce("spend", F.lit(0).cast(AMOUNT)).cast(AMOUNT).alias("spend"),
         )
         .orderBy("offer_type")
     )
