@@ -755,9 +755,9 @@ def open_offer_views(v: DataFrame) -> DataFrame:
 
 
 def open_window_purchases(v: DataFrame) -> DataFrame:
-    """Per (member, offer type) with an open view: purchases made between a
-    view and the offer's close, counted once per open view they follow, and
-    their spend.
+    """Per (member, offer type) viewed: views, open views, purchases made
+    between a view and the offer's close, counted once per open view they
+    follow, and their spend.
 
     Windows run up to ten days, so views are not expanded into hours.  Each
     open view instead becomes two markers on its member's time line, at its
@@ -766,20 +766,15 @@ def open_window_purchases(v: DataFrame) -> DataFrame:
     member's purchases and spend, counted per hour first, give at each marker
     what was bought so far, and a view's share is the difference between its
     two markers: a signed sum with no multiplication, so the spend stays exact
-    in the amount's decimal type.  On the clean event table a member's time
-    line holds at most one purchase row per hour and two markers per (offer,
-    hour) viewed, however busy the member is."""
-    windows = (
-        open_offer_views(v)
-        .where(F.col("is_open"))
-        .select(
-            "customer_id",
-            "offer_type",
-            F.col("time").alias("opens_at"),
-            "closes_at",
-            F.explode(F.sequence(F.lit(1), F.col("_views").cast("int"))).alias("_copy"),
-        )
+    in the amount's decimal type.  The view counts ride on the same time line
+    as rows that move no total, so the views are read once.  On the clean event
+    table a member's time line holds at most one purchase row per hour and
+    three rows per (offer, hour) viewed, however busy the member is."""
+    views = open_offer_views(v).select(
+        "customer_id", "offer_type", "time", "closes_at", "is_open", "_views",
+        F.explode(F.sequence(F.lit(1), F.col("_views").cast("int"))).alias("_copy"),
     )
+    opened = views.where(F.col("is_open"))
     purchases = (
         v.where(_is(TRANSACTION))
         .groupBy("customer_id", F.col("time").alias("_at"))
@@ -788,23 +783,23 @@ def open_window_purchases(v: DataFrame) -> DataFrame:
     no_type = F.lit(None).cast("string")
     no_tx = F.lit(0).cast("bigint")
     no_spend = F.lit(0).cast(AMOUNT)
+
+    def marker(df: DataFrame, at: str, rank: int, side: int, tally: bool) -> DataFrame:
+        return df.select(
+            "customer_id", F.col(at).alias("_at"), F.lit(rank).alias("_rank"), no_tx.alias("_tx"),
+            no_spend.alias("_spend"), "offer_type", F.lit(side).alias("_side"),
+            F.lit(1 if tally else 0).alias("_view"),
+            (F.col("is_open") if tally else F.lit(False)).cast("int").alias("_open"),
+        )
+
     line = (
         purchases.select(
             "customer_id", "_at", F.lit(1).alias("_rank"), "_tx", "_spend", no_type.alias("offer_type"),
-            F.lit(0).alias("_side"),
-        )
-        .unionByName(
-            windows.select(
-                "customer_id", F.col("opens_at").alias("_at"), F.lit(0).alias("_rank"), no_tx.alias("_tx"),
-                no_spend.alias("_spend"), "offer_type", F.lit(-1).alias("_side"),
-            )
-        )
-        .unionByName(
-            windows.select(
-                "customer_id", F.col("closes_at").alias("_at"), F.lit(2).alias("_rank"), no_tx.alias("_tx"),
-                no_spend.alias("_spend"), "offer_type", F.lit(1).alias("_side"),
-            )
+            F.lit(0).alias("_side"), F.lit(0).alias("_view"), F.lit(0).alias("_open"),
         )
+        .unionByName(marker(views, "time", 0, 0, tally=True))
+        .unionByName(marker(opened, "time", 0, -1, tally=False))
+        .unionByName(marker(opened, "closes_at", 2, 1, tally=False))
     )
     before = (
         Window.partitionBy("customer_id")
@@ -814,10 +809,16 @@ def open_window_purchases(v: DataFrame) -> DataFrame:
     marked = (
         line.withColumn("_tx_so_far", F.sum("_tx").over(before))
         .withColumn("_spend_so_far", F.sum("_spend").over(before))
-        .where(F.col("_side") != 0)
+        .where(F.col("offer_type").isNotNull())
+    )
+    signed_spend = (
+        F.when(F.col("_side") > 0, F.col("_spend_so_far"))
+        .when(F.col("_side") < 0, -F.col("_spend_so_far"))
+        .otherwise(no_spend)
     )
-    signed_spend = F.when(F.col("_side") > 0, F.col("_spend_so_far")).otherwise(-F.col("_spend_so_far"))
     return marked.groupBy("customer_id", "offer_type").agg(
+        F.sum("_view").cast("bigint").alias("views"),
+        F.sum("_open").cast("bigint").alias("open_views"),
         F.sum(F.col("_side") * F.col("_tx_so_far")).cast("bigint").alias("transactions"),
         F.sum(signed_spend).cast(AMOUNT).alias("spend"),
     )
@@ -830,24 +831,16 @@ def offer_attribution_by_duration(v: DataFrame) -> DataFrame:
     Columns: all views of the type, open views, attributed purchases counted
     once per open view they follow (as ``post_view_transactions`` does), and
     distinct members with at least one.  Views without an earlier receipt, or
-    after the offer closed, attribute nothing.  The purchases come from
+    after the offer closed, attribute nothing.  The counts come from
     ``open_window_purchases``."""
-    totals = open_offer_views(v).groupBy("offer_type").agg(
-        F.sum("_views").cast("bigint").alias("views"),
-        F.sum(F.when(F.col("is_open"), F.col("_views")).otherwise(F.lit(0))).cast("bigint").alias("open_views"),
-    )
-    attributed = open_window_purchases(v).groupBy("offer_type").agg(
-        F.sum("transactions").cast("bigint").alias("transactions"),
-        F.count_if(F.col("transactions") > 0).alias("customers"),
-    )
     return (
-        totals.join(attributed, "offer_type", "left")
-        .select(
-            "offer_type",
-            "views",
-            "open_views",
-            F.coalesce("transactions", F.lit(0)).cast("bigint").alias("transactions"),
-            F.coalesce("customers", F.lit(0)).cast("bigint").alias("customers"),
+        open_window_purchases(v)
+        .groupBy("offer_type")
+        .agg(
+            F.sum("views").cast("bigint").alias("views"),
+            F.sum("open_views").cast("bigint").alias("open_views"),
+            F.sum("transactions").cast("bigint").alias("transactions"),
+            F.count_if(F.col("transactions") > 0).cast("bigint").alias("customers"),
         )
         .orderBy("offer_type")
     )
@@ -887,23 +880,15 @@ def offer_window_spend_by_type(v: DataFrame) -> DataFrame:
     offer type, beside the open views and the attributed purchases (counted
     once per open view they follow, as ``offer_attribution_by_duration``
     does).  Set against ``offer_reward_cost_by_type`` it shows what each type
-    returns per reward paid.  The purchases come from
-    ``open_window_purchases``; the spend is exact in the amount's decimal
-    type."""
-    totals = open_offer_views(v).groupBy("offer_type").agg(
-        F.sum(F.when(F.col("is_open"), F.col("_views")).otherwise(F.lit(0))).cast("bigint").alias("open_views")
-    )
-    attributed = open_window_purchases(v).groupBy("offer_type").agg(
-        F.sum("transactions").cast("bigint").alias("transactions"),
-        F.sum("spend").cast(AMOUNT).alias("spend"),
-    )
+    returns per reward paid.  The counts come from ``open_window_purchases``;
+    the spend is exact in the amount's decimal type."""
     return (
-        totals.join(attributed, "offer_type", "left")
-        .select(
-            "offer_type",
-            "open_views",
-            F.coalesce("transactions", F.lit(0)).cast("bigint").alias("transactions"),
-            F.coalesce("spend", F.lit(0).cast(AMOUNT)).cast(AMOUNT).alias("spend"),
+        open_window_purchases(v)
+        .groupBy("offer_type")
+        .agg(
+            F.sum("open_views").cast("bigint").alias("open_views"),
+            F.sum("transactions").cast("bigint").alias("transactions"),
+            F.coalesce(F.sum("spend"), F.lit(0).cast(AMOUNT)).cast(AMOUNT).alias("spend"),
         )
         .orderBy("offer_type")
     )
