@@ -5,6 +5,10 @@ than the hashes themselves.  Here a task packs its hashes into one binary block
 per bucket of keys; Spark shuffles the blocks by bucket, and the task that gets
 a bucket sorts its hashes as one array.  The number of buckets is the session's
 number of shuffle partitions, so a bucket's share falls as that grows.
+
+Entries are structured arrays with an unsigned 64-bit field ``key``, whose upper
+half deals the buckets; all fields take four or eight bytes.  A block holds the
+entries column by column, which the shuffle's compression likes.
 """
 
 from __future__ import annotations
@@ -24,25 +28,54 @@ def n_buckets(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def pack_blocks(entries: Iterator[np.ndarray], buckets: int) -> Iterator[pa.RecordBatch]:
-    """Blocks of the entries, structured arrays whose field ``key`` names the bucket."""
+def bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:
+    """Each key's bucket; buckets are ranges of keys."""
+    return ((keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+
+
+def to_bytes(entries: np.ndarray) -> bytes:
+    return entries.view("<u4").reshape(len(entries), -1).T.tobytes()
+
+
+def from_bytes(block: bytes, dtype: np.dtype) -> np.ndarray:
+    lanes = np.frombuffer(block, "<u4").reshape(dtype.itemsize // 4, -1)
+    return np.ascontiguousarray(lanes.T).view(dtype).reshape(-1)
+
+
+def count_keys(entries: np.ndarray) -> np.ndarray:
+    """One entry per key with the sum of its ``count``, sorted by key."""
+    if not len(entries):
+        return entries
+    entries = entries[np.argsort(entries["key"], kind="stable")]
+    begins = np.flatnonzero(np.concatenate([[True], entries["key"][1:] != entries["key"][:-1]]))
+    out = entries[begins]
+    out["count"] = np.add.reduceat(entries["count"].astype(np.int64), begins)
+    return out
+
+
+def pack_blocks(
+    entries: Iterator[np.ndarray], buckets: int, combine: Callable[[np.ndarray], np.ndarray] | None = None, size: int = ENTRIES
+) -> Iterator[pa.RecordBatch]:
+    """Blocks of the entries; ``combine`` shortens what a task has gathered."""
     held: list[np.ndarray] = []
     count = 0
 
     def packed() -> pa.RecordBatch:
         everything = np.concatenate(held)
-        bucket = (everything["key"] >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
-        order = np.argsort(bucket, kind="stable")
-        everything, ends = everything[order], np.cumsum(np.bincount(bucket.astype(np.int64), minlength=buckets))
-        used = [b for b in range(buckets) if ends[b] > (ends[b - 1] if b else 0)]
-        blocks = [everything[ends[b - 1] if b else 0 : ends[b]].tobytes() for b in used]
+        everything = combine(everything) if combine else everything
+        bucket = bucket_of(everything["key"], buckets)
+        everything = everything[np.argsort(bucket, kind="stable")]
+        ends = np.cumsum(np.bincount(bucket, minlength=buckets))
+        begins = np.concatenate([[0], ends[:-1]])
+        used = np.flatnonzero(ends > begins)
+        blocks = [to_bytes(everything[begins[b] : ends[b]]) for b in used]
         return pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(blocks, pa.binary())], names=["bucket", "block"])
 
     for entry in entries:
         if len(entry):
             held.append(entry)
             count += len(entry)
-        if count >= ENTRIES:
+        if count >= size:
             yield packed()
             held, count = [], 0
     if held:
@@ -55,7 +88,7 @@ def map_buckets(
     """``function`` on all entries of the buckets that meet in a task."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [np.frombuffer(block.as_buffer(), dtype) for batch in batches for block in batch.column("block")]
+        held = [from_bytes(block.as_buffer(), dtype) for batch in batches for block in batch.column("block")]
         if held:
             yield from function(np.concatenate(held))
 
