@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.llm import chat, html_text, jaccard, packing, quality, sharding
+from storelens.llm import chat, decontamination, html_text, jaccard, language_id, language_model, packing, quality, sharding
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -53,3 +53,25 @@ def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
 def formatted_conversations(turns: DataFrame) -> DataFrame:
     """Digests of all conversations, read back from their training windows."""
     return chat.conversation_digests(chat.format_conversations(turns))
+
+
+def benchmark_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents that repeat a benchmark passage, with the passage and its covered share."""
+    return decontamination.find_passages(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"))
+
+
+def document_perplexity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log probability of every document under a model of all but a seventh of them."""
+    docs = _table(spark, base_dir, "documents").withColumn("held_out", _fold("doc_id", 7) == 2)
+    return language_model.score(docs, language_model.train(docs.where("not held_out")))
+
+
+def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Predicted language of every document, learned from three quarters of them."""
+    docs = _table(spark, base_dir, "documents").withColumn("held_out", _fold("doc_id", 4) == 2)
+    found = language_id.identify(docs, language_id.train(docs.where("not held_out")))
+    return found.select("doc_id", (_fold("doc_id", 4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+def _fold(column: str, folds: int) -> Column:
+    return F.crc32(F.col(column).cast("long").cast("string")) % folds
