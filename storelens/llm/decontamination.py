@@ -51,6 +51,25 @@ def common_subsequence(passage: list[int], text: list[int]) -> int:
     return len(passage) - row.bit_count()
 
 
+def covered_share(passage: list[int], text: list[int]) -> float:
+    """Share of the passage that the text repeats, 0 if too little.
+
+    The words must stand together: in stretches half as long again as the
+    passage, else common words from all over the text would add up."""
+    if common_subsequence(passage, text) < MIN_COVERED_WITH_ANSWER * len(passage):
+        return 0.0
+    best, answer = 0.0, passage[-ANSWER_WORDS:]
+    width, step = len(passage) + len(passage) // 2 + 1, max(1, len(passage) // 4)
+    for start in range(0, max(1, len(text) - width + step), step):
+        near = text[start : start + width]
+        covered = common_subsequence(passage, near) / len(passage)
+        if covered >= MIN_COVERED or (
+            covered >= MIN_COVERED_WITH_ANSWER and common_subsequence(answer, near) >= MIN_ANSWER * len(answer)
+        ):
+            best = max(best, covered)
+    return best
+
+
 def _words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the texts' words in lower case and the index of each text's first one."""
     data, offsets = text_bytes(pc.utf8_lower(column))
@@ -160,7 +179,6 @@ class Passages:
                 hits.setdefault((int(text[some[window]]), int(passage)), []).append(int(begin[some[window]]))
         for (doc, passage), windows in hits.items():
             wanted, best = self.words[passage], 0.0
-            answer = wanted[-ANSWER_WORDS:]
             reach, done = len(wanted) + WINDOW, -1
             for start in sorted(windows):
                 if start < done:
@@ -170,11 +188,7 @@ class Passages:
                 span = words[low:high].tolist()
                 if sum(map(set(span).__contains__, wanted)) < MIN_COVERED_WITH_ANSWER * len(wanted):
                     continue  # too few of its words, in any order
-                covered = common_subsequence(wanted, span) / len(wanted)
-                if covered >= MIN_COVERED or (
-                    covered >= MIN_COVERED_WITH_ANSWER and common_subsequence(answer, span) >= MIN_ANSWER * len(answer)
-                ):
-                    best = max(best, covered)
+                best = max(best, covered_share(wanted, span))
             if best:
                 yield doc, passage, best
 

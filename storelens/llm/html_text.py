@@ -45,13 +45,15 @@ ASIDE_NAMES = {
     "comment", "comments", "commentlist", "consent", "cookie", "cookies", "disqus", "footer", "gdpr", "masthead", "menu",
     "modal", "nav", "navbar", "navigation", "newsletter", "notice", "notices", "pagination", "popup", "promo", "promoted",
     "related", "replies", "respond", "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe",
-    "toolbar", "widget",
+    "toolbar",
 }
 #: Elements that can hold a whole article; a region inside a paragraph belongs to the nearest of these.
 HOLDERS = {"article", "main", "section", "div", "td", "body", "html", ""}
 #: Elements that a new block or list item ends if they are left open.
 ENDS_ITSELF = {"p", "li", "dt", "dd", "tr", "td", "th", "option", "h1", "h2", "h3", "h4", "h5", "h6"}
 NAME = re.compile(r"\b(class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+)", re.I)
+#: Names that tell what stands beside the element, such as has-sidebar.
+LAYOUT = re.compile(r"(?<!\S)(?:has|with|no|without)[-_]\S+", re.I)
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.I)
 
@@ -72,8 +74,10 @@ def _is_aside(tag: str, attributes: str, parent: Node) -> bool:
         inside = inside.parent
     if tag == "header" and inside.tag != "article":
         return True
-    if not attributes or tag in ("html", "body", "article", "main"):
+    if not attributes or tag in ("html", "body", "main"):
         return False
+    if tag == "article":  # readers' comments are articles too, inside or below the main one
+        return any("comment" in value.lower() for kind, value in NAME.findall(attributes) if kind.lower() != "role")
     if HIDDEN.search(re.sub(r"(?:class|id|href|src|alt|title)\s*=\s*(?:\"[^\"]*\"|'[^']*')", "", attributes)):
         return True
     for kind, value in NAME.findall(attributes):
@@ -81,7 +85,7 @@ def _is_aside(tag: str, attributes: str, parent: Node) -> bool:
         if kind.lower() == "role":
             if value.lower() in ASIDE_ROLES:
                 return True
-        elif any(word.lower() in ASIDE_NAMES for word in NAME_WORD.findall(value)):
+        elif any(word.lower() in ASIDE_NAMES for word in NAME_WORD.findall(LAYOUT.sub(" ", value))):
             return True
     return False
 
