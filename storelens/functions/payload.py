@@ -3,9 +3,8 @@
 The event log stores a Python-style dictionary text such as
 ``{'offer id': 'ab12'}`` or ``{'amount': 12.5}``.  Turning every single quote
 into a double quote makes it JSON.  ``from_json`` runs in FAILFAST mode, so a
-payload that is not a JSON object fails the job; an empty payload, which
-``from_json`` would turn into null, is failed explicitly.  A repeated key keeps
-its last value.  Amounts are read straight into decimal(38,18), so no digit
+payload that is not one JSON object, with nothing after it, fails the job.  A
+repeated key keeps its last value.  Amounts are read straight into decimal(38,18), so no digit
 passes through a double.
 """
 
@@ -24,15 +23,29 @@ PAYLOAD_SCHEMA = T.StructType(
         T.StructField("amount", AMOUNT),
     ]
 )
+WRAPPER_SCHEMA = T.StructType([T.StructField("payload", PAYLOAD_SCHEMA), T.StructField("end", T.IntegerType())])
 
 
-def payload_struct(value: Column) -> Column:
-    """The payload as a struct of its three known keys; fails on bad text."""
-    parsed = F.from_json(F.replace(value, F.lit("'"), F.lit('"')), PAYLOAD_SCHEMA, {"mode": "FAILFAST"})
+def wrapped_payload(value: Column) -> Column:
+    """The payload parsed inside a small wrapper object.
+
+    ``from_json`` stops reading after the first object of a text.  In the wrapper
+    a marker follows the payload, so text after the payload either breaks the
+    wrapper or hides the marker, which ``checked_payload`` then notices."""
+    text = F.concat(F.lit('{"payload": '), F.replace(value, F.lit("'"), F.lit('"')), F.lit(', "end": 1}'))
+    return F.from_json(text, WRAPPER_SCHEMA, {"mode": "FAILFAST", "allowNonNumericNumbers": "false"})
+
+
+def checked_payload(wrapped: Column, value: Column) -> Column:
+    """The payload as a struct of its three known keys; fails on bad text.
+
+    ``wrapped`` must be a column of an earlier select: it is named three times
+    here, and as an expression it would be parsed as often."""
+    payload = wrapped.getField("payload")
     return F.when(
-        parsed.isNull(),
+        payload.isNull() | wrapped.getField("end").isNull(),
         F.raise_error(F.concat(F.lit("event payload is not a JSON object: "), F.coalesce(value, F.lit("null")))),
-    ).otherwise(parsed)
+    ).otherwise(payload)
 
 
 def offer_id_of(payload: Column) -> Column:

@@ -15,11 +15,11 @@ Each ``*_SQL`` constant states the same result in SQL over a view named
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.functions.rates import mean
-from storelens.functions.text import city_from_address, rupiah_label
+from storelens.functions.text import city_from_address, rupiah_label, strip_whitespace
 
 COMPLETED = "completed"
 UNKNOWN_ADDRESS = "Unknown"
@@ -115,6 +115,37 @@ FROM prep WHERE status = 'completed' GROUP BY city ORDER BY total_sales DESC, ci
 )
 
 
+def revenue_by_district(prepared: DataFrame) -> DataFrame:
+    """Completed orders and revenue per district within each city, with the
+    district's rank in its city.  An address without a comma has no district."""
+    address = F.col("shipping_address")
+    district = F.when(address.contains(","), strip_whitespace(F.substring_index(F.substring_index(address, ",", -2), ",", 1)))
+    totals = (
+        _completed(prepared)
+        .groupBy("city", district.alias("district"))
+        .agg(F.count(F.lit(1)).alias("orders"), _money_total().alias("total_sales"))
+    )
+    rank = F.rank().over(Window.partitionBy("city").orderBy(F.desc("total_sales")))
+    return totals.withColumn("city_rank", rank).orderBy(F.asc_nulls_last("city"), "city_rank", F.asc_nulls_last("district"))
+
+
+REVENUE_BY_DISTRICT_SQL = (
+    "WITH "
+    + _PREP_CTE
+    + """, d AS (
+  SELECT city, CASE WHEN contains(shipping_address, ',')
+                    THEN regexp_replace(string_split(shipping_address, ',')[-2], '^\\s+|\\s+$', '', 'g') END AS district,
+         total_sales
+  FROM prep WHERE status = 'completed'
+), t AS (
+  SELECT city, district, COUNT(*) AS orders, CAST(COALESCE(SUM(total_sales), 0) AS DECIMAL(28,2)) AS total_sales
+  FROM d GROUP BY city, district
+)
+SELECT *, CAST(RANK() OVER (PARTITION BY city ORDER BY total_sales DESC) AS INTEGER) AS city_rank FROM t
+"""
+)
+
+
 def city_revenue_labels(prepared: DataFrame) -> DataFrame:
     """``revenue_by_city`` with a short rupiah label per city."""
     return revenue_by_city(prepared).withColumn("label", rupiah_label(F.col("total_sales")))

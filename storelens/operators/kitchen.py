@@ -349,9 +349,7 @@ def _pareto(revenue: DataFrame, groups: list[str], threshold) -> DataFrame:
         *groups,
         "product_name",
         F.col("revenue").cast(MONEY_SUM).alias("revenue"),
-        (F.lit(100.0) * F.col("_cum").cast("double") / F.col("_total").cast("double")).alias(
-            "cumulative_percentage"
-        ),
+        ratio(F.lit(100.0) * F.col("_cum").cast("double"), "_total").alias("cumulative_percentage"),
     )
 
 

@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from storelens.functions.bands import age_band, income_band, known_age
 from storelens.functions.cumulative import running_total_desc
 from storelens.functions.joins import join_dimension
-from storelens.functions.payload import amount_of, offer_id_of, payload_struct
+from storelens.functions.payload import amount_of, checked_payload, offer_id_of, wrapped_payload
 from storelens.functions.rates import percent_half_up
 from storelens.sources.schemas import AMOUNT, ENRICHED_EVENTS
 
@@ -63,11 +63,9 @@ def parse_event_payload(events: DataFrame) -> DataFrame:
     generator, so a filter on ``offer_id`` or ``amount`` (for instance the
     not-null filter it infers from the join to the offer catalogue) runs on the
     parsed value instead of being rewritten into a second parse of the text."""
-    with_payload = events.select("customer_id", "event", "time", payload_struct(F.col("value")).alias("_p"))
-    fields = F.struct(
-        offer_id_of(F.col("_p")).alias("offer_id"),
-        amount_of(F.col("_p")).cast(AMOUNT).alias("amount"),
-    )
+    with_payload = events.select("customer_id", "event", "time", "value", wrapped_payload(F.col("value")).alias("_w"))
+    payload = checked_payload(F.col("_w"), F.col("value"))
+    fields = F.struct(offer_id_of(payload).alias("offer_id"), amount_of(payload).cast(AMOUNT).alias("amount"))
     return with_payload.select("customer_id", "event", "time", F.inline(F.array(fields)))
 
 
@@ -416,6 +414,34 @@ FROM g, (SELECT SUM(total_customer) AS s FROM g) t
 )
 
 
+def loyal_segments_by_gender(v: DataFrame) -> DataFrame:
+    """Active members of known age per age band, income band and cleaned gender,
+    with their share in percent to 2 places."""
+    per_segment = (
+        with_segments(_loyal(v))
+        .groupBy("age_distribution", "income_level", "gender")
+        .agg(F.count_distinct("customer_id").alias("total_customer"))
+    )
+    grand = per_segment.agg(F.sum("total_customer")).scalar()
+    return per_segment.withColumn("percentage", percent_half_up(F.col("total_customer"), grand)).orderBy(
+        F.desc("total_customer"), "age_distribution", "income_level", "gender"
+    )
+
+
+LOYAL_SEGMENTS_BY_GENDER_SQL = (
+    "WITH "
+    + _CLEAN_CTE
+    + f""", g AS (
+  SELECT {_AGE_CASE.format(a="age")} AS age_distribution, {_INCOME_CASE.format(i="income")} AS income_level, gender,
+         COUNT(DISTINCT customer_id) AS total_customer
+  FROM clean WHERE age IS NOT NULL AND event IN ('offer completed', 'transaction') GROUP BY 1, 2, 3
+)
+SELECT g.*, CAST((20000 * total_customer + s) // (2 * s) AS DOUBLE) / 100.0 AS percentage
+FROM g, (SELECT SUM(total_customer) AS s FROM g) t
+"""
+)
+
+
 def offer_success_by_segment(v: DataFrame) -> DataFrame:
     """Distinct members of known age with a completion, per offer type and
     segment.  Completions of unknown offers group under a null type."""
@@ -506,6 +532,55 @@ GROUP BY offer_type ORDER BY total_completed DESC, offer_type NULLS LAST
 )
 
 
+def unseen_completions_by_type(v: DataFrame) -> DataFrame:
+    """Completions by members who had not viewed the offer by then, and the
+    catalogue rewards paid for them, per offer type.  Completions of unknown
+    offers form the null type; without an offer id a completion is unseen.
+
+    Events are first counted per member, offer and hour, so the window that
+    finds the first view sorts a row per hour of the test at most."""
+    hours = (
+        v.where(F.col("event").isin(VIEWED, COMPLETED))
+        .groupBy("customer_id", "offer_id", "offer_type", "reward", "time")
+        .agg(F.count_if(_is(COMPLETED)).alias("_completed"), F.max(_is(VIEWED)).alias("_viewed"))
+    )
+    first_view = F.min(F.when(F.col("_viewed"), F.col("time"))).over(Window.partitionBy("customer_id", "offer_id"))
+    seen = F.col("offer_id").isNotNull() & F.coalesce(F.col("_first_view") <= F.col("time"), F.lit(False))
+    unseen = F.when(seen, F.lit(0)).otherwise(F.col("_completed"))
+    return (
+        hours.withColumn("_first_view", first_view)
+        .where("_completed > 0")
+        .groupBy("offer_type")
+        .agg(
+            F.sum("_completed").alias("completed"),
+            F.sum(unseen).alias("unseen"),
+            F.coalesce(F.sum(unseen * F.col("reward")), F.lit(0)).cast("bigint").alias("unseen_reward"),
+        )
+        .select("offer_type", "completed", "unseen", percent_half_up("unseen", "completed").alias("unseen_rate"), "unseen_reward")
+        .orderBy(F.desc("unseen"), F.asc_nulls_last("offer_type"))
+    )
+
+
+UNSEEN_COMPLETIONS_BY_TYPE_SQL = (
+    "WITH "
+    + _CLEAN_CTE
+    + """, c AS (
+  SELECT offer_type, reward, NOT EXISTS (
+    SELECT 1 FROM clean w WHERE w.event = 'offer viewed' AND w.customer_id = v.customer_id
+      AND w.offer_id = v.offer_id AND w.time <= v.time) AS unseen
+  FROM clean v WHERE event = 'offer completed'
+), t AS (
+  SELECT offer_type, COUNT(*) AS completed, COUNT(*) FILTER (unseen) AS unseen,
+         CAST(COALESCE(SUM(reward) FILTER (unseen), 0) AS BIGINT) AS unseen_reward
+  FROM c GROUP BY offer_type
+)
+SELECT offer_type, completed, unseen, CAST((20000 * unseen + completed) // (2 * completed) AS DOUBLE) / 100.0 AS unseen_rate,
+       unseen_reward
+FROM t
+"""
+)
+
+
 def offer_completion_rate(v: DataFrame) -> DataFrame:
     """Completions as a percentage of receipts per known offer type.  Events
     are not paired, so the rate can pass 100; no receipts gives null, which

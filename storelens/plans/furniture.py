@@ -52,6 +52,10 @@ def revenue_by_city(spark: SparkSession, base_dir: str) -> DataFrame:
     return Fu.revenue_by_city(prepared(spark, base_dir))
 
 
+def revenue_by_district(spark: SparkSession, base_dir: str) -> DataFrame:
+    return Fu.revenue_by_district(prepared(spark, base_dir))
+
+
 def city_revenue_labels(spark: SparkSession, base_dir: str) -> DataFrame:
     return Fu.city_revenue_labels(prepared(spark, base_dir))
 

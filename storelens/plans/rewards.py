@@ -101,6 +101,14 @@ def loyal_customers_by_gender(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.loyal_customers_by_gender(clean(spark, base_dir))
 
 
+def loyal_segments_by_gender(spark: SparkSession, base_dir: str) -> DataFrame:
+    return R.loyal_segments_by_gender(clean(spark, base_dir))
+
+
+def unseen_completions_by_type(spark: SparkSession, base_dir: str) -> DataFrame:
+    return R.unseen_completions_by_type(clean(spark, base_dir))
+
+
 def offer_success_by_segment(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.offer_success_by_segment(clean(spark, base_dir))
 

@@ -33,6 +33,7 @@ CASES = [
     ("duplicate_row_count", Fu.DUPLICATE_ROW_COUNT_SQL),
     ("unknown_address_count", Fu.UNKNOWN_ADDRESS_COUNT_SQL),
     ("profile_columns", PROFILE_SQL),
+    ("revenue_by_district", Fu.REVENUE_BY_DISTRICT_SQL),
     ("revenue_by_city", Fu.REVENUE_BY_CITY_SQL),
     ("city_revenue_labels", Fu.CITY_REVENUE_LABELS_SQL),
     ("revenue_by_city_and_category", Fu.REVENUE_BY_CITY_AND_CATEGORY_SQL),

@@ -94,6 +94,15 @@ def test_pareto_keeps_shares_up_to_the_threshold_and_ties_share(orders):
     assert len(rows(K.pareto_products(orders, threshold=100))) == 4
 
 
+def test_pareto_of_a_category_without_revenue_has_no_share(spark):
+    free = ("1", None, "A", "Gift", "Free", "X", "complete", 1, D("0"), D("0"), D("0"))
+    sold = ("2", None, "A", "Pot", "Pots", "X", "complete", 1, D("9"), D("9"), D("0"))
+    names = [f.name for f in fixtures.KITCHEN_ORDERS.fields]
+    df = spark.createDataFrame([free[: len(names)], sold[: len(names)]], fixtures.KITCHEN_ORDERS)
+    got = rows(K.pareto_products_by_category(df, threshold=100).select("category_clean", "cumulative_percentage"))
+    assert sorted(got) == [("Free", None), ("Pots", 100.0)]
+
+
 def test_repeat_customers_counts_rows_not_orders(orders):
     assert rows(K.repeat_customers(orders, more_than=2)) == [("Ana", 3)]
 

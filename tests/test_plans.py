@@ -4,6 +4,8 @@ the parquet scan."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from storelens.plans import furniture, kitchen, rewards
@@ -49,15 +51,20 @@ def test_plan_has_no_slow_operators(spark, job):
         assert bad not in plan, bad
 
 
+def _unpartitioned_windows(df):
+    """Window expressions whose definition starts with a sort order or a frame,
+    so without a partition; those over one row per bucket don't count."""
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    lines = [line for line in plan.splitlines() if "Window [" in line and "_btotal" not in line]
+    firsts = [first for line in lines for first in re.findall(r"windowspecdefinition\(([^,)]*)", line)]
+    return [first for first in firsts if " ASC" in first or " DESC" in first or first.startswith("specifiedwindowframe")]
+
+
 def test_windows_are_partitioned(spark):
-    # the only windows over many rows are partitioned; the unpartitioned ones
-    # see one row per bucket
     for job in JOBS:
-        df = job(spark, sf_dir("sf0.001"))
-        optimized = df._jdf.queryExecution().optimizedPlan().toString()
-        for line in optimized.splitlines():
-            if "Window [" in line and "windowspecdefinition(" in line and "_btotal" not in line:
-                assert "windowspecdefinition(" in line and not "windowspecdefinition(specifiedwindowframe" in line.split("Window [")[1][:40], line
+        assert _unpartitioned_windows(job(spark, sf_dir("sf0.001"))) == []
+    everything = spark.range(3).selectExpr("sum(id) over (order by id) s", "id")
+    assert len(_unpartitioned_windows(everything)) == 1
 
 
 def test_filters_and_projections_reach_the_scan(spark):
@@ -72,12 +79,7 @@ def test_event_filters_reach_the_scan_through_the_dedupe(spark):
     assert "EqualTo(event,offer completed)" in plan
 
 
-def test_payload_is_parsed_once_per_scan(spark):
-    plan = rewards.offer_funnel_by_type(spark, sf_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
-    scans = plan.count("FileScan parquet") - plan.count("reward_customers") - plan.count("reward_offers")
-    # one parse inside the CASE guard (two textual references, one evaluation)
-    # per event scan, and none in a filter below it
-    for line in plan.splitlines():
-        if line.strip().startswith("+- Filter") or line.strip().startswith("Filter"):
-            assert "from_json" not in line, line
-    assert scans >= 1
+def test_payload_is_parsed_once(spark):
+    for job in (rewards.offer_funnel_by_type, rewards.parse_event_payload):
+        plan = job(spark, sf_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("from_json(") == 1

@@ -156,7 +156,9 @@ def test_unknown_reference_audit(tables):
 
 def test_bad_payloads_fail_the_job(spark):
     # made-up malformed payloads for the test
-    for bad in ["{'amount': }", "[1, 2]", "", "not json"]:
+    broken = ["{'amount': }", "[1, 2]", "", "not json", None]
+    trailing = ["{'amount': 1} junk", "{'amount': 1}}", "{'amount': 1}{'amount': 2}", "{'amount': 1, 'x': NaN}"]
+    for bad in broken + trailing:
         ev = fixtures.events(spark, [("c1", "transaction", bad, 1)])
         with pytest.raises(Exception):
             R.parse_event_payload(ev).collect()

@@ -20,6 +20,8 @@ CASES = [
     ("missing_gender_events", R.MISSING_GENDER_EVENTS_SQL),
     ("unknown_reference_events", R.UNKNOWN_REFERENCE_EVENTS_SQL),
     ("customer_segments", R.CUSTOMER_SEGMENTS_SQL),
+    ("loyal_segments_by_gender", R.LOYAL_SEGMENTS_BY_GENDER_SQL),
+    ("unseen_completions_by_type", R.UNSEEN_COMPLETIONS_BY_TYPE_SQL),
     ("completed_offers_by_type", R.COMPLETED_OFFERS_BY_TYPE_SQL),
     ("offer_completion_rate", R.OFFER_COMPLETION_RATE_SQL),
     ("offer_funnel_by_type", R.OFFER_FUNNEL_BY_TYPE_SQL),
