@@ -97,7 +97,7 @@ def test_csv_loaders_handle_odd_cells(spark, scratch_dir):
         f.write("order_id,sales_date,product_name,category,status,shipping_address,price,quantity,discount,total_sales\n")
         f.write('FO1,2025-01-01 10:00:00,"Sofa ""Deluxe""",Living,completed,"Jl. A, Beji,\nDepok",100.00,1,0.1000,90.00\n')
         f.write("FO2,NA,N/A,Living,completed,,100.00,NA,null,90.00\n")
-    df = load_orders_csv(spark, path)
+    df = load_orders_csv(spark, path, multi_line=True)
     rows = {r.order_id: r for r in df.collect()}
     assert rows["FO1"].product_name == 'Sofa "Deluxe"'
     assert rows["FO1"].shipping_address == "Jl. A, Beji,\nDepok"
