@@ -175,6 +175,23 @@ def test_near_duplicates_match_brute_force(spark, odd):
         assert found == brute_groups(texts, n, num, den)
 
 
+def test_similar_small_sets_share_a_key():
+    """Pairs of random sets that are only just similar."""
+    rng = np.random.default_rng(8)
+    for num, den in ((85, 100), (80, 100)):
+        similarity = jaccard.Similarity(num, den)
+        for a in range(1, 25):
+            for b in range(a, a * den // num + 1):
+                common = next(c for c in range(1, a + 1) if c == a or similarity.similar(c, a, b))
+                if common == b:
+                    continue  # equal sets are one set
+                for _ in range(20):
+                    all_of = rng.integers(0, 1 << 63, a + b - common, dtype=np.uint64)
+                    one, other = np.sort(all_of[:a]), np.sort(np.append(all_of[:common], all_of[a:]))
+                    keys = [jaccard.sketch_keys(s, similarity) for s in (one, other)]
+                    assert len(np.intersect1d(*keys)), (num, a, b, common)
+
+
 def test_large_clusters_are_compared_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(jaccard, "BLOCK_SETS", 8)
     base = [f"w{i}" for i in range(200)]
