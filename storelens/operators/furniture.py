@@ -115,6 +115,52 @@ FROM prep WHERE status = 'completed' GROUP BY city ORDER BY total_sales DESC, ci
 )
 
 
+def city_revenue_trend(prepared: DataFrame) -> DataFrame:
+    """Completed revenue per city and by how much it grows per month: the slope of
+    the least-squares line over all months with a sale anywhere in the shop.
+
+    A city's slope is the sum of its revenues, each times the month's distance
+    from the mean month, over the sum of squared distances; months without a
+    sale add nothing.  Null if there is only one month."""
+    months = F.year("sales_date") * 12 + F.month("sales_date")
+    monthly = (
+        _completed(prepared)
+        .where(F.col("sales_date").isNotNull())
+        .groupBy("city", months.alias("_month"))
+        .agg(_money_total().alias("_sales"))
+    )
+    calendar = monthly.select("_month").distinct()
+    middle = calendar.agg(F.avg("_month")).scalar()
+    spread = calendar.agg(F.var_pop("_month") * F.count("_month")).scalar()
+    return (
+        monthly.groupBy("city")
+        .agg(
+            _money_total("_sales").alias("total_sales"),
+            F.sum((F.col("_month") - middle) * F.col("_sales").cast("double")).alias("_weighted"),
+        )
+        .select("city", "total_sales", F.try_divide("_weighted", spread).alias("monthly_trend"))
+        .orderBy(F.desc("monthly_trend"), F.asc_nulls_last("city"))
+    )
+
+
+CITY_REVENUE_TREND_SQL = (
+    "WITH "
+    + _PREP_CTE
+    + """, o AS (
+  SELECT city, year(sales_date) * 12 + month(sales_date) AS m, total_sales FROM prep
+  WHERE status = 'completed' AND sales_date IS NOT NULL
+), g AS (
+  SELECT c.city, m.m, CAST(COALESCE(SUM(total_sales), 0) AS DECIMAL(28,2)) AS y
+  FROM (SELECT DISTINCT city FROM o) c CROSS JOIN (SELECT DISTINCT m FROM o) m
+  LEFT JOIN o ON o.city IS NOT DISTINCT FROM c.city AND o.m = m.m GROUP BY 1, 2
+)
+SELECT city, CAST(SUM(y) AS DECIMAL(28,2)) AS total_sales,
+       CASE WHEN COUNT(*) > 1 THEN regr_slope(CAST(y AS DOUBLE), m) END AS monthly_trend
+FROM g GROUP BY city
+"""
+)
+
+
 def revenue_by_district(prepared: DataFrame) -> DataFrame:
     """Completed orders and revenue per district within each city, with the
     district's rank in its city.  An address without a comma has no district."""

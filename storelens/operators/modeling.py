@@ -1,7 +1,7 @@
 """Offer completion model: will a member who receives an offer complete it?
 
-Examples are (member, offer) pairs built from the clean events: every known
-offer a member received, labelled 1 when the member completed that offer at
+Examples are (member, offer) pairs built from the events: every known offer
+with something to complete that a member received, labelled 1 when the member completed that offer at
 least once.  Features are the member's age, income, gender and join year and
 the offer's type, difficulty, reward and duration.  A logistic regression is
 fitted with Spark ML (distributed gradient steps over the examples), on a
@@ -18,31 +18,33 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storelens.operators.rewards import COMPLETED, RECEIVED
+from storelens.operators.rewards import COMPLETED, INFORMATIONAL, RECEIVED, member_attributes
 
 NUMERIC = ["age", "income", "join_year", "difficulty", "reward", "duration"]
 CATEGORICAL = ["gender", "offer_type"]
 HELD_OUT_BUCKETS = 5  # one in five members is held out
 
 
-def offer_examples(v: DataFrame) -> DataFrame:
-    """One row per (member, known offer) received: attributes and label."""
+def offer_examples(parsed: DataFrame, customers: DataFrame) -> DataFrame:
+    """One row per (member, known offer) received: attributes and label.
+    Informational offers cannot be completed and are left out.
+
+    ``parsed`` are distinct events with their offer's attributes.  They are
+    counted per member and offer before members join."""
     pairs = (
-        v.where(F.col("offer_type").isNotNull() & F.col("event").isin(RECEIVED, COMPLETED))
+        parsed.where((F.col("offer_type") != INFORMATIONAL) & F.col("event").isin(RECEIVED, COMPLETED))
         .groupBy("customer_id", "offer_id")
         .agg(
             F.count_if(F.col("event") == RECEIVED).alias("_received"),
             F.count_if(F.col("event") == COMPLETED).alias("_completed"),
-            F.first("gender").alias("gender"),
-            F.first("age").alias("age"),
-            F.first("income").alias("income"),
-            F.first(F.year("member_since")).alias("join_year"),
             F.first("offer_type").alias("offer_type"),
             F.first("difficulty").alias("difficulty"),
             F.first("reward").alias("reward"),
             F.first("duration").alias("duration"),
         )
         .where(F.col("_received") > 0)
+        .join(member_attributes(customers, null_rules=True), "customer_id")
+        .withColumn("join_year", F.year("member_since"))
     )
     return pairs.select(
         "customer_id",
@@ -69,7 +71,7 @@ def completion_pipeline() -> Pipeline:
     )
 
 
-def offer_completion_model(v: DataFrame) -> DataFrame:
+def offer_completion_model(parsed: DataFrame, customers: DataFrame) -> DataFrame:
     """Fit on the train members and score every example.
 
     Columns: customer_id, offer_id, offer_type, completed (the label),
@@ -77,7 +79,7 @@ def offer_completion_model(v: DataFrame) -> DataFrame:
     # The pipeline reads the examples once per stage and once per iteration:
     # a reliable checkpoint (in spark.checkpoint.dir) cuts the lineage so the
     # event preparation runs once.
-    examples = offer_examples(v).checkpoint()
+    examples = offer_examples(parsed, customers).checkpoint()
     model = completion_pipeline().fit(examples.where(~F.col("held_out")))
     scored = model.transform(examples)
     return scored.select(

@@ -90,10 +90,21 @@ def attach_dimensions(parsed: DataFrame, customers: DataFrame, offers: DataFrame
     """Join parsed events to members (inner) and offers (left, broadcast when
     the catalogue is proven small) and return the 13 enriched columns."""
     members = member_attributes(customers, null_rules)
+    return attach_offers(parsed.join(members, "customer_id", "inner"), offers).select(*ENRICHED_COLUMNS)
+
+
+def attach_offers(parsed: DataFrame, offers: DataFrame) -> DataFrame:
+    """Parsed events with their offer's attributes, null for unknown offers."""
     catalogue = offers.select("offers_id", "offer_type", "difficulty", "reward", "duration")
-    joined = parsed.join(members, "customer_id", "inner")
-    joined = join_dimension(joined, catalogue, joined["offer_id"] == catalogue["offers_id"], "left")
-    return joined.select(*ENRICHED_COLUMNS)
+    return join_dimension(parsed, catalogue, parsed["offer_id"] == catalogue["offers_id"], "left").drop("offers_id")
+
+
+def of_known_members(per_member: DataFrame, customers: DataFrame) -> DataFrame:
+    """Rows of members in the member table.  Analyses per member sum up the events
+    first and then come here, so the join sees a few rows of each member, not
+    all events of a busy one.  Member ids are unique; the join is an inner one
+    because the optimizer would move a semi join back before the sums."""
+    return per_member.join(customers.select("customer_id"), "customer_id")
 
 
 EVENT_SPREAD = ["customer_id", "time", "event"]
@@ -161,7 +172,7 @@ CLEAN_EVENTS_SQL = (
     + "\nSELECT DISTINCT "
     + _ENRICH_SELECT.format(gender="COALESCE(c.gender, 'Unknown')", age="NULLIF(c.age, 118)")
 )
-_CLEAN_CTE = _PARSED_CTE + ", clean AS (\nSELECT DISTINCT " + _ENRICH_SELECT.format(
+CLEAN_CTE = _PARSED_CTE + ", clean AS (\nSELECT DISTINCT " + _ENRICH_SELECT.format(
     gender="COALESCE(c.gender, 'Unknown')", age="NULLIF(c.age, 118)"
 ) + "\n)"
 _DEDUPED_CTE = _PARSED_CTE + ", deduped AS (\nSELECT DISTINCT " + _ENRICH_SELECT.format(
@@ -176,7 +187,7 @@ def duplicate_events(events: DataFrame, customers: DataFrame) -> DataFrame:
     group together.
 
     Counting happens first, on the parsed rows; only groups with repeats go
-    through the semi join against the member table.  As in
+    through the join with the member table.  As in
     ``distinct_parsed_events``, the raw rows are hashed before the parse; the
     count needs no further shuffle."""
     counted = (
@@ -185,9 +196,7 @@ def duplicate_events(events: DataFrame, customers: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("duplicate"))
         .where(F.col("duplicate") > 1)
     )
-    return counted.join(customers.select("customer_id"), "customer_id", "left_semi").select(
-        "time", "event", "customer_id", "offer_id", "duplicate"
-    )
+    return of_known_members(counted, customers).select("time", "event", "customer_id", "offer_id", "duplicate")
 
 
 DUPLICATE_EVENTS_SQL = (
@@ -219,10 +228,10 @@ def busiest_repeat(events: DataFrame, customers: DataFrame) -> DataFrame:
 
 def customer_events_at_busiest(events: DataFrame, customers: DataFrame, offers: DataFrame) -> DataFrame:
     """``customer_events_at`` for the member and time of the most repeated
-    event group.  The target is joined in (one row), never collected."""
+    event group.  The target is joined in (one row), never collected, and first,
+    so only its events are shuffled."""
     target = busiest_repeat(events, customers)
-    deduped = dedupe_events(events, customers, offers)
-    return deduped.join(F.broadcast(target), ["customer_id", "time"], "left_semi").select(*ENRICHED_COLUMNS)
+    return dedupe_events(events.join(F.broadcast(target), ["customer_id", "time"], "left_semi"), customers, offers)
 
 
 CUSTOMER_EVENTS_AT_BUSIEST_SQL = (
@@ -364,7 +373,7 @@ seg AS (
 
 LOYAL_SEGMENT_PARETO_SQL = (
     "WITH "
-    + _CLEAN_CTE
+    + CLEAN_CTE
     + ", "
     + _LOYAL_SEGMENTS
     + """, cum AS (
@@ -402,7 +411,7 @@ def loyal_customers_by_gender(v: DataFrame) -> DataFrame:
 
 LOYAL_CUSTOMERS_BY_GENDER_SQL = (
     "WITH "
-    + _CLEAN_CTE
+    + CLEAN_CTE
     + """, g AS (
   SELECT gender, COUNT(DISTINCT customer_id) AS total_customer FROM clean
   WHERE age IS NOT NULL AND event IN ('offer completed', 'transaction') GROUP BY gender
@@ -430,7 +439,7 @@ def loyal_segments_by_gender(v: DataFrame) -> DataFrame:
 
 LOYAL_SEGMENTS_BY_GENDER_SQL = (
     "WITH "
-    + _CLEAN_CTE
+    + CLEAN_CTE
     + f""", g AS (
   SELECT {_AGE_CASE.format(a="age")} AS age_distribution, {_INCOME_CASE.format(i="income")} AS income_level, gender,
          COUNT(DISTINCT customer_id) AS total_customer
@@ -460,7 +469,7 @@ def offer_success_by_segment(v: DataFrame) -> DataFrame:
 
 OFFER_SUCCESS_BY_SEGMENT_SQL = (
     "WITH "
-    + _CLEAN_CTE
+    + CLEAN_CTE
     + f"""
 SELECT offer_type, {_AGE_CASE.format(a="age")} AS age_distribution, {_INCOME_CASE.format(i="income")} AS income_level,
        COUNT(DISTINCT customer_id) AS successful_customers
@@ -495,7 +504,7 @@ def completion_rate_by_segment(v: DataFrame) -> DataFrame:
 
 COMPLETION_RATE_BY_SEGMENT_SQL = (
     "WITH "
-    + _CLEAN_CTE
+    + CLEAN_CTE
     + f""", s AS (
   SELECT {_AGE_CASE.format(a="age")} AS age_distribution, {_INCOME_CASE.format(i="income")} AS income_level,
          CAST(COUNT(CASE WHEN event = 'offer received' THEN 1 END) AS BIGINT) AS total_received,
@@ -524,7 +533,7 @@ def completed_offers_by_type(v: DataFrame) -> DataFrame:
 
 COMPLETED_OFFERS_BY_TYPE_SQL = (
     "WITH "
-    + _CLEAN_CTE
+    + CLEAN_CTE
     + """
 SELECT offer_type, COUNT(*) AS total_completed FROM clean WHERE event = 'offer completed'
 GROUP BY offer_type ORDER BY total_completed DESC, offer_type NULLS LAST
@@ -563,7 +572,7 @@ def unseen_completions_by_type(v: DataFrame) -> DataFrame:
 
 UNSEEN_COMPLETIONS_BY_TYPE_SQL = (
     "WITH "
-    + _CLEAN_CTE
+    + CLEAN_CTE
     + """, c AS (
   SELECT offer_type, reward, NOT EXISTS (
     SELECT 1 FROM clean w WHERE w.event = 'offer viewed' AND w.customer_id = v.customer_id
@@ -596,7 +605,7 @@ def offer_completion_rate(v: DataFrame) -> DataFrame:
 
 OFFER_COMPLETION_RATE_SQL = (
     "WITH "
-    + _CLEAN_CTE
+    + CLEAN_CTE
     + """, s AS (
   SELECT offer_type,
          CAST(COUNT(CASE WHEN event = 'offer completed' THEN 1 END) AS BIGINT) AS total_completed,
@@ -629,7 +638,7 @@ def offer_funnel_by_type(v: DataFrame) -> DataFrame:
 
 OFFER_FUNNEL_BY_TYPE_SQL = (
     "WITH "
-    + _CLEAN_CTE
+    + CLEAN_CTE
     + """, s AS (
   SELECT offer_type,
          CAST(COUNT(CASE WHEN event = 'offer received' THEN 1 END) AS BIGINT) AS received,
@@ -658,7 +667,7 @@ def offer_completion_rate_by_offer(v: DataFrame) -> DataFrame:
 
 OFFER_COMPLETION_RATE_BY_OFFER_SQL = (
     "WITH "
-    + _CLEAN_CTE
+    + CLEAN_CTE
     + """, s AS (
   SELECT offer_id, offer_type,
          CAST(COUNT(CASE WHEN event = 'offer received' THEN 1 END) AS BIGINT) AS total_received,
@@ -692,7 +701,7 @@ def offer_reward_cost_by_type(v: DataFrame) -> DataFrame:
 
 OFFER_REWARD_COST_BY_TYPE_SQL = (
     "WITH "
-    + _CLEAN_CTE
+    + CLEAN_CTE
     + """, s AS (
   SELECT offer_type, COUNT(*) AS completions,
          CAST(COALESCE(SUM(reward), 0) AS BIGINT) AS rewards_paid,
@@ -755,7 +764,7 @@ def post_view_transactions(v: DataFrame, offer_type: str = INFORMATIONAL, horizo
 
 POST_VIEW_TRANSACTIONS_SQL = (
     "WITH "
-    + _CLEAN_CTE
+    + CLEAN_CTE
     + """
 SELECT COUNT(DISTINCT t.customer_id) AS customers, COUNT(*) AS transactions
 FROM clean v JOIN clean t ON v.customer_id = t.customer_id
@@ -782,7 +791,7 @@ def post_view_transactions_by_type(v: DataFrame, horizon: int = HORIZON) -> Data
 
 POST_VIEW_TRANSACTIONS_BY_TYPE_SQL = (
     "WITH "
-    + _CLEAN_CTE
+    + CLEAN_CTE
     + """, vt AS (SELECT DISTINCT offer_type FROM clean WHERE event = 'offer viewed' AND offer_type IS NOT NULL),
 pairs AS (
   SELECT v.offer_type, t.customer_id
@@ -899,18 +908,17 @@ def open_window_purchases(v: DataFrame) -> DataFrame:
     )
 
 
-def offer_attribution_by_duration(v: DataFrame) -> DataFrame:
+def offer_attribution_by_duration(per_member: DataFrame) -> DataFrame:
     """Purchases made after a member views an offer and before the offer
     closes (its latest receipt plus ``duration`` days), per offer type.
 
     Columns: all views of the type, open views, attributed purchases counted
     once per open view they follow (as ``post_view_transactions`` does), and
     distinct members with at least one.  Views without an earlier receipt, or
-    after the offer closed, attribute nothing.  The counts come from
+    after the offer closed, attribute nothing.  ``per_member`` comes from
     ``open_window_purchases``."""
     return (
-        open_window_purchases(v)
-        .groupBy("offer_type")
+        per_member.groupBy("offer_type")
         .agg(
             F.sum("views").cast("bigint").alias("views"),
             F.sum("open_views").cast("bigint").alias("open_views"),
@@ -923,7 +931,7 @@ def offer_attribution_by_duration(v: DataFrame) -> DataFrame:
 
 OFFER_ATTRIBUTION_BY_DURATION_SQL = (
     "WITH "
-    + _CLEAN_CTE
+    + CLEAN_CTE
     + """, vw AS (
   SELECT v.customer_id, v.offer_type, v.duration, v.time,
          (SELECT MAX(r.time) FROM clean r
@@ -950,16 +958,15 @@ ORDER BY t.offer_type
 """
 )
 
-def offer_window_spend_by_type(v: DataFrame) -> DataFrame:
+def offer_window_spend_by_type(per_member: DataFrame) -> DataFrame:
     """Spend of the purchases made between a view and the offer's close, per
     offer type, beside the open views and the attributed purchases (counted
     once per open view they follow, as ``offer_attribution_by_duration``
     does).  Set against ``offer_reward_cost_by_type`` it shows what each type
-    returns per reward paid.  The counts come from ``open_window_purchases``;
+    returns per reward paid.  ``per_member`` comes from ``open_window_purchases``;
     the spend is exact in the amount's decimal type."""
     return (
-        open_window_purchases(v)
-        .groupBy("offer_type")
+        per_member.groupBy("offer_type")
         .agg(
             F.sum("open_views").cast("bigint").alias("open_views"),
             F.sum("transactions").cast("bigint").alias("transactions"),
@@ -971,7 +978,7 @@ def offer_window_spend_by_type(v: DataFrame) -> DataFrame:
 
 OFFER_WINDOW_SPEND_BY_TYPE_SQL = (
     "WITH "
-    + _CLEAN_CTE
+    + CLEAN_CTE
     + """, vw AS (
   SELECT v.customer_id, v.offer_type, v.duration, v.time,
          (SELECT MAX(r.time) FROM clean r
@@ -1017,7 +1024,7 @@ def customer_event_summary(v: DataFrame) -> DataFrame:
 
 CUSTOMER_EVENT_SUMMARY_SQL = (
     "WITH "
-    + _CLEAN_CTE
+    + CLEAN_CTE
     + """
 SELECT customer_id,
        CAST(COUNT(CASE WHEN event = 'offer received' THEN 1 END) AS BIGINT) AS received,
@@ -1031,22 +1038,17 @@ FROM clean GROUP BY customer_id
 )
 
 
-def member_cohort_activity(v: DataFrame) -> DataFrame:
-    """Members, buyers, transactions and spend per year members joined.
-
-    Rows are first reduced to one per (join year, member), then summed per
-    year: two plain aggregations instead of two distinct counts."""
-    per_member = v.groupBy(F.year("member_since").alias("join_year"), "customer_id").agg(
-        F.count_if(_is(TRANSACTION)).alias("_tx"),
-        F.sum(F.when(_is(TRANSACTION), F.col("amount"))).alias("_spend"),
-    )
+def member_cohort_activity(summary: DataFrame, customers: DataFrame) -> DataFrame:
+    """Members, buyers, transactions and spend per year members joined, from the
+    rows of ``customer_event_summary``."""
     return (
-        per_member.groupBy("join_year")
+        summary.join(member_attributes(customers, null_rules=True), "customer_id")
+        .groupBy(F.year("member_since").alias("join_year"))
         .agg(
             F.count(F.lit(1)).alias("members"),
-            F.count_if(F.col("_tx") > 0).alias("buyers"),
-            F.sum("_tx").cast("bigint").alias("transactions"),
-            F.coalesce(F.sum("_spend"), F.lit(0)).cast(AMOUNT).alias("spend"),
+            F.count_if(F.col("transactions") > 0).alias("buyers"),
+            F.coalesce(F.sum("transactions"), F.lit(0)).cast("bigint").alias("transactions"),
+            F.coalesce(F.sum("spend"), F.lit(0)).cast(AMOUNT).alias("spend"),
         )
         .orderBy("join_year")
     )
@@ -1054,7 +1056,7 @@ def member_cohort_activity(v: DataFrame) -> DataFrame:
 
 MEMBER_COHORT_ACTIVITY_SQL = (
     "WITH "
-    + _CLEAN_CTE
+    + CLEAN_CTE
     + """
 SELECT CAST(year(member_since) AS INTEGER) AS join_year,
        COUNT(DISTINCT customer_id) AS members,
@@ -1093,7 +1095,7 @@ def hourly_transactions(v: DataFrame) -> DataFrame:
 
 HOURLY_TRANSACTIONS_SQL = (
     "WITH "
-    + _CLEAN_CTE
+    + CLEAN_CTE
     + """
 SELECT time, COUNT(*) AS transactions, CAST(COALESCE(SUM(amount), 0) AS DECIMAL(38,18)) AS spend,
        COUNT(DISTINCT customer_id) AS buyers

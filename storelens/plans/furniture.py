@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from storelens.operators import furniture as Fu
 from storelens.operators import quality
-from storelens.session import output_dir
+from storelens.session import job_dir
 from storelens.sources.sinks import write_parquet_tables
 from storelens.sources.tables import read_table
 
@@ -122,7 +122,7 @@ def prepare_orders_table(spark: SparkSession, raw: DataFrame, target: str) -> Da
 
 
 def furniture_orders_prepare(spark: SparkSession, base_dir: str) -> DataFrame:
-    return prepare_orders_table(spark, raw_orders(spark, base_dir), output_dir(spark, "furniture", "prepared"))
+    return prepare_orders_table(spark, raw_orders(spark, base_dir), job_dir(spark, base_dir, "furniture", "prepared"))
 
 
 def sales_report(spark: SparkSession, raw: DataFrame, target: str) -> DataFrame:
@@ -157,4 +157,8 @@ def sales_report(spark: SparkSession, raw: DataFrame, target: str) -> DataFrame:
 
 
 def furniture_sales_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    return sales_report(spark, raw_orders(spark, base_dir), output_dir(spark, "furniture", "report"))
+    return sales_report(spark, raw_orders(spark, base_dir), job_dir(spark, base_dir, "furniture", "report"))
+
+
+def city_revenue_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    return Fu.city_revenue_trend(prepared(spark, base_dir))

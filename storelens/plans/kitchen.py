@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storelens.operators import customers as C
 from storelens.operators import kitchen as K
 from storelens.operators import quality
-from storelens.session import output_dir
+from storelens.session import job_dir
 from storelens.sources.schemas import KITCHEN_ORDERS
 from storelens.sources.sinks import write_parquet_tables
 from storelens.sources.tables import conform, read_table, table_path
@@ -118,7 +119,7 @@ def ingest_valid_orders(spark: SparkSession, source: str, target: str) -> DataFr
 
 def kitchen_orders_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     return ingest_valid_orders(
-        spark, table_path(base_dir, "kitchen_orders"), output_dir(spark, "kitchen", "valid_orders")
+        spark, table_path(base_dir, "kitchen_orders"), job_dir(spark, base_dir, "kitchen", "valid_orders")
     )
 
 
@@ -160,7 +161,7 @@ def sales_report(spark: SparkSession, source: DataFrame, target: str) -> DataFra
 
 
 def kitchen_sales_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    return sales_report(spark, orders(spark, base_dir), output_dir(spark, "kitchen", "report"))
+    return sales_report(spark, orders(spark, base_dir), job_dir(spark, base_dir, "kitchen", "report"))
 
 
 def refund_rate_by_city(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -173,3 +174,20 @@ def repeat_gap_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def refund_rate_by_product_and_city(spark: SparkSession, base_dir: str) -> DataFrame:
     return K.refund_rate_by_product_and_city(orders(spark, base_dir))
+
+
+def customer_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    return C.customer_retention(orders(spark, base_dir))
+
+
+def free_shipping_cost(spark: SparkSession, base_dir: str) -> DataFrame:
+    return C.free_shipping_cost(orders(spark, base_dir))
+
+
+def weekly_demand_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stores the forecast and, beside it, a table with its error so far."""
+    root = job_dir(spark, base_dir, "kitchen", "demand_forecast")
+    C.weekly_demand_forecast(orders(spark, base_dir)).write.mode("overwrite").parquet(f"{root}/forecast")
+    forecast = spark.read.parquet(f"{root}/forecast")
+    C.forecast_error(forecast).write.mode("overwrite").parquet(f"{root}/error")
+    return forecast

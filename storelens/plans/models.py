@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from storelens.operators import modeling
-from storelens.plans.rewards import clean
+from storelens.operators import rewards as R
+from storelens.plans.rewards import tables
 
 
 def offer_completion_model(spark: SparkSession, base_dir: str) -> DataFrame:
-    return modeling.offer_completion_model(clean(spark, base_dir))
+    events, customers, offers = tables(spark, base_dir)
+    return modeling.offer_completion_model(R.attach_offers(R.distinct_parsed_events(events), offers), customers)

@@ -6,9 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storelens.operators import journeys as J
 from storelens.operators import quality
 from storelens.operators import rewards as R
-from storelens.session import output_dir
+from storelens.session import job_dir
 from storelens.sources.clean_events import read_clean, write_by_day
 from storelens.sources.sinks import write_parquet_tables
 from storelens.sources.tables import read_table
@@ -118,11 +119,13 @@ def completion_rate_by_segment(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def customer_event_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.customer_event_summary(clean(spark, base_dir))
+    events, customers, _ = tables(spark, base_dir)
+    return R.of_known_members(R.customer_event_summary(R.distinct_parsed_events(events)), customers)
 
 
 def member_cohort_activity(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.member_cohort_activity(clean(spark, base_dir))
+    events, customers, _ = tables(spark, base_dir)
+    return R.member_cohort_activity(R.customer_event_summary(R.distinct_parsed_events(events)), customers)
 
 
 def approx_loyal_segment_customers(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -153,7 +156,7 @@ def ingest_tables(spark: SparkSession, base_dir: str, target: str) -> DataFrame:
 
 
 def rewards_tables_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ingest_tables(spark, base_dir, output_dir(spark, "rewards", "tables"))
+    return ingest_tables(spark, base_dir, job_dir(spark, base_dir, "rewards", "tables"))
 
 
 def constraint_violations(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -177,7 +180,7 @@ def prepare_clean_events(events: DataFrame, customers: DataFrame, offers: DataFr
 
 
 def rewards_events_prepare(spark: SparkSession, base_dir: str) -> DataFrame:
-    return prepare_clean_events(*tables(spark, base_dir), output_dir(spark, "rewards", "clean_events"))
+    return prepare_clean_events(*tables(spark, base_dir), job_dir(spark, base_dir, "rewards", "clean_events"))
 
 
 # The five analyses of the rewards report, in report order.
@@ -207,11 +210,17 @@ def offer_report(spark: SparkSession, events, customers, offers, target: str) ->
 
 
 def rewards_offer_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    return offer_report(spark, *tables(spark, base_dir), output_dir(spark, "rewards", "report"))
+    return offer_report(spark, *tables(spark, base_dir), job_dir(spark, base_dir, "rewards", "report"))
+
+
+def _window_purchases(spark: SparkSession, base_dir: str) -> DataFrame:
+    events, customers, offers = tables(spark, base_dir)
+    parsed = R.attach_offers(R.distinct_parsed_events(events), offers)
+    return R.of_known_members(R.open_window_purchases(parsed), customers)
 
 
 def offer_attribution_by_duration(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.offer_attribution_by_duration(clean(spark, base_dir))
+    return R.offer_attribution_by_duration(_window_purchases(spark, base_dir))
 
 
 def offer_reward_cost_by_type(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -219,4 +228,25 @@ def offer_reward_cost_by_type(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def offer_window_spend_by_type(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.offer_window_spend_by_type(clean(spark, base_dir))
\ No newline at end of file
+    return R.offer_window_spend_by_type(_window_purchases(spark, base_dir))
+
+
+def offer_journeys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stores the journeys of all received offers, replacing an earlier build."""
+    path = job_dir(spark, base_dir, "rewards", "journeys")
+    J.offer_journeys(clean(spark, base_dir)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def offer_targeting_plan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stores the next offer type for every member, replacing an earlier plan."""
+    path = job_dir(spark, base_dir, "rewards", "targeting_plan")
+    plan = J.offer_targeting_plan(J.offer_journeys(clean(spark, base_dir)), read_table(spark, base_dir, "reward_customers"))
+    plan.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def offer_spend_lift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Reads the events several times, so the clean table is stored first."""
+    cleaned = prepare_clean_events(*tables(spark, base_dir), job_dir(spark, base_dir, "rewards", "spend_lift_events"))
+    return J.offer_spend_lift(cleaned, J.offer_journeys(cleaned))

@@ -15,6 +15,8 @@ from pyspark.sql import types as T
 from storelens.sources.schemas import ENRICHED_EVENTS
 
 HOURS_PER_DAY = 24
+#: Files that a day is written to, at most.
+DAY_FILES = 16
 STORED_CLEAN = T.StructType(ENRICHED_EVENTS.fields + [T.StructField("day", T.IntegerType())])
 CLEAN_COLUMNS = [f.name for f in ENRICHED_EVENTS.fields]
 
@@ -32,13 +34,12 @@ def in_days(df: DataFrame, days) -> DataFrame:
 def write_by_day(df: DataFrame, path: str, mode: str, time_col: str = "time", dynamic: bool = False) -> None:
     """Write ``df`` partitioned by the day of ``time_col``.
 
-    Rows are range-partitioned on (time, all other columns) first: each task
-    then holds a contiguous stretch of time and writes to one or two day
-    folders, and a busy hour is still split over several tasks because the
-    other columns break ties."""
+    Rows are hashed on the day and one of ``DAY_FILES`` groups, so a day is
+    written by that many tasks at most and a busy hour is split.  Ranges would
+    make Spark run the input twice, once to sample it."""
     with_day = df.withColumn("day", day_of(F.col(time_col)))
-    others = [c for c in df.columns if c != time_col]
-    ordered = with_day.repartitionByRange(F.col(time_col), *[F.col(c) for c in others]).sortWithinPartitions(time_col)
+    group = F.pmod(F.xxhash64(*df.columns), F.lit(DAY_FILES))
+    ordered = with_day.repartition("day", group).sortWithinPartitions("day", time_col)
     writer = ordered.write.mode(mode).partitionBy("day")
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")

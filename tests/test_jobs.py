@@ -9,11 +9,12 @@ from decimal import Decimal as D
 import pytest
 from pyspark.sql import functions as F
 
-from storelens.operators import modeling
+from storelens.operators import modeling, quality
+from storelens.operators import rewards as R
 from storelens.plans import furniture, kitchen, rewards
 from storelens.sources.csv import load_orders_csv, load_rewards_table, write_csv
 from storelens.sources.tables import SchemaMismatch, conform
-from storelens.sources.schemas import KITCHEN_ORDERS, REWARD_EVENTS
+from storelens.sources.schemas import KITCHEN_ORDERS, REWARD_CUSTOMERS, REWARD_EVENTS
 from tests import fixtures
 from tests.conftest import sf_dir
 
@@ -115,16 +116,42 @@ def test_csv_round_trip_of_the_event_log(spark, scratch_dir):
     assert back.exceptAll(ev).count() == 0 and ev.exceptAll(back).count() == 0
 
 
-def test_completion_model_beats_the_majority_rate(spark):
-    v = rewards.clean(spark, sf_dir("sf0.01"))
-    scored = modeling.offer_completion_model(v)
-    held = scored.where("held_out")
-    stats = held.agg(
-        F.avg((F.col("predicted") == F.col("completed")).cast("double")).alias("accuracy"),
-        F.avg(F.col("completed").cast("double")).alias("rate"),
-        F.count(F.lit(1)).alias("n"),
-    ).first()
-    majority = max(stats.rate, 1 - stats.rate)
-    assert stats.n > 100
-    assert stats.accuracy > majority
-    assert scored.where("completion_probability < 0 OR completion_probability > 1").count() == 0
+def test_completion_model_learns_who_completes(spark):
+    """Made-up members: those of 45 and more complete the offer, but for a tenth."""
+    people = [(f"m{i}", 20180101, "FM"[i % 2], 20 + i % 50, 50000) for i in range(600)]
+    log = [(p[0], "offer received", "{'offer id': 'b'}", 0) for p in people]
+    log += [(p[0], "offer received", "{'offer id': 'i'}", 0) for p in people]
+    log += [
+        (p[0], "offer completed", "{'offer_id': 'b'}", 5) for i, p in enumerate(people) if (p[3] >= 45) != (i % 11 == 0)
+    ]
+    parsed = R.attach_offers(R.distinct_parsed_events(fixtures.events(spark, log)), fixtures.offers(spark))
+    scored = modeling.offer_completion_model(parsed, spark.createDataFrame(people, REWARD_CUSTOMERS))
+    rows = scored.where("held_out").collect()
+    assert scored.count() == 600 and len(rows) > 50
+    yes = [r.completion_probability for r in rows if r.completed]
+    no = [r.completion_probability for r in rows if not r.completed]
+    auc = sum((y > n) + (y == n) / 2 for y in yes for n in no) / (len(yes) * len(no))
+    assert auc > 0.75
+
+
+def test_approximate_counts_stay_within_their_error(spark):
+    v = rewards.clean(spark, sf_dir("sf0.01")).cache()
+    active = v.where("age is not null and event in ('offer completed', 'transaction')")
+    exact = R.with_segments(active).groupBy("age_distribution", "income_level").agg(F.count_distinct("customer_id").alias("n"))
+    found = R.approx_loyal_segment_customers(v).join(exact, ["age_distribution", "income_level"], "full")
+    types = v.where("event = 'offer completed'").groupBy(F.col("offer_type").alias("t")).agg(F.count_distinct("customer_id").alias("n"))
+    by_type = R.approx_successful_customers_by_type(v)
+    by_type = by_type.join(types, by_type["offer_type"].eqNullSafe(types["t"]), "full")
+    for df in (found, by_type):
+        rows = df.collect()
+        assert rows and all(abs(r.approx_customers - r.n) <= 0.05 * r.n for r in rows)
+    v.unpersist()
+
+
+def test_profile_of_the_cookware_orders(spark):
+    orders = fixtures.kitchen(spark)
+    profile = {r[0]: tuple(r[1:]) for r in quality.profile_with_duplicates(orders.union(orders.where("order_id = '5'"))).collect()}
+    assert list(profile) == orders.columns
+    assert profile["order_id"] == ("string", 9, 10, 1)
+    assert profile["city_clean"] == ("string", 7, 10, 1)  # order 5 has no city, nor has the empty row
+    assert profile["shipping_fee"] == ("decimal(18,2)", 8, 10, 1)

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import pytest
 
+from storelens.operators import customers as C
 from storelens.operators import kitchen as K
 from storelens.plans import kitchen as jobs
 from tests.compare import assert_same
@@ -35,6 +36,9 @@ CASES = [
     ("refund_rate_by_city", K.REFUND_RATE_BY_CITY_SQL),
     ("repeat_gap_by_category", K.REPEAT_GAP_BY_CATEGORY_SQL),
     ("refund_rate_by_product_and_city", K.REFUND_RATE_BY_PRODUCT_AND_CITY_SQL),
+    ("customer_retention", C.CUSTOMER_RETENTION_SQL),
+    ("free_shipping_cost", C.FREE_SHIPPING_COST_SQL),
+    ("weekly_demand_forecast", C.WEEKLY_DEMAND_FORECAST_SQL),
 ]
 
 

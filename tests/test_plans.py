@@ -83,3 +83,13 @@ def test_payload_is_parsed_once(spark):
     for job in (rewards.offer_funnel_by_type, rewards.parse_event_payload):
         plan = job(spark, sf_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
         assert plan.count("from_json(") == 1
+
+
+def test_member_join_comes_after_the_count_per_member(spark):
+    """A busy member's events are summed up before they meet in one task."""
+    jobs = ["customer_event_summary", "member_cohort_activity", "offer_window_spend_by_type", "offer_attribution_by_duration"]
+    for name in jobs:
+        plan = getattr(rewards, name)(spark, sf_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+        join = next(i for i, line in enumerate(plan.splitlines()) if re.search(r"Join (LeftSemi|Inner), \(customer_id", line))
+        left = next(line for line in plan.splitlines()[join + 1 :] if "Project" not in line and "Filter" not in line)
+        assert "Aggregate [customer_id" in left, name

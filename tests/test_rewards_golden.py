@@ -138,11 +138,11 @@ def test_band_edges(spark):
     ]
 
 
-def test_member_summaries(clean):
+def test_member_summaries(tables, clean):
     summary = {r[0]: tuple(r[1:]) for r in R.customer_event_summary(clean).collect()}
     assert summary["c1"] == (2, 2, 0, 3, D("8.75"), 0, 9)
     assert summary["c2"] == (2, 0, 1, 0, D("0"), 0, 12)
-    cohorts = {r[0]: tuple(r[1:]) for r in R.member_cohort_activity(clean).collect()}
+    cohorts = {r[0]: tuple(r[1:]) for r in R.member_cohort_activity(R.customer_event_summary(clean), tables[1]).collect()}
     assert cohorts[2017] == (1, 1, 3, D("8.75"))
     assert cohorts[2018] == (1, 0, 0, D("0"))
     gender = {r[0]: (r[1], r[2]) for r in R.loyal_customers_by_gender(clean).collect()}
@@ -194,7 +194,7 @@ ATTRIBUTION_EXTRA = [
 def test_offer_attribution_runs_from_view_to_offer_close(spark):
     events = fixtures.events(spark, fixtures.EVENT_ROWS + ATTRIBUTION_EXTRA)
     v = R.clean_events(events, fixtures.customers(spark), fixtures.offers(spark))
-    got = rows(R.offer_attribution_by_duration(v))
+    got = rows(R.offer_attribution_by_duration(R.open_window_purchases(v)))
     assert got == [
         ("bogo", 2, 0, 0, 0),
         ("discount", 1, 1, 1, 1),
@@ -212,7 +212,7 @@ def test_offer_reward_cost_counts_known_completions_once(clean):
 def test_offer_window_spend_sums_purchases_per_open_view(spark):
     events = fixtures.events(spark, fixtures.EVENT_ROWS + ATTRIBUTION_EXTRA)
     v = R.clean_events(events, fixtures.customers(spark), fixtures.offers(spark))
-    got = [(t, n, tx, float(spend)) for t, n, tx, spend in rows(R.offer_window_spend_by_type(v))]
+    got = [(t, n, tx, float(spend)) for t, n, tx, spend in rows(R.offer_window_spend_by_type(R.open_window_purchases(v)))]
     # c1's two informational views each see 5.5 + 2.25 + 1; c2's discount view
     # sees only the purchase at its close hour.
     assert got == [("bogo", 0, 0, 0.0), ("discount", 1, 1, 1.0), ("informational", 2, 6, 17.5)]

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import pytest
 
+from storelens.operators import journeys as J
 from storelens.operators import rewards as R
 from storelens.plans import rewards as jobs
 from tests.compare import assert_same
@@ -37,6 +38,9 @@ CASES = [
     ("offer_attribution_by_duration", R.OFFER_ATTRIBUTION_BY_DURATION_SQL),
     ("offer_reward_cost_by_type", R.OFFER_REWARD_COST_BY_TYPE_SQL),
     ("offer_window_spend_by_type", R.OFFER_WINDOW_SPEND_BY_TYPE_SQL),
+    ("offer_journeys", J.OFFER_JOURNEYS_SQL),
+    ("offer_targeting_plan", J.OFFER_TARGETING_PLAN_SQL),
+    ("offer_spend_lift", J.OFFER_SPEND_LIFT_SQL),
 ]
 
 
