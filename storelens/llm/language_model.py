@@ -1,20 +1,24 @@
-"""A word bigram model with interpolated, modified Kneser-Ney smoothing.
+"""A word trigram model with interpolated, modified Kneser-Ney smoothing.
 
-Spark counts the words and word pairs of all training texts.  The counts are
-stored as sorted hash arrays in the shared folder, by ranges of hashes, and the
-tasks that score texts map those files into memory.  Neither the driver nor any
-one task ever holds the model.
+Spark counts the words, word pairs and word triples of all training texts.  The
+counts are stored as sorted hash arrays in the shared folder, by ranges of
+hashes, and the tasks that score texts map those files into memory.  Neither the
+driver nor any one task ever holds the model.
 
 Tokens are the words of a text, A-Z as a-z, and one end.  A pair's key joins 32
-bits of each word's hash, so that a word's continuations lie side by side; the
-plain word counts have 64-bit keys.
-
-p(w | v) = (c(vw) - D(c(vw))) / c(v) + g(v) p(w)
-p(w)     = (m(w) - E(m(w))) / M + h / (V + 1)
-
-c counts pairs, m(w) the different words before w, M all different pairs; the
-discounts D and E follow from how many counts are 1, 2, 3 and 4; g and h share
-out what the discounts take.
+bits of each word's hash, a triple's key 40 bits of the two words before and 24
+of the last, so that a context's continuations lie side by side; the plain word
+counts have 64-bit keys.
+
+p(w | uv) = (c(uvw) - D(c(uvw))) / c(uv) + g(uv) p(w | v)
+p(w | v)  = (m(vw) - E(m(vw))) / m(v) + h(v) p(w)
+p(w)      = (m(w) - F(m(w))) / M + k / (V + 1)
+
+c counts triples, m(vw) the different words before vw, m(w) those before w, M all
+different pairs; the discounts D, E and F follow from how many counts are 1, 2, 3
+and 4; g, h and k share out what the discounts take.  No word stands before the
+start of a text, so pairs with the start count as often as they occur.  A model
+of order 2 ends at pairs and counts how often they occur.
 """
 
 from __future__ import annotations
@@ -23,20 +27,29 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.llm.blocks import BLOCK_SCHEMA, count_keys, map_buckets, n_buckets, pack_blocks
-from storelens.llm.hash_tables import local_path, look_up, write_table
-from storelens.llm.storage import fresh_folder, stored
+from storelens.llm.hash_tables import local_path, look_up, look_up_prefix, table_values, write_table
+from storelens.llm.storage import fresh_folder
 from storelens.llm.textbytes import chunks, hash_spans, mix, text_bytes, word_spans
 
 COUNT = np.dtype([("key", "<u8"), ("count", "<u4")])
+#: ``rest`` has the bits of the last two words that the key leaves out.
+TRIPLE = np.dtype([("key", "<u8"), ("rest", "<u4"), ("count", "<u4")])
 END, START = mix(np.array([1, 2], np.uint64))
 #: Tokens whose counts a task adds up before the shuffle.
 GATHERED = 1 << 22
 _STATS = "total long, ones long, twos long, threes long, fours long, more long"
 _HIGH = np.uint64(32)
+_BYTE, _THREE_BYTES = np.uint64(8), np.uint64(24)
+#: Low bits of a key that stand for the last word.
+LAST_WORD = {"pairs": _HIGH, "triples": _THREE_BYTES}
+#: Counts from here on are in a table of their own; the others take one byte.
+MANY = 255
+#: Contexts with more continuations than this have their sums stored.
+FEW = 8
 
 
 def tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -51,17 +64,42 @@ def tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return out, first
 
 
+def _before(words: np.ndarray, first: np.ndarray, distance: int) -> np.ndarray:
+    """The upper half of the hash of the word so many places before each token."""
+    before = np.full_like(words, START)
+    before[distance:] = words[:-distance]
+    for i in range(distance):
+        at = first[:-1] + i
+        before[at[at < len(words)]] = START
+    return before >> _HIGH
+
+
 def pairs(words: np.ndarray, first: np.ndarray) -> np.ndarray:
     """Key of each token with the one before it."""
-    before = np.empty_like(words)
-    before[1:] = words[:-1]
-    before[first[:-1]] = START
-    return (before >> _HIGH << _HIGH) | (words >> _HIGH)
+    return _before(words, first, 1) << _HIGH | words >> _HIGH
+
 
+def triples(words: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Each token with the two before it, as entries with a count of 1."""
+    u, v, w = _before(words, first, 2), _before(words, first, 1), words >> _HIGH
+    out = np.empty(len(words), TRIPLE)
+    # The upper half mixes both words, so that no frequent word fills a bucket.
+    out["key"] = (u + np.uint64(3) * v) << _HIGH | v >> _THREE_BYTES << _THREE_BYTES | w >> _BYTE
+    out["rest"] = (v << _BYTE | w & np.uint64(0xFF)) & np.uint64(0xFFFFFFFF)
+    out["count"] = 1
+    return out
 
-def _entries(keys: np.ndarray) -> np.ndarray:
+
+def last_pairs(entries: np.ndarray) -> np.ndarray:
+    """Key of the last two words of each triple."""
+    key, rest = entries["key"], entries["rest"].astype(np.uint64)
+    v = (key >> _THREE_BYTES & np.uint64(0xFF)) << _THREE_BYTES | rest >> _BYTE
+    return v << _HIGH | (key & np.uint64(0xFFFFFF)) << _BYTE | rest & np.uint64(0xFF)
+
+
+def _entries(keys: np.ndarray, counts: np.ndarray | int = 1) -> np.ndarray:
     out = np.empty(len(keys), COUNT)
-    out["key"], out["count"] = keys, 1
+    out["key"], out["count"] = keys, counts
     return count_keys(out)
 
 
@@ -70,9 +108,8 @@ def _stats(counts: np.ndarray) -> list[int]:
     return [int(counts.sum()), *kinds[1:].tolist()]
 
 
-def _row(stats: list[int], **more: pa.Array) -> pa.RecordBatch:
-    names = [field.split()[0] for field in _STATS.split(", ")]
-    return pa.RecordBatch.from_arrays([*more.values(), *(pa.array([s], pa.int64()) for s in stats)], names=[*more, *names])
+def _row(stats: list[int]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([s], pa.int64()) for s in stats], names=[field.split()[0] for field in _STATS.split(", ")])
 
 
 def _total(stats: DataFrame) -> dict[str, int]:
@@ -89,14 +126,36 @@ def discounts(stats: dict[str, int]) -> np.ndarray:
     return np.array([0.0, *(min(max(d, 0.1 * i), 0.9 * i) for i, d in enumerate(found, 1))])
 
 
+def _write_grams(folder: str, name: str, keys: np.ndarray, counts: np.ndarray, buckets: int) -> None:
+    """Stores pairs or triples, and of each context the sum of its counts and how many are 1, 2 and more."""
+    write_table(folder, name, keys, np.minimum(counts, MANY).astype(np.uint8), buckets)
+    many = counts >= MANY
+    write_table(folder, f"{name}-many", keys[many], counts[many], buckets)
+    context = keys >> LAST_WORD[name]
+    begins = np.flatnonzero(np.concatenate([[True], context[1:] != context[:-1]]))
+    sums = np.stack([np.add.reduceat(k, begins, dtype=np.int64) for k in (counts, counts == 1, counts == 2, counts >= 3)], axis=1)
+    # Few and small counts are as quickly added up from the table itself.
+    large = (sums[:, 1:].sum(axis=1) > FEW) | (sums[:, 0] >= MANY)
+    write_table(folder, f"{name}-contexts", context[begins[large]] << LAST_WORD[name], sums[large], buckets)
+
+
+def _gram_stats(spark: SparkSession, folder: str, name: str, buckets: int) -> dict[str, int]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for bucket in batch.column("id").to_pylist():
+                yield _row(_stats(table_values(folder, name, bucket)))
+
+    return _total(spark.range(buckets).mapInArrow(read, _STATS))
+
+
 class Model:
     """Where the counts are and what all tasks need besides."""
 
-    def __init__(self, folder: str, buckets: int, words: dict[str, int], pair_stats: dict[str, int], before: dict[str, int]):
-        self.folder, self.buckets = folder, buckets
+    def __init__(self, folder: str, buckets: int, order: int, words: dict[str, int], grams: dict[str, dict[str, int]], before: dict[str, int]):
+        self.folder, self.buckets, self.order = folder, buckets, order
         self.n_tokens = words["total"]
         self.n_words = sum(words[n] for n in ("ones", "twos", "threes", "fours", "more"))
-        self.pair_discounts, self.word_discounts = discounts(pair_stats), discounts(before)
+        self.discounts, self.word_discounts = {name: discounts(stats) for name, stats in grams.items()}, discounts(before)
         self.n_pairs = before["total"]
         kinds = np.array([before["ones"], before["twos"], before["threes"] + before["fours"] + before["more"]])
         self.n_followers = int(kinds.sum())
@@ -108,60 +167,70 @@ class Model:
         taken = self.word_discounts[np.minimum(m, 3)]
         return (m - taken) / max(self.n_pairs, 1) + self.left_over / (self.n_followers + 1)
 
-    def log10(self, keys: np.ndarray) -> np.ndarray:
-        """log10 p(w | v) for keys of pairs."""
-        lower = self.word_probability(keys << _HIGH)
-        count = look_up(self.folder, "pairs", keys, self.buckets)
-        context = look_up(self.folder, "contexts", keys >> _HIGH << _HIGH, self.buckets, width=4)
+    def _interpolated(self, name: str, keys: np.ndarray, lower: np.ndarray) -> np.ndarray:
+        """The probabilities by pairs or triples, given those by the shorter context."""
+        taken, bits = self.discounts[name], LAST_WORD[name]
+        count = look_up(self.folder, name, keys, self.buckets)
+        many = np.flatnonzero(count == MANY)
+        count[many] = look_up(self.folder, f"{name}-many", keys[many], self.buckets)
+        context = look_up(self.folder, f"{name}-contexts", keys >> bits << bits, self.buckets, width=4)
+        small = np.flatnonzero(context[:, 0] == 0)
+        counts = look_up_prefix(self.folder, name, keys[small], bits, self.buckets, FEW)
+        context[small] = np.stack([k.sum(axis=1) for k in (counts, counts == 1, counts == 2, counts >= 3)], axis=1)
         total = np.maximum(context[:, 0], 1)
-        rest = np.where(context[:, 0] > 0, context[:, 1:] @ self.pair_discounts[1:] / total, 1.0)
-        return np.log10((count - self.pair_discounts[np.minimum(count, 3)]) / total + rest * lower)
+        rest = np.where(context[:, 0] > 0, context[:, 1:] @ taken[1:] / total, 1.0)
+        return (count - taken[np.minimum(count, 3)]) / total + rest * lower
 
+    def log10(self, pairs: np.ndarray, triples: np.ndarray | None = None) -> np.ndarray:
+        """log10 p(w | v) for keys of pairs, or p(w | uv) with those of the triples that end in them."""
+        found = self._interpolated("pairs", pairs, self.word_probability(pairs << _HIGH))
+        return np.log10(found if triples is None else self._interpolated("triples", triples, found))
 
-def train(docs: DataFrame) -> Model:
-    """Counts the texts of ``docs`` (column text) and stores the model."""
+
+def train(docs: DataFrame, order: int = 3) -> Model:
+    """Counts the texts of ``docs`` (column text) and stores the model.  ``order`` is
+    the number of words in the longest counted sequence, 2 or 3."""
+    if order not in (2, 3):
+        raise ValueError(f"order must be 2 or 3, not {order}")
     buckets = n_buckets(docs)
     folder = local_path(fresh_folder(docs.sparkSession, "language-model"))
     docs = docs.select("text")
 
-    def counted(keys_of) -> DataFrame:
+    def counted(entries_of) -> DataFrame:
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            found = (_entries(keys_of(*tokens(*text_bytes(b.column("text"))))) for b in chunks(batches))
+            found = (count_keys(entries_of(*tokens(*text_bytes(b.column("text"))))) for b in chunks(batches))
             return pack_blocks(found, buckets, count_keys, GATHERED)
 
         return docs.mapInArrow(count, BLOCK_SCHEMA)
 
-    def store_words(entries: np.ndarray) -> Iterator[pa.RecordBatch]:
+    def store_triples(entries: np.ndarray) -> Iterator[pa.RecordBatch]:
         entries = count_keys(entries)
-        write_table(folder, "words", entries["key"], entries["count"], buckets)
-        yield _row(_stats(entries["count"]))
+        _write_grams(folder, "triples", np.ascontiguousarray(entries["key"]), np.ascontiguousarray(entries["count"]), buckets)
+        ends = _entries(last_pairs(entries), np.where(last_pairs(entries) >> _HIGH == START >> _HIGH, entries["count"], 1))
+        yield from pack_blocks(iter([ends]), buckets, size=1)
 
     def store_pairs(entries: np.ndarray) -> Iterator[pa.RecordBatch]:
         entries = count_keys(entries)
-        keys, counts = entries["key"], entries["count"]
-        write_table(folder, "pairs", np.ascontiguousarray(keys), np.ascontiguousarray(counts), buckets)
-        context = keys >> _HIGH
-        begins = np.flatnonzero(np.concatenate([[True], context[1:] != context[:-1]]))
-        kinds = [counts.astype(np.int64), counts == 1, counts == 2, counts >= 3]
-        sums = np.stack([np.add.reduceat(k.astype(np.int64), begins) for k in kinds], axis=1)
-        write_table(folder, "contexts", context[begins] << _HIGH, sums, buckets)
-        followers = next(pack_blocks(iter([_entries(keys << _HIGH)]), buckets, size=1))
-        empty = pa.nulls(1)
-        yield _row(_stats(counts), bucket=empty.cast(pa.int32()), block=empty.cast(pa.binary()))
-        zeros = pa.array(np.zeros(followers.num_rows, np.int64))
-        names = [field.split()[0] for field in _STATS.split(", ")]
-        yield pa.RecordBatch.from_arrays([*followers.columns, *[zeros] * len(names)], names=["bucket", "block", *names])
-
-    def store_before(entries: np.ndarray) -> Iterator[pa.RecordBatch]:
-        entries = count_keys(entries)
-        write_table(folder, "before", entries["key"], entries["count"], buckets)
-        yield _row(_stats(entries["count"]))
+        keys = np.ascontiguousarray(entries["key"])
+        _write_grams(folder, "pairs", keys, np.ascontiguousarray(entries["count"]), buckets)
+        yield from pack_blocks(iter([_entries(keys << _HIGH)]), buckets, size=1)
+
+    def store(name: str):
+        def write(entries: np.ndarray) -> Iterator[pa.RecordBatch]:
+            entries = count_keys(entries)
+            write_table(folder, name, entries["key"], entries["count"], buckets)
+            yield _row(_stats(entries["count"]))
+
+        return write
 
-    words = _total(map_buckets(counted(lambda words, first: words), COUNT, store_words, _STATS))
-    pair_rows = stored(map_buckets(counted(pairs), COUNT, store_pairs, f"{BLOCK_SCHEMA}, {_STATS}"), "followers")
-    pair_stats = _total(pair_rows)
-    followers = pair_rows.where("block is not null").select("bucket", "block")
-    return Model(folder, buckets, words, pair_stats, _total(map_buckets(followers, COUNT, store_before, _STATS)))
+    words = _total(map_buckets(counted(lambda words, first: _entries(words)), COUNT, store("words"), _STATS))
+    if order == 3:
+        found = map_buckets(counted(triples), TRIPLE, store_triples, BLOCK_SCHEMA)
+    else:
+        found = counted(lambda words, first: _entries(pairs(words, first)))
+    before = _total(map_buckets(map_buckets(found, COUNT, store_pairs, BLOCK_SCHEMA), COUNT, store("before"), _STATS))
+    grams = {name: _gram_stats(docs.sparkSession, folder, name, buckets) for name in ("pairs", "triples")[: order - 1]}
+    return Model(folder, buckets, order, words, grams, before)
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
@@ -178,7 +247,8 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
             words, first = tokens(*text_bytes(batch.column("text")))
             counts = look_up(model.folder, "words", words, model.buckets)
             base = np.log10((counts + 1) / (model.n_tokens + model.n_words + 1))
-            logs = model.log10(pairs(words, first))
+            longest = np.ascontiguousarray(triples(words, first)["key"]) if model.order == 3 else None
+            logs = model.log10(pairs(words, first), longest)
             columns = {
                 "n_tokens": np.diff(first),
                 "n_known": np.add.reduceat((counts > 0).astype(np.int64), first[:-1]),

@@ -61,9 +61,9 @@ def benchmark_passages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def document_perplexity(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Log probability of every document under a model of all but a seventh of them."""
+    """Log probability of every document under a trigram model of all but a seventh of them."""
     docs = _table(spark, base_dir, "documents").withColumn("held_out", _fold("doc_id", 7) == 2)
-    return language_model.score(docs, language_model.train(docs.where("not held_out")))
+    return language_model.score(docs, language_model.train(docs.where("not held_out"), order=3))
 
 
 def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -258,6 +258,58 @@ def test_model_probabilities_sum_to_one_and_beat_single_words(spark, documents):
         assert (10 ** model.log10(after(before))).sum() == pytest.approx(1)
 
 
+def plain_scores(texts, train, order):
+    """log10 probability of each text under a model that is counted in dictionaries."""
+    pad = lambda text: ["<s>"] * (order - 1) + words(text) + ["</s>"]
+    grams = lambda text: zip(*(pad(text)[i:] for i in range(order)))
+    levels = [Counter(g for t in train for g in grams(t))]
+    while len(next(iter(levels[-1]))) > 1:
+        shorter = Counter()
+        for gram, n in levels[-1].items():
+            shorter[gram[1:]] += n if gram[1] == "<s>" else 1
+        levels.append(shorter)
+    known = []
+    for counts in reversed(levels):
+        kinds = Counter(counts.values())
+        taken = language_model.discounts(dict(zip(("ones", "twos", "threes", "fours"), (kinds[i] for i in range(1, 5)))))
+        total, rest = Counter(), Counter()
+        for gram, n in counts.items():
+            total[gram[:-1]] += n
+            rest[gram[:-1]] += taken[min(n, 3)]
+        known.append((counts, taken, total, rest))
+
+    def probability(gram):
+        p = 1 / (len(levels[-1]) + 1)
+        for i, (counts, taken, total, rest) in enumerate(known):
+            own = gram[order - 1 - i :]
+            if total[own[:-1]]:
+                p = (counts[own] - taken[min(counts[own], 3)] + rest[own[:-1]] * p) / total[own[:-1]]
+        return p
+
+    return {i: sum(np.log10(probability(g)) for g in grams(t)) for i, t in texts.items()}
+
+
+def test_model_scores_match_a_plain_count(spark, documents):
+    """Besides the documents, made-up texts with frequent words, and one whose last
+    word follows from the word before last only."""
+    docs = documents.selectExpr("doc_id", "text", "doc_id % 5 = 0 held_out").unionByName(
+        spark.createDataFrame(
+            [(-1, "a b " * 400 + "a c a d", False), (-2, "", False), (-3, None, True), (-4, "red door opens", True)]
+            + [(-10 - i, f"{x} door {y}", False) for i, (x, y) in enumerate([("red", "opens"), ("blue", "shuts")] * 9)],
+            "doc_id long, text string, held_out boolean",
+        )
+    )
+    texts = {r.doc_id: r.text for r in docs.collect()}
+    train = [r.text for r in docs.where("not held_out").collect()]
+    found = {}
+    for order in (2, 3):
+        found[order] = {r.doc_id: r.score for r in language_model.score(docs, language_model.train(docs.where("not held_out"), order)).collect()}
+        assert found[order] == pytest.approx(plain_scores(texts, train, order), rel=1e-6)
+    assert found[3][-4] > found[2][-4] + 0.2
+    with pytest.raises(ValueError):
+        language_model.train(docs, order=4)
+
+
 def test_languages_of_held_out_documents(spark, odd):
     docs = spark.read.parquet(f"{sf_dir('sf0.01')}/documents.parquet")
     network = language_id.train(docs.where("doc_id % 4 <> 0"), sample=60, steps=150)
