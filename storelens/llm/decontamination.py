@@ -4,8 +4,9 @@
    occurs, which gives the words' weights (inverse document frequency).
 2. A randomised singular value decomposition of the weighted benchmark passages
    gives a latent space.  Spark sums the products with the passages' matrix.
-3. A second pass slides a window over every document.  A window whose words weigh
-   too little to reach the cosine with any passage is passed over; the others are
+3. A second pass slides windows over every document, of several widths, so that
+   short and long passages fill one of them.  A window whose words weigh too
+   little to reach the cosine with any passage is passed over; the others are
    placed in the latent space, and passages with a high cosine are candidates.
 4. A candidate counts if the longest common subsequence of words covers enough
    of the passage, or somewhat less together with the passage's answer, its
@@ -31,6 +32,8 @@ from storelens.llm.textbytes import chunks, hash_spans, text_bytes, word_spans
 #: Passages that one pass over the documents looks for, about.
 BLOCK = 4096
 WINDOW, STRIDE = 48, 24
+#: Ratio of one window's width to the next.
+WIDER = 2.4
 RANK, POWER_STEPS = 256, 2
 MIN_COSINE = 0.6
 #: Share of a passage's words, in order, that a document must repeat.
@@ -145,6 +148,19 @@ def latent_space(passages: DataFrame, vocabulary: np.ndarray, weights: np.ndarra
     return basis.astype(np.float32)
 
 
+def window_sizes(shortest: int, longest: int) -> list[tuple[int, int]]:
+    """Widths and strides of windows for passages of these lengths.  In a much wider
+    window a passage's neighbours hide it, and a much narrower one holds too little of it."""
+    sizes = [(WINDOW, STRIDE)]
+    while sizes[0][0] > 1.4 * shortest:
+        width = int(sizes[0][0] / WIDER)
+        sizes.insert(0, (width, max(1, int(0.4 * width))))
+    while 1.25 * sizes[-1][0] < longest:
+        width = int(sizes[-1][0] * WIDER)
+        sizes.append((width, int(0.4 * width)))
+    return sizes
+
+
 class Passages:
     """A block of benchmark passages in the latent space."""
 
@@ -153,38 +169,44 @@ class Passages:
         self.projection = (space * weights[:, None]).astype(np.float32)
         vectors = np.stack([self.projection[_places(vocabulary, w)].sum(axis=0) for w in words])
         self.vectors = vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
+        self.windows = window_sizes(min(map(len, words)), max(map(len, words)))
         # A window with a cosine of c holds c * c of the passage's squared weight at least.
         self.least = MIN_COSINE**2 * min(float((weights[_places(vocabulary, w)] ** 2).sum()) for w in words)
 
+    def _cosines(self, at: np.ndarray, begin: np.ndarray, end: np.ndarray, width: int) -> np.ndarray:
+        """Cosine of each window with each passage; ``at`` has the words' places in the vocabulary."""
+        spans = begin[:, None] + np.arange(width)
+        places = np.where(spans < end[:, None], at[np.minimum(spans, len(at) - 1)], -1)
+        rows, columns = np.nonzero(places >= 0)
+        vectors = np.zeros((len(begin), self.projection.shape[1]), np.float32)
+        used, starts = np.unique(rows, return_index=True)
+        if len(used):
+            vectors[used] = np.add.reduceat(self.projection[places[rows, columns]], starts, axis=0)
+        return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9) @ self.vectors.T
+
     def matches(self, words: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, int, float]]:
         """Text, passage and covered share of every passage found in the texts."""
         at = _places(self.vocabulary, words)
         weight = np.concatenate([[0.0], np.cumsum(np.where(at >= 0, self.weights[at] ** 2, 0.0))])
-        counts = np.maximum(1, -(-(np.diff(first) - STRIDE) // STRIDE)) * (np.diff(first) > 0)
-        text = np.repeat(np.arange(len(counts)), counts)
-        begin = first[text] + STRIDE * (np.arange(len(text)) - (np.cumsum(counts) - counts)[text])
-        end = np.minimum(begin + WINDOW, first[text + 1])
-        heavy = np.flatnonzero(weight[end] - weight[begin] >= self.least)
-        hits: dict[tuple[int, int], list[int]] = {}
-        for some in np.array_split(heavy, max(1, len(heavy) // 1024)):
-            spans = begin[some][:, None] + np.arange(WINDOW)
-            places = np.where(spans < end[some][:, None], at[np.minimum(spans, len(at) - 1)], -1)
-            rows, columns = np.nonzero(places >= 0)
-            vectors = np.zeros((len(some), self.projection.shape[1]), np.float32)
-            used, starts = np.unique(rows, return_index=True)
-            if len(used):
-                vectors[used] = np.add.reduceat(self.projection[places[rows, columns]], starts, axis=0)
-            norms = np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
-            for window, passage in zip(*np.nonzero(vectors / norms @ self.vectors.T >= MIN_COSINE)):
-                hits.setdefault((int(text[some[window]]), int(passage)), []).append(int(begin[some[window]]))
+        hits: dict[tuple[int, int], list[tuple[int, int]]] = {}
+        for width, stride in self.windows:
+            counts = np.maximum(1, -(-(np.diff(first) - width + stride) // stride)) * (np.diff(first) > 0)
+            text = np.repeat(np.arange(len(counts)), counts)
+            begin = first[text] + stride * (np.arange(len(text)) - (np.cumsum(counts) - counts)[text])
+            end = np.minimum(begin + width, first[text + 1])
+            heavy = np.flatnonzero(weight[end] - weight[begin] >= self.least)
+            for some in np.array_split(heavy, max(1, len(heavy) * max(width, WINDOW) // (1024 * WINDOW))):
+                for window, passage in zip(*np.nonzero(self._cosines(at, begin[some], end[some], width) >= MIN_COSINE)):
+                    i = some[window]
+                    hits.setdefault((int(text[i]), int(passage)), []).append((int(begin[i]), int(end[i])))
         for (doc, passage), windows in hits.items():
             wanted, best = self.words[passage], 0.0
             reach, done = len(wanted) + WINDOW, -1
-            for start in sorted(windows):
-                if start < done:
-                    continue  # the span of an earlier window reaches as far
-                low, high = max(first[doc], start - reach), min(first[doc + 1], start + WINDOW + reach)
-                done = start + STRIDE
+            for start, end in sorted(windows, key=lambda w: (w[0], -w[1])):
+                if end <= done:
+                    continue  # inside an earlier window, whose span reaches as far
+                low, high = max(first[doc], start - reach), min(first[doc + 1], end + reach)
+                done = end
                 span = words[low:high].tolist()
                 if sum(map(set(span).__contains__, wanted)) < MIN_COVERED_WITH_ANSWER * len(wanted):
                     continue  # too few of its words, in any order

@@ -231,6 +231,22 @@ def test_passages_are_found_and_others_left_alone(spark):
     assert decontamination.find_passages(frame, benchmark.where("false")).count() == 0
 
 
+def test_passages_of_a_large_benchmark_are_found_next_to_each_other(spark):
+    """Made-up passages, ten in a row as in a copied test file, and single ones in made-up prose."""
+    rng = np.random.default_rng(6)
+    some = lambda n: [f"word{x}" for x in np.where(rng.random(n) < 0.5, rng.zipf(1.5, n) % 300, rng.integers(300, 9000, n))]
+    items = [some(n) for n in rng.integers(15, 60, 3000)] + [some(n) for n in (4, 7, 160, 400)]
+    docs, wanted = {}, set()
+    for doc in range(300):
+        own = rng.choice(len(items), 10, replace=False) if doc < 150 else [len(items) - 300 + doc]
+        docs[doc] = " ".join(w for i in own for w in (items[i] if doc < 150 else [*some(200), *items[i], *some(100)]))
+        wanted |= {(doc, int(i)) for i in own}
+    benchmark = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id long, text string")
+    frame = spark.createDataFrame(list(docs.items()), "doc_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontamination.find_passages(frame, benchmark).where("covered = 1").collect()}
+    assert not wanted - found
+
+
 def test_common_subsequence():
     assert decontamination.common_subsequence([1, 2, 3, 4], [9, 1, 3, 9, 4, 2]) == 3
     assert decontamination.common_subsequence(list(range(150)), list(range(149, -1, -1))) == 1
