@@ -175,6 +175,18 @@ def test_near_duplicates_match_brute_force(spark, odd):
         assert found == brute_groups(texts, n, num, den)
 
 
+def test_copies_of_a_text_send_their_keys_once(spark, monkeypatch):
+    shared_keys = jaccard._shared_keys
+
+    def checked(entries):
+        assert len(np.unique(entries)) == len(entries)
+        return shared_keys(entries)
+
+    monkeypatch.setattr(jaccard, "_shared_keys", checked)
+    copies = spark.range(500).selectExpr("id doc_id", "'one text that is there many times, word for word' text").coalesce(1)
+    assert {r.component_id for r in jaccard.similar_groups(copies).collect()} == {0}
+
+
 def test_similar_small_sets_share_a_key():
     """Pairs of random sets that are only just similar."""
     rng = np.random.default_rng(8)
