@@ -5,7 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.llm import chat, decontamination, html_text, jaccard, language_id, language_model, packing, quality, sharding
+from storelens.llm import (
+    chat,
+    collocations,
+    credentials,
+    decontamination,
+    hard_negatives,
+    html_text,
+    jaccard,
+    language_id,
+    language_model,
+    packing,
+    quality,
+    sharding,
+)
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -73,5 +86,21 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     return found.select("doc_id", (_fold("doc_id", 4) == 2).alias("held_out"), "lang_pred", "score")
 
 
+def document_credentials(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Passwords, keys and tokens in every document, by pattern and by learned format."""
+    docs = _table(spark, base_dir, "documents")
+    return credentials.find_credentials(docs, credentials.learn_formats(docs))
+
+
+def language_phrases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return collocations.collocations(_table(spark, base_dir, "documents"))
+
+
+def mined_negatives(embeddings: DataFrame) -> DataFrame:
+    """Ten hard negatives for each anchor and each of its five nearest rows of the same label."""
+    return hard_negatives.hard_negatives(embeddings)
+
+
 def _fold(column: str, folds: int) -> Column:
     return F.crc32(F.col(column).cast("long").cast("string")) % folds

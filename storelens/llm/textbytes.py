@@ -95,15 +95,17 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold_case
     return mix(out)
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_spans(
+    data: np.ndarray, offsets: np.ndarray, separators: np.ndarray = WHITESPACE
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end of every word, and the index of each text's first word
-    (one more entry than texts)."""
+    (one more entry than texts).  ``separators`` tells for each byte if it ends words."""
     n = len(data)
     if n == 0:
         none = np.empty(0, np.int64)
         return none, none, np.zeros(len(offsets), np.int64)
     space = np.ones(n + 2, dtype=bool)
-    space[1:-1] = WHITESPACE[data]
+    space[1:-1] = separators[data]
     edge = np.zeros(n + 1, dtype=bool)
     edge[offsets] = True
     inside = ~space[1:-1]
