@@ -19,9 +19,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storelens.llm.storage import stored
 from storelens.llm.textbytes import chunks
 
 KINDS = ("assign", "access", "hex")
@@ -210,7 +211,7 @@ def learn_formats(docs: DataFrame, examples: int = EXAMPLES) -> dict[str, Automa
     """An automaton for each label, from ``examples`` strings at most, chosen by their
     hashes: different credentials, and words from all documents as often as they come."""
 
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def labelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
             rows = set()
             for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
@@ -222,11 +223,14 @@ def learn_formats(docs: DataFrame, examples: int = EXAMPLES) -> dict[str, Automa
             yield pa.RecordBatch.from_arrays(columns, names=["label", "value", "place"])
 
     docs = docs.selectExpr("cast(doc_id as long) doc_id", "text")
-    strings = docs.mapInArrow(label, "label string, value string, place long").distinct()
-    rank = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("value", "place"), "value", "place"))
-    rows = strings.withColumn("rank", rank).where(F.col("rank") <= examples).select("label", "value").collect()
-    labels = {label: [r.value for r in rows if r.label == label] for label in (*KINDS, ORDINARY)}
-    return {label: Automaton(values) for label, values in labels.items() if values}
+    strings = stored(docs.mapInArrow(labelled, "label string, value string, place long"), "labelled-strings").distinct()
+    formats = {}
+    for label in (*KINDS, ORDINARY):
+        own = strings.where(F.col("label") == label).orderBy(F.xxhash64("value", "place"), "value", "place").limit(examples)
+        values = [row.value for row in own.collect()]
+        if values:
+            formats[label] = Automaton(values)
+    return formats
 
 
 def find_credentials(docs: DataFrame, formats: dict[str, Automaton]) -> DataFrame:
