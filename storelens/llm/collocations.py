@@ -20,6 +20,7 @@ Words are known by 64-bit hashes that include the language.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -33,14 +34,16 @@ from storelens.llm.storage import stored
 from storelens.llm.textbytes import chunks, hash_spans, mix, ngram_hashes, text_bytes, word_spans
 
 #: Bytes of text that make one automaton.
-SHARD_BYTES = 12 << 20
+SHARD_BYTES = 6 << 20
 #: Words in a shard get numbers of so many bits, three of which fit 64.
 ID_BITS = np.uint64(21)
 SHARD_WORDS = (1 << 21) - 2
 #: The sieve has 2 ** SIEVE_BITS bits (8 MB), whatever the number of frequent words.
 SIEVE_BITS = 26
-#: Arcs that a task gathers before it unites their automata.
-GATHERED = 1 << 21
+#: Prefix ranges for each shuffle partition: many small ones even out their sizes.
+RANGES = 8
+#: Arcs of a range that a task gathers before it unites their automata.
+GATHERED = 1 << 19
 
 BREAKS = np.zeros(256, dtype=bool)
 BREAKS[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
@@ -69,8 +72,7 @@ def read_words(batch: pa.RecordBatch) -> Words:
     names, bounds = text_bytes(batch.column("lang"))
     langs = hash_spans(names, bounds[:-1], bounds[1:])
     symbols = mix(hash_spans(data, starts, ends, fold_case=True) + np.uint64(3) * langs[text])
-    breaks = np.cumsum(BREAKS[data], dtype=np.int32)
-    places = np.arange(len(starts)) + text + (breaks[starts] if len(starts) else 0)
+    places = np.arange(len(starts)) + text + np.searchsorted(np.flatnonzero(BREAKS[data]), starts)
     return Words(data, starts, ends, text, symbols, places)
 
 
@@ -102,9 +104,11 @@ def word_sieve(words: DataFrame) -> np.ndarray:
     return sieve
 
 
-def sifted(symbols: np.ndarray, sieve: np.ndarray) -> np.ndarray:
-    place = symbols >> np.uint64(64 - SIEVE_BITS)
-    return sieve[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1 > 0
+def sifted(words: Words, sieve: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Symbols and places of the words whose bit is 1."""
+    place = words.symbols >> np.uint64(64 - SIEVE_BITS)
+    known = sieve[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1 > 0
+    return words.symbols[known], words.places[known]
 
 
 class Automaton(NamedTuple):
@@ -174,19 +178,32 @@ def unite(automata: list[Automaton]) -> Automaton:
     return _joined(first[begins], second[begins], third[begins], np.add.reduceat(weight[order], begins))
 
 
+def _frequent(whole: Automaton, least: int) -> pa.RecordBatch:
+    """The pairs and triples that were read often."""
+    counts = whole.pair_counts()
+    pairs = np.flatnonzero(counts >= least)
+    triples = np.flatnonzero((whole.weight >= least) & (whole.third > 0))
+    state = np.repeat(np.arange(len(whole.arcs)), whole.arcs)[triples]
+    columns = [
+        np.concatenate([whole.first[pairs], whole.first[state]]).view(np.int64),
+        np.concatenate([whole.second[pairs], whole.second[state]]).view(np.int64),
+        np.concatenate([np.zeros(len(pairs), np.uint64), whole.third[triples]]).view(np.int64),
+        np.concatenate([counts[pairs], whole.weight[triples]]).astype(np.int64),
+    ]
+    return pa.RecordBatch.from_arrays([*map(pa.array, columns)], names=["a", "b", "c", "f"])
+
+
 def count_sequences(docs: DataFrame, sieve: np.ndarray, least: int) -> DataFrame:
     """Pairs (``c`` is 0) and triples of words by their symbols, with ``f``, their
     count, where it is ``least`` or more."""
-    buckets = n_buckets(docs)
+    ranges = RANGES * n_buckets(docs)
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches, size=SHARD_BYTES):
-            words = read_words(batch)
-            known = np.flatnonzero(sifted(words.symbols, sieve))
-            symbols, places = words.symbols[known], words.places[known]
+            symbols, places = sifted(read_words(batch), sieve)
             for begin in range(0, len(symbols), SHARD_WORDS - 2):
                 reach = slice(begin, begin + SHARD_WORDS)
-                found = list(build(symbols[reach], places[reach], SHARD_WORDS - 2, buckets))
+                found = list(build(symbols[reach], places[reach], SHARD_WORDS - 2, ranges))
                 if found:
                     numbers, automata = zip(*found)
                     columns = [
@@ -196,30 +213,18 @@ def count_sequences(docs: DataFrame, sieve: np.ndarray, least: int) -> DataFrame
                     yield pa.RecordBatch.from_arrays([pa.array(numbers, pa.int32()), *columns], names=["bucket", *Automaton._fields])
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[Automaton] = []
-        gathered = 0
+        held: dict[int, list[Automaton]] = defaultdict(list)
         for batch in batches:
-            for parts in zip(*(batch.column(name) for name in Automaton._fields)):
-                held.append(Automaton(*(np.frombuffer(part.as_buffer(), kind) for part, kind in zip(parts, AUTOMATON_TYPES))))
-                gathered += len(held[-1].third)
-                if gathered > GATHERED + 2 * len(held[0].third):
-                    held, gathered = [unite(held)], 0
-        if held:
-            whole = unite(held)
-            counts = whole.pair_counts()
-            pairs = np.flatnonzero(counts >= least)
-            triples = np.flatnonzero((whole.weight >= least) & (whole.third > 0))
-            state = np.repeat(np.arange(len(whole.arcs)), whole.arcs)[triples]
-            columns = [
-                np.concatenate([whole.first[pairs], whole.first[state]]).view(np.int64),
-                np.concatenate([whole.second[pairs], whole.second[state]]).view(np.int64),
-                np.concatenate([np.zeros(len(pairs), np.uint64), whole.third[triples]]).view(np.int64),
-                np.concatenate([counts[pairs], whole.weight[triples]]).astype(np.int64),
-            ]
-            yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], names=["a", "b", "c", "f"])
+            for number, *parts in zip(batch.column("bucket").to_pylist(), *(batch.column(name) for name in Automaton._fields)):
+                own = held[number]
+                own.append(Automaton(*(np.frombuffer(part.as_buffer(), kind) for part, kind in zip(parts, AUTOMATON_TYPES))))
+                if sum(len(a.third) for a in own[1:]) > GATHERED + len(own[0].third):
+                    held[number] = [unite(own)]
+        while held:
+            yield _frequent(unite(held.popitem()[1]), least)
 
     blocks = docs.mapInArrow(shards, AUTOMATON_SCHEMA)
-    return blocks.repartition(buckets, "bucket").mapInArrow(merge, "a long, b long, c long, f long")
+    return blocks.repartition(n_buckets(docs), "bucket").mapInArrow(merge, "a long, b long, c long, f long")
 
 
 def scored_phrases(words: DataFrame, sequences: DataFrame) -> DataFrame:
@@ -263,8 +268,12 @@ def collocations(docs: DataFrame, least: int = 10, top: int = 2000, share: int =
     phrases = phrases.where(F.expr(f"longer is null or 100 * longer < {share} * f"))
 
     # Words are looked up for the best phrases only, all that tie with the last one included.
+    # Each part of a language drops its own losers first, so that no task ranks a whole language.
     order = [F.desc("score"), F.desc("f")]
-    best = phrases.withColumn("rank", F.rank().over(Window.partitionBy("lang").orderBy(*order))).where(F.col("rank") <= top)
+    part = F.pmod(F.xxhash64("a", "b", "c"), F.lit(n_buckets(docs)))
+    best = phrases.withColumn("part", part)
+    for group in (["lang", "part"], ["lang"]):
+        best = best.withColumn("rank", F.rank().over(Window.partitionBy(*group).orderBy(*order))).where(F.col("rank") <= top)
     spelled = best.select("*", F.expr("posexplode(filter(array(a, b, c), s -> s <> 0)) as (at, symbol)"))
     spelled = spelled.join(words.select("symbol", "word"), "symbol").groupBy("lang", "a", "b", "c", "f", "l", "r", "score")
     spelled = spelled.agg(F.expr("array_join(transform(array_sort(collect_list(struct(at, word))), w -> w.word), ' ')").alias("phrase"))
