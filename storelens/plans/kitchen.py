@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storelens.operators import baskets
 from storelens.operators import customers as C
 from storelens.operators import kitchen as K
-from storelens.operators import quality
+from storelens.operators import quality, value_groups
 from storelens.session import job_dir
 from storelens.sources.schemas import KITCHEN_ORDERS
 from storelens.sources.sinks import write_parquet_tables
@@ -191,3 +192,11 @@ def weekly_demand_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     forecast = spark.read.parquet(f"{root}/forecast")
     C.forecast_error(forecast).write.mode("overwrite").parquet(f"{root}/error")
     return forecast
+
+
+def product_bundles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return baskets.product_bundles(orders(spark, base_dir))
+
+
+def customer_value_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    return value_groups.customer_value_groups(orders(spark, base_dir), job_dir(spark, base_dir, "kitchen", "value_groups"))

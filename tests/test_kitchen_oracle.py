@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import pytest
 
+from storelens.operators import baskets
 from storelens.operators import customers as C
 from storelens.operators import kitchen as K
 from storelens.plans import kitchen as jobs
@@ -39,6 +40,7 @@ CASES = [
     ("customer_retention", C.CUSTOMER_RETENTION_SQL),
     ("free_shipping_cost", C.FREE_SHIPPING_COST_SQL),
     ("weekly_demand_forecast", C.WEEKLY_DEMAND_FORECAST_SQL),
+    ("product_bundles", baskets.PRODUCT_BUNDLES_SQL),
 ]
 
 
