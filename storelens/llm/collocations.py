@@ -34,7 +34,7 @@ from storelens.llm.storage import stored
 from storelens.llm.textbytes import chunks, hash_spans, mix, ngram_hashes, text_bytes, word_spans
 
 #: Bytes of text that make one automaton.
-SHARD_BYTES = 6 << 20
+SHARD_BYTES = 4 << 20
 #: Words in a shard get numbers of so many bits, three of which fit 64.
 ID_BITS = np.uint64(21)
 SHARD_WORDS = (1 << 21) - 2
