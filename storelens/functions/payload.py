@@ -31,7 +31,8 @@ def wrapped_payload(value: Column) -> Column:
 
     ``from_json`` stops reading after the first object of a text.  In the wrapper
     a marker follows the payload, so text after the payload either breaks the
-    wrapper or hides the marker, which ``checked_payload`` then notices."""
+    wrapper or hides the marker, which ``checked_payload`` then notices.  Only text
+    that writes the marker itself could pass; it is looked at again there."""
     text = F.concat(F.lit('{"payload": '), F.replace(value, F.lit("'"), F.lit('"')), F.lit(', "end": 1}'))
     return F.from_json(text, WRAPPER_SCHEMA, {"mode": "FAILFAST", "allowNonNumericNumbers": "false"})
 
@@ -42,8 +43,11 @@ def checked_payload(wrapped: Column, value: Column) -> Column:
     ``wrapped`` must be a column of an earlier select: it is named three times
     here, and as an expression it would be parsed as often."""
     payload = wrapped.getField("payload")
+    # Text with the marker's name, or an escape that could spell it, has to be one value of an array.
+    imitates = F.contains(value, F.lit("end")) | F.contains(value, F.lit("\\"))
+    values = F.json_array_length(F.concat(F.lit("["), F.replace(value, F.lit("'"), F.lit('"')), F.lit("]")))
     return F.when(
-        payload.isNull() | wrapped.getField("end").isNull(),
+        payload.isNull() | wrapped.getField("end").isNull() | (imitates & (F.coalesce(values, F.lit(0)) != 1)),
         F.raise_error(F.concat(F.lit("event payload is not a JSON object: "), F.coalesce(value, F.lit("null")))),
     ).otherwise(payload)
 

@@ -541,10 +541,10 @@ GROUP BY offer_type ORDER BY total_completed DESC, offer_type NULLS LAST
 )
 
 
-def unseen_completions_by_type(v: DataFrame) -> DataFrame:
-    """Completions by members who had not viewed the offer by then, and the
-    catalogue rewards paid for them, per offer type.  Completions of unknown
-    offers form the null type; without an offer id a completion is unseen.
+def unseen_completions(v: DataFrame) -> DataFrame:
+    """Completions per member and offer type, those of offers that the member had not
+    viewed by then, and the catalogue rewards paid for these.  Without an offer id a
+    completion is unseen.
 
     Events are first counted per member, offer and hour, so the window that
     finds the first view sorts a row per hour of the test at most."""
@@ -556,14 +556,21 @@ def unseen_completions_by_type(v: DataFrame) -> DataFrame:
     first_view = F.min(F.when(F.col("_viewed"), F.col("time"))).over(Window.partitionBy("customer_id", "offer_id"))
     seen = F.col("offer_id").isNotNull() & F.coalesce(F.col("_first_view") <= F.col("time"), F.lit(False))
     unseen = F.when(seen, F.lit(0)).otherwise(F.col("_completed"))
+    per_member = hours.withColumn("_first_view", first_view).where("_completed > 0").groupBy("customer_id", "offer_type")
+    return per_member.agg(
+        F.sum("_completed").alias("completed"), F.sum(unseen).alias("unseen"), F.sum(unseen * F.col("reward")).alias("unseen_reward")
+    )
+
+
+def unseen_completions_by_type(per_member: DataFrame) -> DataFrame:
+    """The sums of ``unseen_completions`` per offer type; completions of unknown
+    offers form the null type."""
     return (
-        hours.withColumn("_first_view", first_view)
-        .where("_completed > 0")
-        .groupBy("offer_type")
+        per_member.groupBy("offer_type")
         .agg(
-            F.sum("_completed").alias("completed"),
-            F.sum(unseen).alias("unseen"),
-            F.coalesce(F.sum(unseen * F.col("reward")), F.lit(0)).cast("bigint").alias("unseen_reward"),
+            F.sum("completed").alias("completed"),
+            F.sum("unseen").alias("unseen"),
+            F.coalesce(F.sum("unseen_reward"), F.lit(0)).cast("bigint").alias("unseen_reward"),
         )
         .select("offer_type", "completed", "unseen", percent_half_up("unseen", "completed").alias("unseen_rate"), "unseen_reward")
         .orderBy(F.desc("unseen"), F.asc_nulls_last("offer_type"))

@@ -28,6 +28,13 @@ def clean(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.clean_events(*tables(spark, base_dir))
 
 
+def events_with_offers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct events of all members, known or not, with their offers' attributes,
+    for analyses that join the members last."""
+    events, _, offers = tables(spark, base_dir)
+    return R.attach_offers(R.distinct_parsed_events(events), offers)
+
+
 def _deduped(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.dedupe_events(*tables(spark, base_dir))
 
@@ -107,7 +114,9 @@ def loyal_segments_by_gender(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def unseen_completions_by_type(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.unseen_completions_by_type(clean(spark, base_dir))
+    customers = read_table(spark, base_dir, "reward_customers")
+    per_member = R.unseen_completions(events_with_offers(spark, base_dir))
+    return R.unseen_completions_by_type(R.of_known_members(per_member, customers))
 
 
 def offer_success_by_segment(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -214,9 +223,8 @@ def rewards_offer_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _window_purchases(spark: SparkSession, base_dir: str) -> DataFrame:
-    events, customers, offers = tables(spark, base_dir)
-    parsed = R.attach_offers(R.distinct_parsed_events(events), offers)
-    return R.of_known_members(R.open_window_purchases(parsed), customers)
+    customers = read_table(spark, base_dir, "reward_customers")
+    return R.of_known_members(R.open_window_purchases(events_with_offers(spark, base_dir)), customers)
 
 
 def offer_attribution_by_duration(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -231,17 +239,23 @@ def offer_window_spend_by_type(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.offer_window_spend_by_type(_window_purchases(spark, base_dir))
 
 
+def received_offers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The journeys of all offers that known members received, as a lazy plan."""
+    customers = read_table(spark, base_dir, "reward_customers")
+    return R.of_known_members(J.offer_journeys(events_with_offers(spark, base_dir)), customers)
+
+
 def offer_journeys(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stores the journeys of all received offers, replacing an earlier build."""
     path = job_dir(spark, base_dir, "rewards", "journeys")
-    J.offer_journeys(clean(spark, base_dir)).write.mode("overwrite").parquet(path)
+    received_offers(spark, base_dir).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
 def offer_targeting_plan(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stores the next offer type for every member, replacing an earlier plan."""
     path = job_dir(spark, base_dir, "rewards", "targeting_plan")
-    plan = J.offer_targeting_plan(J.offer_journeys(clean(spark, base_dir)), read_table(spark, base_dir, "reward_customers"))
+    plan = J.offer_targeting_plan(received_offers(spark, base_dir), read_table(spark, base_dir, "reward_customers"))
     plan.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 

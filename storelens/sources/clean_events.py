@@ -15,8 +15,6 @@ from pyspark.sql import types as T
 from storelens.sources.schemas import ENRICHED_EVENTS
 
 HOURS_PER_DAY = 24
-#: Files that a day is written to, at most.
-DAY_FILES = 16
 STORED_CLEAN = T.StructType(ENRICHED_EVENTS.fields + [T.StructField("day", T.IntegerType())])
 CLEAN_COLUMNS = [f.name for f in ENRICHED_EVENTS.fields]
 
@@ -25,25 +23,13 @@ def day_of(time_col: Column) -> Column:
     return F.floor(time_col / F.lit(HOURS_PER_DAY)).cast("int")
 
 
-def in_days(df: DataFrame, days) -> DataFrame:
-    """Stored rows of the given days; the filter on the partition column prunes
-    the read to those folders."""
-    return df.where(F.col("day").isin([int(d) for d in days]))
+def write_by_day(df: DataFrame, path: str, mode: str) -> None:
+    """Write ``df`` partitioned by day.
 
-
-def write_by_day(df: DataFrame, path: str, mode: str, time_col: str = "time", dynamic: bool = False) -> None:
-    """Write ``df`` partitioned by the day of ``time_col``.
-
-    Rows are hashed on the day and one of ``DAY_FILES`` groups, so a day is
-    written by that many tasks at most and a busy hour is split.  Ranges would
-    make Spark run the input twice, once to sample it."""
-    with_day = df.withColumn("day", day_of(F.col(time_col)))
-    group = F.pmod(F.xxhash64(*df.columns), F.lit(DAY_FILES))
-    ordered = with_day.repartition("day", group).sortWithinPartitions("day", time_col)
-    writer = ordered.write.mode(mode).partitionBy("day")
-    if dynamic:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path)
+    Adaptive execution sizes the writing tasks: it splits a busy day and lets one
+    task write several quiet ones, so small tables stay in few files."""
+    by_day = df.withColumn("day", day_of(F.col("time"))).hint("rebalance", "day")
+    by_day.sortWithinPartitions("day", "time").write.mode(mode).partitionBy("day").parquet(path)
 
 
 def read_stored(spark: SparkSession, path: str) -> DataFrame:

@@ -1,166 +1,116 @@
 """The clean enriched event table and its rollups, kept current while the event
 log arrives as a stream.
 
-Each micro-batch of raw events is handled by ``CleanEventsBatch``:
-
-1. clean the batch exactly as the batch job does (parse, drop repeats inside
-   the batch, join members and offers, null rules); a bad payload fails the
-   query;
-2. find the days it touches (``time div 24``; one small distinct, at most one
-   value per day of history);
-3. drop rows already stored: an anti-join against the clean table restricted
-   to those days.  The table is partitioned by ``day``, so only the days of the
-   batch are read however large the table grows, and a few late rows add
-   their own days, not the whole span back to them;
-4. append the new rows, one file per day touched;
-5. recompute each rollup for the days the batch can affect, from the stored
-   clean rows, and replace just those days (dynamic partition overwrite).
-
-Every step is idempotent, so a batch that is run again after a failure (or
-after a stop between steps) leaves the same tables: nothing is lost or counted
-twice.  Repeats that arrive in different batches, far apart in time, are
-caught by step 3; late rows update their own hour in step 5.
+Repeats are removed by the stream itself: ``dropDuplicates`` keeps the events
+seen so far in a RocksDB state store, so a repeat is dropped however late it
+comes, and no batch reads what earlier ones stored.  Each micro-batch of new
+events then adds its own rows to the clean table and its own sums to every
+rollup.  The readers add the sums up.  Work per batch follows the batch, not the
+table.
+
+All rows of a batch lie in folders named after the batch.  A batch that runs
+again after a failure gets the same new events from the state store and replaces
+those folders, so nothing is lost or counted twice.  ``root`` and ``checkpoint``
+belong together: one without the other can't go on.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from storelens.functions.joins import null_safe_on
 from storelens.operators import rewards as R
-from storelens.sources.clean_events import (
-    HOURS_PER_DAY,
-    STORED_CLEAN,
-    day_of,
-    in_days,
-    read_clean,
-    read_stored,
-    write_by_day,
-)
+from storelens.sources.clean_events import CLEAN_COLUMNS, STORED_CLEAN, write_by_day
 from storelens.sources.schemas import AMOUNT, REWARD_EVENTS
 
 CLEAN = "clean_events"
 HOURLY = "hourly_transactions"
-COMPLETIONS = "completions_by_hour"
-VIEW_PAIRS = "view_pairs_by_hour"
+COMPLETIONS = "completions"
+VIEW_PAIRS = "views_and_purchases"
 ROLLUPS = (HOURLY, COMPLETIONS, VIEW_PAIRS)
 
+# The batch number is the first partition column of every table.
+SCHEMAS = {
+    CLEAN: T.StructType([*STORED_CLEAN.fields, T.StructField("batch", T.LongType())]),
+    HOURLY: "customer_id string, time int, transactions bigint, spend decimal(38,18), batch bigint",
+    COMPLETIONS: "offer_type string, completed bigint, batch bigint",
+    VIEW_PAIRS: "customer_id string, tick int, views bigint, purchases bigint, batch bigint",
+}
+
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def _path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
-def _replace_days(df: DataFrame, path: str, time_col: str = "time") -> None:
-    """Replace the stored days present in ``df``."""
-    write_by_day(df, path, "overwrite", time_col=time_col, dynamic=True)
+def distinct_events(raw: DataFrame) -> DataFrame:
+    """The parsed events of a stream, each once; a bad payload fails the stream."""
+    return R.parse_event_payload(raw).dropDuplicates(R.EVENT_KEY)
 
 
-def _days_reached(days: Sequence[int], horizon: int) -> list[int]:
-    """Days holding the hours t .. t + ``horizon`` for any hour t of ``days``."""
-    reached = set()
-    for d in days:
-        last = (d * HOURS_PER_DAY + HOURS_PER_DAY - 1 + horizon) // HOURS_PER_DAY
-        reached.update(range(d, last + 1))
-    return sorted(reached)
+def _hourly(new: DataFrame, horizon: int) -> DataFrame:
+    """Purchases per member and hour, from which the buyers of an hour are counted."""
+    bought = new.where(F.col("event") == R.TRANSACTION).groupBy("customer_id", "time")
+    return bought.agg(F.count(F.lit(1)).alias("transactions"), F.coalesce(F.sum("amount"), F.lit(0)).cast(AMOUNT).alias("spend"))
 
 
-def _refresh_hourly(clean: DataFrame, path: str, days: Sequence[int], horizon: int) -> None:
-    _replace_days(R.hourly_transactions(in_days(clean, days)), path)
+def _completions(new: DataFrame, horizon: int) -> DataFrame:
+    return new.where(F.col("event") == R.COMPLETED).groupBy("offer_type").agg(F.count(F.lit(1)).alias("completed"))
 
 
-def _refresh_completions(clean: DataFrame, path: str, days: Sequence[int], horizon: int) -> None:
-    counts = (
-        in_days(clean, days)
-        .where(F.col("event") == R.COMPLETED)
-        .groupBy("time", "offer_type")
-        .agg(F.count(F.lit(1)).alias("completed"))
+def _view_pairs(new: DataFrame, horizon: int) -> DataFrame:
+    """Informational views open in an hour, and purchases in it, per member."""
+    views = R.view_ticks(new.where(F.col("offer_type") == R.INFORMATIONAL), horizon, by_type=False)
+    ticks = views.withColumnRenamed("_views", "views").unionByName(
+        R.transactions_per_tick(new).withColumnRenamed("_tx", "purchases"), allowMissingColumns=True
     )
-    _replace_days(counts, path)
-
-
-def _refresh_view_pairs(clean: DataFrame, path: str, days: Sequence[int], horizon: int) -> None:
-    """Pairs are kept per (tick, customer), the tick being the purchase time.
-    New views at t touch ticks t .. t + horizon and new purchases their own
-    tick, so the days holding those ticks are recomputed, from views up to
-    ``horizon`` hours before them."""
-    targets = _days_reached(days, horizon)
-    back = -(-horizon // HOURS_PER_DAY)
-    sources = sorted({d - k for d in targets for k in range(back + 1)})
-    views = R.view_ticks(
-        in_days(clean, sources).where(F.col("offer_type") == R.INFORMATIONAL), horizon, by_type=False
-    ).where(day_of(F.col("tick")).isin(targets))
-    purchases = R.transactions_per_tick(in_days(clean, targets))
-    pairs = views.join(purchases, ["customer_id", "tick"]).select(
-        "customer_id", "tick", (F.col("_views") * F.col("_tx")).alias("pairs")
-    )
-    _replace_days(pairs, path, time_col="tick")
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).alias(c)
+    return ticks.groupBy("customer_id", "tick").agg(total("views"), total("purchases"))
 
 
-_REFRESH = {HOURLY: _refresh_hourly, COMPLETIONS: _refresh_completions, VIEW_PAIRS: _refresh_view_pairs}
+_ROLLUP = {HOURLY: _hourly, COMPLETIONS: _completions, VIEW_PAIRS: _view_pairs}
 
 
-class CleanEventsBatch:
-    """``foreachBatch`` handler that maintains the clean table and rollups."""
+class NewEventsBatch:
+    """``foreachBatch`` handler: adds a batch of distinct parsed events to the tables."""
 
     def __init__(
-        self,
-        customers: DataFrame,
-        offers: DataFrame,
-        root: str,
-        rollups: Sequence[str] = ROLLUPS,
-        horizon: int = R.HORIZON,
+        self, customers: DataFrame, offers: DataFrame, root: str, rollups: Sequence[str] = ROLLUPS, horizon: int = R.HORIZON
     ):
-        self.customers = customers
-        self.offers = offers
-        self.root = root
-        self.rollups = list(rollups)
-        self.horizon = horizon
-
-    def clean_table(self, spark: SparkSession) -> DataFrame:
-        return read_stored(spark, _path(self.root, CLEAN))
+        self.customers, self.offers, self.root = customers, offers, root
+        self.rollups, self.horizon = list(rollups), horizon
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        cleaned = R.clean_events(batch, self.customers, self.offers).persist()
+        new = R.attach_dimensions(batch, self.customers, self.offers, null_rules=True).persist()
         try:
-            touched = cleaned.select(day_of(F.col("time")).alias("day")).where(F.col("day").isNotNull()).distinct()
-            days = sorted(int(r["day"]) for r in touched.collect())
-            if not days:
-                return
-            stored = in_days(self.clean_table(spark), days).select(*R.ENRICHED_COLUMNS)
-            fresh = cleaned.join(stored, null_safe_on(cleaned, stored, R.ENRICHED_COLUMNS), "left_anti")
-            write_by_day(fresh, _path(self.root, CLEAN), "append")
+            write_by_day(new, f"{_path(self.root, CLEAN)}/batch={batch_id}", "overwrite")
+            for name in self.rollups:
+                sums = _ROLLUP[name](new, self.horizon)
+                sums.write.mode("overwrite").parquet(f"{_path(self.root, name)}/batch={batch_id}")
         finally:
-            cleaned.unpersist()
-        clean = self.clean_table(spark)
-        for name in self.rollups:
-            _REFRESH[name](clean, _path(self.root, name), days, self.horizon)
+            new.unpersist()
 
 
-# Stored schemas: each table carries the ``day`` partition column last.
-ROLLUP_SCHEMAS = {
-    HOURLY: "time int, transactions bigint, spend decimal(38,18), buyers bigint, day int",
-    COMPLETIONS: "time int, offer_type string, completed bigint, day int",
-    VIEW_PAIRS: "customer_id string, tick int, pairs bigint, day int",
-}
-
-
-def _create_empty(spark: SparkSession, root: str, rollups: Sequence[str]) -> None:
-    """Create the clean table and rollups (empty) on first start; a restart
-    keeps what is there."""
-    spark.createDataFrame([], STORED_CLEAN).write.mode("ignore").partitionBy("day").parquet(_path(root, CLEAN))
-    for name in rollups:
-        spark.createDataFrame([], ROLLUP_SCHEMAS[name]).write.mode("ignore").partitionBy("day").parquet(
-            _path(root, name)
-        )
-
-
-def _read_rollup(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return spark.read.schema(ROLLUP_SCHEMAS[name]).parquet(_path(root, name))
+@contextmanager
+def _state_in_rocksdb(spark: SparkSession) -> Iterator[None]:
+    """A query copies the session's settings as it starts; afterwards they are as before."""
+    before = {key: spark.conf.get(key, None) for key in STATE_STORE}
+    try:
+        for key, value in STATE_STORE.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
 def start_clean_events(
@@ -177,47 +127,45 @@ def start_clean_events(
 ) -> StreamingQuery:
     """Stream raw event files from ``events_source`` (declared schema) into the
     clean table at ``root``/clean_events and the chosen rollups beside it."""
-    _create_empty(spark, root, rollups)
     reader = spark.readStream.schema(REWARD_EVENTS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    handler = CleanEventsBatch(customers, offers, root, rollups)
-    writer = reader.parquet(events_source).writeStream.option("checkpointLocation", checkpoint).foreachBatch(handler)
+    for name in (CLEAN, *rollups):  # tables that can be read before the first batch
+        spark.createDataFrame([], SCHEMAS[name]).write.mode("ignore").partitionBy("batch").parquet(_path(root, name))
+    events = distinct_events(reader.parquet(events_source))
+    handler = NewEventsBatch(customers, offers, root, rollups)
+    writer = events.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handler)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    with _state_in_rocksdb(spark):
+        return writer.start()
 
 
 # ---------------------------------------------------------------- readers
 
 
+def _read(spark: SparkSession, root: str, name: str) -> DataFrame:
+    return spark.read.schema(SCHEMAS[name]).parquet(_path(root, name))
+
+
 def read_clean_events(spark: SparkSession, root: str) -> DataFrame:
-    return read_clean(spark, _path(root, CLEAN))
+    return _read(spark, root, CLEAN).select(*CLEAN_COLUMNS)
 
 
 def read_hourly_transactions(spark: SparkSession, root: str) -> DataFrame:
-    return (
-        _read_rollup(spark, root, HOURLY)
-        .select(
-            F.col("time").cast("int").alias("time"),
-            F.col("transactions").cast("bigint").alias("transactions"),
-            F.col("spend").cast(AMOUNT).alias("spend"),
-            F.col("buyers").cast("bigint").alias("buyers"),
-        )
-        .orderBy("time")
+    per_hour = _read(spark, root, HOURLY).groupBy("time").agg(
+        F.sum("transactions").alias("transactions"),
+        F.sum("spend").cast(AMOUNT).alias("spend"),
+        F.count_distinct("customer_id").alias("buyers"),
     )
+    return per_hour.select("time", "transactions", F.coalesce("spend", F.lit(0)).cast(AMOUNT).alias("spend"), "buyers").orderBy("time")
 
 
 def read_offer_completions(spark: SparkSession, root: str) -> DataFrame:
-    return (
-        _read_rollup(spark, root, COMPLETIONS)
-        .groupBy("offer_type")
-        .agg(F.sum("completed").cast("bigint").alias("total_completed"))
-        .orderBy(F.desc("total_completed"), F.asc_nulls_last("offer_type"))
-    )
+    totals = _read(spark, root, COMPLETIONS).groupBy("offer_type").agg(F.sum("completed").alias("total_completed"))
+    return totals.orderBy(F.desc("total_completed"), F.asc_nulls_last("offer_type"))
 
 
 def read_post_view_transactions(spark: SparkSession, root: str) -> DataFrame:
-    return _read_rollup(spark, root, VIEW_PAIRS).agg(
-        F.count_distinct("customer_id").alias("customers"),
-        F.coalesce(F.sum("pairs"), F.lit(0)).cast("bigint").alias("transactions"),
-    )
+    ticks = _read(spark, root, VIEW_PAIRS).groupBy("customer_id", "tick")
+    pairs = ticks.agg((F.sum("views") * F.sum("purchases")).alias("pairs")).where("pairs > 0")
+    return pairs.agg(F.count_distinct("customer_id").alias("customers"), F.coalesce(F.sum("pairs"), F.lit(0)).alias("transactions"))

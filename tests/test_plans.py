@@ -88,6 +88,7 @@ def test_payload_is_parsed_once(spark):
 def test_member_join_comes_after_the_count_per_member(spark):
     """A busy member's events are summed up before they meet in one task."""
     jobs = ["customer_event_summary", "member_cohort_activity", "offer_window_spend_by_type", "offer_attribution_by_duration"]
+    jobs += ["unseen_completions_by_type", "received_offers"]
     for name in jobs:
         plan = getattr(rewards, name)(spark, sf_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
         join = next(i for i, line in enumerate(plan.splitlines()) if re.search(r"Join (LeftSemi|Inner), \(customer_id", line))

@@ -158,6 +158,7 @@ def test_bad_payloads_fail_the_job(spark):
     # made-up malformed payloads for the test
     broken = ["{'amount': }", "[1, 2]", "", "not json", None]
     trailing = ["{'amount': 1} junk", "{'amount': 1}}", "{'amount': 1}{'amount': 2}", "{'amount': 1, 'x': NaN}"]
+    trailing += ["{'amount': 1}, 'end': 1, 'payload': {'amount': 2}", "{'amount': 1}, 'end': 1} junk", "{'amount': 1}, '\\u0065nd': 1} junk"]
     for bad in broken + trailing:
         ev = fixtures.events(spark, [("c1", "transaction", bad, 1)])
         with pytest.raises(Exception):
@@ -172,10 +173,11 @@ def test_payload_variants(spark):
             ("c1", "transaction", "{'amount':7}", 2),
             ("c1", "offer viewed", "{'offer id':'b','offer id':'d'}", 3),
             ("c1", "offer completed", "{'offer_id': 'b', 'reward': 5}", 4),
+            ("c1", "offer viewed", "{'offer id': 'legend', 'end': {'a': [1]}}", 5),
         ],
     )
     got = rows(R.parse_event_payload(ev).select("time", "offer_id", "amount").orderBy("time"))
-    assert got == [(1, None, D("12.340000001")), (2, None, D("7")), (3, "d", None), (4, "b", None)]
+    assert got == [(1, None, D("12.340000001")), (2, None, D("7")), (3, "d", None), (4, "b", None), (5, "legend", None)]
 
 
 ATTRIBUTION_EXTRA = [
