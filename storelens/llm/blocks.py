@@ -7,8 +7,9 @@ a bucket sorts its hashes as one array.  The number of buckets is the session's
 number of shuffle partitions, so a bucket's share falls as that grows.
 
 Entries are structured arrays with an unsigned 64-bit field ``key``, whose upper
-half deals the buckets; all fields take four or eight bytes.  A block holds the
-entries column by column, which the shuffle's compression likes.
+half deals the buckets.  A block holds the first bytes of all entries, then all
+second bytes and so on: the high bytes of sorted keys and of counts hardly change,
+which the shuffle's compression likes.
 """
 
 from __future__ import annotations
@@ -34,11 +35,11 @@ def bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:
 
 
 def to_bytes(entries: np.ndarray) -> bytes:
-    return entries.view("<u4").reshape(len(entries), -1).T.tobytes()
+    return entries.view("u1").reshape(len(entries), -1).T.tobytes()
 
 
 def from_bytes(block: bytes, dtype: np.dtype) -> np.ndarray:
-    lanes = np.frombuffer(block, "<u4").reshape(dtype.itemsize // 4, -1)
+    lanes = np.frombuffer(block, "u1").reshape(dtype.itemsize, -1)
     return np.ascontiguousarray(lanes.T).view(dtype).reshape(-1)
 
 

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from storelens.llm.blocks import BLOCK_SCHEMA, count_keys, map_buckets, n_buckets, pack_blocks
 from storelens.llm.hash_tables import local_path, look_up, look_up_prefix, table_values, write_table
-from storelens.llm.storage import fresh_folder
+from storelens.llm.storage import fresh_folder, shuffles_freed, stored
 from storelens.llm.textbytes import chunks, hash_spans, mix, text_bytes, word_spans
 
 COUNT = np.dtype([("key", "<u8"), ("count", "<u4")])
@@ -223,13 +223,14 @@ def train(docs: DataFrame, order: int = 3) -> Model:
 
         return write
 
-    words = _total(map_buckets(counted(lambda words, first: _entries(words)), COUNT, store("words"), _STATS))
-    if order == 3:
-        found = map_buckets(counted(triples), TRIPLE, store_triples, BLOCK_SCHEMA)
-    else:
-        found = counted(lambda words, first: _entries(pairs(words, first)))
-    before = _total(map_buckets(map_buckets(found, COUNT, store_pairs, BLOCK_SCHEMA), COUNT, store("before"), _STATS))
-    grams = {name: _gram_stats(docs.sparkSession, folder, name, buckets) for name in ("pairs", "triples")[: order - 1]}
+    with shuffles_freed(docs.sparkSession):
+        words = _total(map_buckets(counted(lambda words, first: _entries(words)), COUNT, store("words"), _STATS))
+        if order == 3:
+            found = stored(map_buckets(counted(triples), TRIPLE, store_triples, BLOCK_SCHEMA), "last-pairs")
+        else:
+            found = counted(lambda words, first: _entries(pairs(words, first)))
+        before = _total(map_buckets(map_buckets(found, COUNT, store_pairs, BLOCK_SCHEMA), COUNT, store("before"), _STATS))
+        grams = {name: _gram_stats(docs.sparkSession, folder, name, buckets) for name in ("pairs", "triples")[: order - 1]}
     return Model(folder, buckets, order, words, grams, before)
 
 
