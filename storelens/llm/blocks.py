@@ -14,6 +14,7 @@ which the shuffle's compression likes.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -86,11 +87,15 @@ def pack_blocks(
 def map_buckets(
     blocks: DataFrame, dtype: np.dtype, function: Callable[[np.ndarray], Iterator[pa.RecordBatch]], schema: str
 ) -> DataFrame:
-    """``function`` on all entries of the buckets that meet in a task."""
+    """``function`` on all entries of each bucket, one bucket after the other."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [from_bytes(block.as_buffer(), dtype) for batch in batches for block in batch.column("block")]
-        if held:
-            yield from function(np.concatenate(held))
+        held: dict[int, list[pa.Buffer]] = defaultdict(list)
+        for batch in batches:
+            for bucket, block in zip(batch.column("bucket").to_pylist(), batch.column("block")):
+                held[bucket].append(block.as_buffer())
+        while held:
+            _, own = held.popitem()
+            yield from function(np.concatenate([from_bytes(block, dtype) for block in own]))
 
     return blocks.repartition(n_buckets(blocks), "bucket").mapInArrow(run, schema)

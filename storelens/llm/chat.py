@@ -21,7 +21,7 @@ from itertools import groupby
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from storelens.llm.packing import default_ranks, encoding
+from storelens.llm.packing import default_ranks, encoder
 
 BUDGET = 1024
 HISTORY = 256
@@ -73,7 +73,7 @@ def windows(turns: Iterator[tuple[str, str]], count, budget: int = BUDGET, histo
         return {
             "window": number, "text": "".join(text), "loss_spans": spans,
             "n_repeated": repeated + (len(system) if number else 0), "tokens": sums[-1] + system_tokens,
-        }
+        }
 
     system_tokens = 0
     for i, (role, text) in enumerate(turns):
@@ -129,10 +129,10 @@ def format_conversations(
     schema = pa.schema([
         ("conv_id", pa.int64()), ("window", pa.int64()), ("text", pa.string()), ("loss_spans", spans),
         ("n_repeated", pa.int64()), ("tokens", pa.int64()),
-    ])
+    ])
 
     def format_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoding(ranks_file).encode_ordinary
+        encode = encoder(ranks_file)
         rows = (
             {"conv_id": conv_id, **window}
             for conv_id, group in groupby(_rows(batches), key=lambda r: r["conv_id"])
@@ -168,12 +168,12 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
         return {
             "n_turns": n_turns, "turns_sha256": turns.hexdigest(), "loss_chars": loss_chars,
             "loss_sha256": loss.hexdigest(), "formatted_chars": chars,
-        }
+        }
 
     schema = pa.schema([
         ("conv_id", pa.int64()), ("n_turns", pa.int64()), ("turns_sha256", pa.string()), ("loss_chars", pa.int64()),
         ("loss_sha256", pa.string()), ("formatted_chars", pa.int64()),
-    ])
+    ])
 
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = ({"conv_id": c, **digest(group)} for c, group in groupby(_rows(batches), key=lambda r: r["conv_id"]))

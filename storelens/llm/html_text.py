@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from storelens.llm.textbytes import chunks
 
 #: A comment, a declaration, or a tag with quoted attribute values.
-MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
+MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*\"|'[^']*')*+)>", re.S)
 #: Elements whose content is no markup, and those never shown as text.
 RAW = {"script", "style", "textarea", "title", "xmp", "iframe", "noembed", "noframes"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
@@ -32,21 +32,28 @@ INLINE = {
     "a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins",
     "kbd", "label", "mark", "q", "ruby", "rb", "rp", "rt", "s", "samp", "small", "span", "strike", "strong", "sub", "sup",
     "time", "tt", "u", "var", "wbr",
-}
+}
 #: Elements that never belong to the main text.
 ASIDE = RAW | {
     "head", "nav", "footer", "aside", "form", "noscript", "template", "svg", "math", "canvas", "audio", "video", "object",
     "button", "select", "dialog", "menu", "dir",
-}
+}
 ASIDE_ROLES = {"navigation", "banner", "complementary", "contentinfo", "search", "dialog", "alertdialog", "alert", "menu", "menubar", "form"}
-#: Words in class and id names of such parts.
+#: Words in class and id names of such parts.  A name counts if all its words are of
+#: these or only tell the part's shape or place: related-posts, but not related-work.
 ASIDE_NAMES = {
     "ad", "ads", "adsense", "advert", "adverts", "advertisement", "advertising", "banner", "breadcrumb", "breadcrumbs",
     "comment", "comments", "commentlist", "consent", "cookie", "cookies", "disqus", "footer", "gdpr", "masthead", "menu",
     "modal", "nav", "navbar", "navigation", "newsletter", "notice", "notices", "pagination", "popup", "promo", "promoted",
     "related", "replies", "respond", "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe",
     "toolbar",
-}
+}
+SHAPES = {
+    "area", "bar", "block", "body", "bottom", "box", "btn", "button", "buttons", "column", "container", "content", "footer",
+    "form", "global", "group", "header", "heading", "inner", "item", "items", "left", "link", "links", "list", "main", "outer",
+    "overlay", "page", "panel", "post", "posts", "articles", "stories", "primary", "right", "row", "secondary", "section",
+    "site", "slot", "thread", "title", "top", "unit", "widget", "wrap", "wrapper",
+}
 #: Elements that can hold a whole article; a region inside a paragraph belongs to the nearest of these.
 HOLDERS = {"article", "main", "section", "div", "td", "body", "html", ""}
 #: Elements that a new block or list item ends if they are left open.
@@ -59,20 +66,22 @@ HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none|aria-hidden\
 
 
 class Node:
-    __slots__ = ("tag", "parent", "depth", "aside")
+    """An element with the nearest one around it, or itself, that is no inline element,
+    and the nearest article or main element, if any."""
+
+    __slots__ = ("tag", "parent", "depth", "aside", "block", "article")
 
     def __init__(self, tag: str, parent: Node | None, aside: bool):
         self.tag, self.parent, self.aside = tag, parent, aside
         self.depth = parent.depth + 1 if parent else 0
+        self.block = parent.block if parent and tag in INLINE else self
+        self.article = self if tag in ("article", "main") else parent.article if parent else None
 
 
 def _is_aside(tag: str, attributes: str, parent: Node) -> bool:
     if parent.aside or tag in ASIDE:
         return True
-    inside = parent
-    while inside.parent and inside.tag not in ("article", "main"):
-        inside = inside.parent
-    if tag == "header" and inside.tag != "article":
+    if tag == "header" and not (parent.article and parent.article.tag == "article"):
         return True
     if not attributes or tag in ("html", "body", "main"):
         return False
@@ -85,11 +94,16 @@ def _is_aside(tag: str, attributes: str, parent: Node) -> bool:
         if kind.lower() == "role":
             if value.lower() in ASIDE_ROLES:
                 return True
-        elif any(word.lower() in ASIDE_NAMES for word in NAME_WORD.findall(LAYOUT.sub(" ", value))):
+        elif any(map(_names_aside, LAYOUT.sub(" ", value).split())):
             return True
     return False
 
 
+def _names_aside(name: str) -> bool:
+    words = {word.lower() for word in NAME_WORD.findall(name)}
+    return not words.isdisjoint(ASIDE_NAMES) and words <= ASIDE_NAMES | SHAPES
+
+
 def read_page(page: str) -> tuple[list[tuple[str, Node]], list[tuple[str, Node]]]:
     """The page's tokens and blocks in order.  A token is a tag name or, for a
     run of text, its words as ``#n``; a block is its text.  Each comes with the
@@ -115,17 +129,27 @@ def read_page(page: str) -> tuple[list[tuple[str, Node]], list[tuple[str, Node]]
             tokens.append((f"#{words}", at))
         if not at.aside:
             if not any(part.strip() for part in block):
-                holder = at
-                while holder.tag in INLINE:
-                    holder = holder.parent
-                block_node = holder
+                block_node = at.block
             block.append(text)
 
+    # Nothing after the last > can be a tag, so no search has to run to the end in vain.
+    page, tail = page[: page.rfind(">") + 1], page[page.rfind(">") + 1 :]
+    open_tags: Counter[str] = Counter()
+
+    def leave(node: Node) -> None:
+        """Ends the elements below ``node``."""
+        nonlocal at
+        while at is not node:
+            open_tags[at.tag] -= 1
+            at = at.parent
+
     position = 0
     while found := MARKUP.search(page, position):
         text_run(page[position : found.start()])
         position = found.end()
         if not found[2]:
+            if found[0].startswith("<!--") and not found[0].endswith("-->"):
+                tail = ""  # the comment goes on to the end
             continue
         tag = found[2].lower()
         tokens.append((tag, at))
@@ -134,42 +158,38 @@ def read_page(page: str) -> tuple[list[tuple[str, Node]], list[tuple[str, Node]]
         elif tag == "br":
             block.append(" ")
         if found[1]:
-            node = at
-            while node.parent and node.tag != tag:
-                node = node.parent
-            if node.parent:
+            if open_tags[tag]:
+                node = at
+                while node.tag != tag:
+                    node = node.parent
                 if node.aside and not node.parent.aside:
                     block.append(" " if block else "")
-                at = node.parent
+                leave(node.parent)
         elif tag not in VOID:
             if tag in ENDS_ITSELF or tag not in INLINE:
                 while at.tag in INLINE or at.tag == "p" or (tag in ENDS_ITSELF and at.tag == tag):
                     if at.tag in INLINE and not _closes(at, tag):
                         break
-                    at = at.parent
+                    leave(at.parent)
             at = Node(tag, at, _is_aside(tag, found[3], at))
+            open_tags[tag] += 1
             if tag in RAW and not found[3].endswith("/"):
                 end = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I).search(page, position)
                 position = end.end() if end else len(page)
-                at = at.parent
-    text_run(page[position:])
+                tail = tail if end else ""
+                leave(at.parent)
+    text_run(page[position:] + re.split("<[!?]", tail, maxsplit=1)[0])
     end_block()
     return tokens, blocks
 
 
 def _closes(inline: Node, tag: str) -> bool:
     """Whether an inline element left open stands in a paragraph that ``tag`` ends."""
-    while inline.tag in INLINE:
-        inline = inline.parent
-    return inline.tag == "p" or (tag in ENDS_ITSELF and inline.tag == tag)
+    return inline.block.tag == "p" or (tag in ENDS_ITSELF and inline.block.tag == tag)
 
 
-def _in_article(node: Node | None) -> bool:
-    while node:
-        if node.tag == "article":
-            return not node.aside
-        node = node.parent
-    return False
+def _in_article(node: Node) -> bool:
+    return node.article is not None and node.article.tag == "article" and not node.article.aside
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -194,7 +214,7 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 KNOWN = INLINE | ASIDE | VOID | ENDS_ITSELF | {
     "article", "main", "section", "div", "body", "html", "header", "ul", "ol", "dl", "table", "thead", "tbody", "tfoot",
     "caption", "figure", "figcaption", "blockquote", "pre", "address", "details", "summary", "hgroup", "fieldset",
-}
+}
 OTHER = -1.0
 
 
@@ -246,28 +266,26 @@ def main_text(page: str | None, weights: dict[str, float]) -> str:
     nodes = [node for token, node in tokens[first : last + 1] if token[0] == "#" and not node.aside]
     if not nodes:
         return ""
-    holder = nodes[0]
-    for node in nodes[1:]:
-        while node.depth > holder.depth:
-            node = node.parent
-        while holder is not node:
-            if holder.depth > node.depth:
-                holder = holder.parent
-            elif holder.depth < node.depth:
-                node = node.parent
-            else:
-                holder, node = holder.parent, node.parent
+    # An element's content lies together, so what holds both ends holds all between.
+    holder, other = nodes[0], nodes[-1]
+    while holder is not other:
+        if holder.depth >= other.depth:
+            holder = holder.parent
+        else:
+            other = other.parent
     while holder.tag not in HOLDERS:
         holder = holder.parent
-    article = holder
-    while article and article.tag not in ("article", "main"):
-        article = article.parent
-    holder = article or holder
+    holder = holder.article or holder
+    known = {holder: True}
 
     def within(node: Node) -> bool:
-        while node.depth > holder.depth:
+        path = []
+        while node not in known and node.depth > holder.depth:
+            path.append(node)
             node = node.parent
-        return node is holder
+        inside = known.get(node, False)
+        known.update(dict.fromkeys(path, inside))
+        return inside
 
     return "\n\n".join(text for text, node in blocks if within(node))
 

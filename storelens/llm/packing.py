@@ -15,7 +15,8 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -33,14 +34,15 @@ ROWS = 4096
 #: How byte-level BPE splits a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+SPECIAL = "<|endoftext|>"
+
 SCHEMA = "doc_id long, start long, length long, token_ids binary, doc_tokens long, sequence_id long, offset long"
 
 _encodings: dict[str, object] = {}
 
 
 def encoding(ranks_file: str):
-    """The byte-level BPE of a rank file, loaded once per process.  Strings of
-    special tokens inside a text are ordinary text."""
+    """The byte-level BPE of a rank file, loaded once per process."""
     if ranks_file not in _encodings:
         import tiktoken
 
@@ -50,6 +52,36 @@ def encoding(ranks_file: str):
     return _encodings[ranks_file]
 
 
+@lru_cache
+def _tokenizer(ranks_file: str, special: bool):
+    """The same vocabulary in the tokenizers library, from the file beside the ranks."""
+    from tokenizers import Tokenizer
+
+    found = Tokenizer.from_file(f"{os.path.splitext(ranks_file)[0]}.json")
+    found.encode_special_tokens = not special
+    return found
+
+
+def encoder(ranks_file: str, special: bool = False) -> Callable[[str], np.ndarray]:
+    """A function from a text to its ids.  ``special`` makes the string of the special
+    token its one id; otherwise it is ordinary text.
+
+    The rank file's encoder is the fast one, but it gives up on a run of about a
+    million blanks.  Such texts, and those with a special token, go through the
+    tokenizers library."""
+    fast = encoding(ranks_file).encode_to_numpy
+
+    def encode(text: str) -> np.ndarray:
+        if not (special and SPECIAL in text):
+            try:
+                return fast(text, allowed_special=set(), disallowed_special=())
+            except ValueError:
+                pass
+        return np.array(_tokenizer(ranks_file, special).encode(text, add_special_tokens=False).ids, np.uint32)
+
+    return encode
+
+
 def default_ranks() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
@@ -117,7 +149,7 @@ class Packer:
 
 
 def _pack_batches(batches: Iterator[pa.RecordBatch], ranks_file: str, size: int) -> Iterator[pa.RecordBatch]:
-    encode = encoding(ranks_file).encode_to_numpy
+    encode = encoder(ranks_file, special=True)
     packer = Packer(size)
     first = TaskContext.get().partitionId() << 40
     names = [field.split()[0] for field in SCHEMA.split(", ")]
@@ -126,7 +158,7 @@ def _pack_batches(batches: Iterator[pa.RecordBatch], ranks_file: str, size: int)
     def windows() -> Iterator[list[tuple]]:
         for batch in chunks(batches):
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                ids = encode(text, allowed_special=set(), disallowed_special=()) if text else np.empty(0, np.uint32)
+                ids = encode(text) if text else np.empty(0, np.uint32)
                 yield from packer.add(doc_id, np.append(ids, END_ID).astype("<u4"))
         yield from packer.close()
 

@@ -1,7 +1,8 @@
 """Token counts that follow edits without encoding a text anew.
 
 A document is cut into leaves of some hundred characters at places that no token
-can span: a single space between two other characters.  A segment tree over the
+can span: before a single space between two other characters, and between a
+letter and a digit, mark or sign, so that texts without spaces have places too.  A segment tree over the
 leaves holds characters and tokens of every subtree.  An edit descends to the
 leaves that it touches; only they are encoded again, with as many neighbours as
 it takes to have such a place on either side, and the sums above are updated.
@@ -9,20 +10,20 @@ it takes to have such a place on either side, and the sums above are updated.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storelens.llm.packing import default_ranks, encoding
+from storelens.llm.packing import default_ranks, encoder
 from storelens.llm.textbytes import chunks
 
 LEAF_CHARS = 256
 #: A leaf that has grown to this is cut anew, with the whole tree.
 MAX_LEAF_CHARS = 16 * LEAF_CHARS
-_CUT = re.compile(r"(?<=\S) (?=\S)")
+_CUT = regex.compile(r"(?<=\S) (?=\S)|(?<=\p{L})(?=[^\s\p{L}])")
 
 
 def leaves(text: str, size: int = LEAF_CHARS) -> Iterator[str]:
@@ -113,7 +114,7 @@ class TokenTree:
 
     @staticmethod
     def _cuts(left: str, right: str) -> bool:
-        return bool(left and not left[-1].isspace() and right[:1] == " " and right[1:2] and not right[1].isspace())
+        return bool(left and _CUT.match(left[-1] + right[:2], 1))
 
 
 def count_edited(docs: DataFrame, edits: DataFrame, ranks_file: str | None = None) -> DataFrame:
@@ -130,7 +131,7 @@ def count_edited(docs: DataFrame, edits: DataFrame, ranks_file: str | None = Non
     ranks_file = ranks_file or default_ranks()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoding(ranks_file).encode_ordinary
+        encode = encoder(ranks_file)
         for batch in chunks(batches):
             rows = []
             for doc_id, text, changes in zip(*(column.to_pylist() for column in batch.columns)):

@@ -12,15 +12,15 @@ from tokenizers import Tokenizer
 
 from storelens.llm import (
     components, decontamination, jaccard, language_id, language_model, packing, quality, sharding, token_counts,
-)
+)
 from tests.conftest import sf_dir
 
 SCHEMA = "doc_id long, text string, size string, shard string, lang string, held_out boolean"
 #: Made-up texts: null, empty, blank, short, repeated, unusual white space and long.
 ODD = [
     None, "", " \n\t ", "one", "One two three", "a b c d e f " * 30, "x y  z\r\n\r\nw   v", "é" * 3000,
-    " " * 20_000 + "end", "q" * 20_000, "### $$$ %%% &&& " * 9, "same line of text here\n" * 12, "One two three", "\U0001f600 ok 12345",
-]
+    " " * 20_000 + "end", " " * 2_000_000 + "end", "a <|endoftext|> b", "q" * 20_000, "### $$$ %%% &&& " * 9, "same line of text here\n" * 12, "One two three", "\U0001f600 ok 12345",
+]
 
 
 def words(text, fold=True):
@@ -68,13 +68,12 @@ def test_quality_keeps_good_documents(spark, documents):
         quality.quality_rules(docs).where("n_words >= 10").join(labels, "doc_id").groupBy("quality").agg({"kept": "count_if"})
         .join(quality.quality_rules(docs).where("n_words >= 10").join(labels, "doc_id").groupBy("quality").count(), "quality")
         .selectExpr("quality", "`count_if(kept)` / count").collect()
-    )
+    )
     assert shares[1] > 0.98 and shares[0] < 0.05
 
 
 def test_packing_is_a_round_trip(odd, documents):
     plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    plain.encode_special_tokens = True
     for docs in (odd, documents):
         pieces = packing.pack(docs).collect()
         by_doc, by_window = defaultdict(list), defaultdict(list)
@@ -366,7 +365,7 @@ def test_gradients_match_finite_differences():
 
 
 def test_edited_counts_equal_a_new_count():
-    encode = packing.encoding(packing.default_ranks()).encode_ordinary
+    encode = packing.encoder(packing.default_ranks())
     count = lambda text: len(encode(text))
     rng = np.random.default_rng(4)
     bits = ["a", " ", "  ", "\n", " ", "word ", " next", "é", "'s", "12", "\n\n x", "." * 9, "long text to insert " * 40]
@@ -381,11 +380,21 @@ def test_edited_counts_equal_a_new_count():
         assert tree.text == text and tree.n_tokens == count(text)
 
 
+def test_an_edit_of_a_text_without_spaces_encodes_little():
+    encode = packing.encoder(packing.default_ranks())
+    text = "水流过山谷，鸟在树上唱歌。" * 1500  # made up: water, valley, birds
+    tree = token_counts.TokenTree(text, lambda part: len(encode(part)))
+    assert tree.n_tokens == len(encode(text))
+    tree.encoded_chars = 0
+    tree.edit(9000, 9002, "雨")
+    assert tree.n_tokens == len(encode(text[:9000] + "雨" + text[9002:])) and tree.encoded_chars < 1500
+
+
 def test_edits_of_a_table(spark, odd):
     edits = spark.createDataFrame([(4, 1, 0, 3, "Two"), (4, 2, 99, 99, " four"), (0, 1, None, None, "new"), (77, 1, 0, 0, "x"), (3, 1, 0, 9, None)],
-                                  "doc_id long, step int, start long, end long, replacement string")
+                                  "doc_id long, step int, start long, end long, replacement string")
     rows = {r.doc_id: r for r in token_counts.count_edited(odd, edits).collect()}
-    encode = packing.encoding(packing.default_ranks()).encode_ordinary
+    encode = packing.encoder(packing.default_ranks())
     now = {i: t or "" for i, t in enumerate(ODD)} | {4: "Two two three four", 0: "new", 3: ""}
     assert {i: (r.n_tokens, r.n_chars) for i, r in rows.items()} == {i: (len(encode(t)), len(t)) for i, t in now.items()}
 

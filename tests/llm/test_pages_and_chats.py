@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import time
 
 from hypothesis import given
 from hypothesis import strategies as st
@@ -32,11 +33,28 @@ def test_main_text_without_an_article_element():
     assert html_text.main_text(page, WEIGHTS) == f"Head\n\n{LONG}\n\n{LONG}"
 
 
+def test_names_that_only_contain_a_word_for_menus_keep_their_text():
+    names = ["related-work", "ad-hoc-analysis", "social-history", "notice-period", "recipe-menu"]
+    parts = "".join(f'<div class="{name}"><p>{name}: {LONG}</p></div>' for name in names)
+    others = '<div class="related-posts"><p>Read this too</p></div><div id="navMenu">Home</div><div class="x share-buttons">Tell all</div>'
+    page = f"<body><article><h1>Head</h1>{parts}{others}</article></body>"
+    assert html_text.main_text(page, WEIGHTS) == "\n\n".join(["Head", *(f"{name}: {LONG}" for name in names)])
+
+
+def test_time_grows_with_the_page_only():
+    n = 100_000
+    pages = ["<div>" * n + LONG, "<a " * n, "<b>" * n + "<div></span></div>" * n + LONG, "<div>" * n + "<p>word</p></i>" * n, "<!-- " * n, "</p>" * n]
+    for page in pages:
+        begin = time.process_time()
+        html_text.main_text(page, WEIGHTS)
+        assert time.process_time() - begin < 10  # seconds; a quadratic reader takes minutes
+
+
 def test_odd_pages(spark):
-    pages = ["", None, "just words", "<p>cut off in a <b", "<nav>menu</nav>", "<p>" * 3000 + "deep", "a < b & c"]
+    pages = ["", None, "just words", "<p>cut off in a <b", "<nav>menu</nav>", "<p>" * 3000 + "deep", "a < b & c", "x <!-- a > b", "<i>x</i> y <!-- b"]
     frame = spark.createDataFrame([(i, None, p) for i, p in enumerate(pages)], "page_id long, url string, html string")
     texts = {r.page_id: r.text for r in html_text.extract_text(frame, html_text.learn_weights(frame)).collect()}
-    assert texts == {0: "", 1: "", 2: "just words", 3: "cut off in a <b", 4: "", 5: "deep", 6: "a < b & c"}
+    assert texts == {0: "", 1: "", 2: "just words", 3: "cut off in a <b", 4: "", 5: "deep", 6: "a < b & c", 7: "x", 8: "x y"}
 
 
 def test_tags_of_menus_cost_more_than_those_of_articles(spark):
@@ -81,3 +99,17 @@ def test_pipeline_stages_pass_on_documents(spark):
     kept = docs.count()
     assert 0.6 * count < kept < count
     assert corpus_pipeline.run(spark, base).select("doc_id").distinct().count() == kept
+
+
+def test_pipeline_stages_take_odd_documents(spark):
+    """Null and repeated rows, clashing names, no language at all, and an empty table."""
+    text = "Many rivers bend towards the northern valley where old farmers keep their bees and sell honey."
+    rows = [(1, text, None, 1, 2), (2, text, None, 1, 2), (2, text, None, 1, 2), (3, None, None, 1, 2), (None, text, None, 1, 2), (4, "", None, 1, 2)]
+    schema = "doc_id long, text string, lang string, _kept int, component_id int"
+    for made, kept in ((rows, {1}), ([], set())):
+        docs = spark.createDataFrame(made, schema)
+        for name, stage in corpus_pipeline.STAGES[:-1]:
+            docs = stage(spark, docs, sf_dir("sf0.001"))
+            assert docs.columns == ["doc_id", "text", "lang", "_kept", "component_id"], name
+        assert {r.doc_id for r in docs.collect()} == kept
+        assert {r.doc_id for r in corpus_pipeline.packed(spark, docs, "").collect()} == kept
