@@ -21,7 +21,7 @@ MIN_LANGUAGE_SCORE = 0.5
 
 def _keep(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose doc_id is in ``ids``."""
-    return docs.join(ids.select(F.col("doc_id").alias("_kept")), F.col("doc_id") == F.col("_kept"), "left_semi")
+    return docs.join(ids.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -30,8 +30,12 @@ def good_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFra
 
 
 def known_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drops documents without letters or in no language that the corpus knows."""
-    found = language_id.identify(docs, language_id.train(docs))
+    """Drops documents without letters or in no language that the corpus knows.  Where
+    no document names its language there is none to know, and all stay."""
+    network = language_id.train(docs)
+    if network is None:
+        return docs
+    found = language_id.identify(docs, network)
     return _keep(docs, found.where((F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)))
 
 
@@ -43,8 +47,8 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str)
 def without_benchmark(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drops documents that repeat a benchmark passage."""
     benchmark = spark.read.parquet(f"{base_dir.rstrip('/')}/benchmark.parquet")
-    leaks = decontamination.find_passages(docs, benchmark).select(F.col("doc_id").alias("_leak"))
-    return docs.join(leaks, F.col("doc_id") == F.col("_leak"), "left_anti")
+    leaks = decontamination.find_passages(docs, benchmark).select("doc_id")
+    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

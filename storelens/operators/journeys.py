@@ -16,7 +16,7 @@ from storelens.functions.bands import UNKNOWN_AGE
 from storelens.functions.rates import percent_half_up, ratio
 from storelens.operators.rewards import (
     CLEAN_CTE, COMPLETED, HOURS_PER_DAY, RECEIVED, TRANSACTION, VIEWED, customer_segments,
-)
+)
 from storelens.sources.schemas import AMOUNT
 
 COMPLETED_AFTER_VIEW = "completed after view"
@@ -123,7 +123,7 @@ def offer_targeting_plan(journeys: DataFrame, customers: DataFrame) -> DataFrame
         return (
             F.when(exact(a, b) > exact(b, a), -1).when(exact(a, b) < exact(b, a), 1)
             .when(a["offer_type"] < b["offer_type"], -1).otherwise(1)
-        )
+        )
 
     ranked = F.array_sort(F.collect_list(F.struct("offer_type", "done", "total")), better_first)
     best = (
