@@ -64,6 +64,7 @@ def pack_blocks(
 
     def packed() -> pa.RecordBatch:
         everything = np.concatenate(held)
+        held.clear()
         everything = combine(everything) if combine else everything
         bucket = bucket_of(everything["key"], buckets)
         everything = everything[np.argsort(bucket, kind="stable")]
@@ -79,7 +80,7 @@ def pack_blocks(
             count += len(entry)
         if count >= size:
             yield packed()
-            held, count = [], 0
+            count = 0
     if held:
         yield packed()
 

@@ -40,7 +40,7 @@ COUNT = np.dtype([("key", "<u8"), ("count", "<u4")])
 TRIPLE = np.dtype([("key", "<u8"), ("rest", "<u4"), ("count", "<u4")])
 END, START = mix(np.array([1, 2], np.uint64))
 #: Tokens whose counts a task adds up before the shuffle.
-GATHERED = 1 << 22
+GATHERED = 1 << 21
 _STATS = "total long, ones long, twos long, threes long, fours long, more long"
 _HIGH = np.uint64(32)
 _BYTE, _THREE_BYTES = np.uint64(8), np.uint64(24)
