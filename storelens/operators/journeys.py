@@ -69,7 +69,7 @@ def offer_journeys(v: DataFrame) -> DataFrame:
     )
 
 
-_JOURNEYS_CTE = CLEAN_CTE + """, receipts AS (
+JOURNEYS_CTE = CLEAN_CTE + """, receipts AS (
   SELECT DISTINCT customer_id, offer_id, offer_type, duration, time AS received_time
   FROM clean WHERE event = 'offer received' AND offer_type IS NOT NULL
 ), opened AS (
@@ -91,7 +91,7 @@ _JOURNEYS_CTE = CLEAN_CTE + """, receipts AS (
   FROM firsts
 )"""
 
-OFFER_JOURNEYS_SQL = "WITH " + _JOURNEYS_CTE + "\nSELECT * FROM journeys"
+OFFER_JOURNEYS_SQL = "WITH " + JOURNEYS_CTE + "\nSELECT * FROM journeys"
 
 
 def targeting_segments(customers: DataFrame) -> DataFrame:
@@ -138,7 +138,7 @@ def offer_targeting_plan(journeys: DataFrame, customers: DataFrame) -> DataFrame
 
 OFFER_TARGETING_PLAN_SQL = (
     "WITH "
-    + _JOURNEYS_CTE
+    + JOURNEYS_CTE
     + """, m AS (
   SELECT customer_id,
          CASE WHEN age = 118 THEN NULL WHEN age < 29 THEN 'Gen Z (<29 tahun)' WHEN age <= 40 THEN 'Gen Millenial (29-40)'
@@ -216,7 +216,7 @@ def offer_spend_lift(v: DataFrame, journeys: DataFrame) -> DataFrame:
 
 OFFER_SPEND_LIFT_SQL = (
     "WITH "
-    + _JOURNEYS_CTE
+    + JOURNEYS_CTE
     + """, hours AS (
   SELECT UNNEST(range(lo, hi + 1)) AS h FROM (SELECT MIN(time) AS lo, MAX(time) AS hi FROM clean)
 ), grid AS (

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.operators import journeys as J
-from storelens.operators import quality
+from storelens.operators import quality, reach
 from storelens.operators import rewards as R
 from storelens.session import job_dir
 from storelens.sources.clean_events import read_clean, write_by_day
@@ -264,3 +264,15 @@ def offer_spend_lift(spark: SparkSession, base_dir: str) -> DataFrame:
     """Reads the events several times, so the clean table is stored first."""
     cleaned = prepare_clean_events(*tables(spark, base_dir), job_dir(spark, base_dir, "rewards", "spend_lift_events"))
     return J.offer_spend_lift(cleaned, J.offer_journeys(cleaned))
+
+
+def offer_completion_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    events, customers, _ = tables(spark, base_dir)
+    hours = events.groupBy("customer_id").agg(F.max("time").alias("time"))
+    last = R.of_known_members(hours, customers).agg(F.max("time")).scalar()
+    return reach.offer_completion_curve(received_offers(spark, base_dir), last)
+
+
+def channel_reach(spark: SparkSession, base_dir: str) -> DataFrame:
+    _, customers, offers = tables(spark, base_dir)
+    return reach.channel_reach(received_offers(spark, base_dir), customers, offers)

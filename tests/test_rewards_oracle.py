@@ -6,6 +6,7 @@ from __future__ import annotations
 import pytest
 
 from storelens.operators import journeys as J
+from storelens.operators import reach
 from storelens.operators import rewards as R
 from storelens.plans import rewards as jobs
 from tests.compare import assert_same
@@ -23,6 +24,8 @@ CASES = [
     ("customer_segments", R.CUSTOMER_SEGMENTS_SQL),
     ("loyal_segments_by_gender", R.LOYAL_SEGMENTS_BY_GENDER_SQL),
     ("unseen_completions_by_type", R.UNSEEN_COMPLETIONS_BY_TYPE_SQL),
+    ("offer_completion_curve", reach.OFFER_COMPLETION_CURVE_SQL),
+    ("channel_reach", reach.CHANNEL_REACH_SQL),
     ("completed_offers_by_type", R.COMPLETED_OFFERS_BY_TYPE_SQL),
     ("offer_completion_rate", R.OFFER_COMPLETION_RATE_SQL),
     ("offer_funnel_by_type", R.OFFER_FUNNEL_BY_TYPE_SQL),
