@@ -8,8 +8,8 @@ number of shuffle partitions, so a bucket's share falls as that grows.
 
 Entries are structured arrays with an unsigned 64-bit field ``key``, whose upper
 half deals the buckets.  A block holds the first bytes of all entries, then all
-second bytes and so on: the high bytes of sorted keys and of counts hardly change,
-which the shuffle's compression likes.
+second bytes and so on, compressed: the high bytes of sorted keys and of counts
+hardly change, and those of words follow how often the words come.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 
 BLOCK_SCHEMA = "bucket int, block binary"
@@ -36,11 +37,11 @@ def bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:
 
 
 def to_bytes(entries: np.ndarray) -> bytes:
-    return entries.view("u1").reshape(len(entries), -1).T.tobytes()
+    return zstandard.compress(entries.view("u1").reshape(len(entries), -1).T.tobytes(), 1)
 
 
 def from_bytes(block: bytes, dtype: np.dtype) -> np.ndarray:
-    lanes = np.frombuffer(block, "u1").reshape(dtype.itemsize, -1)
+    lanes = np.frombuffer(zstandard.decompress(block), "u1").reshape(dtype.itemsize, -1)
     return np.ascontiguousarray(lanes.T).view(dtype).reshape(-1)
 
 
