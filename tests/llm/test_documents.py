@@ -169,8 +169,8 @@ def test_near_duplicates_match_brute_force(spark, odd):
                 copy[at] = f"W{rng.integers(0, 3000)}"
             texts[len(texts)] = " ".join(copy)
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
-    for n, num, den in ((4, 85, 100), (5, 80, 100)):
-        found = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard.similar_groups(docs, n, num, den).collect()}
+    for n, num, den, exact in ((4, 85, 100, False), (5, 80, 100, False), (4, 85, 100, True)):
+        found = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard.similar_groups(docs, n, num, den, exact).collect()}
         assert found == brute_groups(texts, n, num, den)
 
 
@@ -186,21 +186,38 @@ def test_copies_of_a_text_send_their_keys_once(spark, monkeypatch):
     assert {r.component_id for r in jaccard.similar_groups(copies).collect()} == {0}
 
 
-def test_similar_small_sets_share_a_key():
+def ties(sets, similarity):
+    """The pairs of sets that become candidates."""
+    entries = np.concatenate([jaccard.sketch_keys(s, similarity) for s in sets])
+    return [] if not len(entries) else [tuple(r.values()) for batch in jaccard._shared_keys(entries) for r in batch.to_pylist()]
+
+
+@pytest.mark.parametrize("exact", [False, True])
+def test_similar_sets_become_candidates(exact):
     """Pairs of random sets that are only just similar."""
     rng = np.random.default_rng(8)
     for num, den in ((85, 100), (80, 100)):
-        similarity = jaccard.Similarity(num, den)
-        for a in range(1, 25):
-            for b in range(a, a * den // num + 1):
+        similarity = jaccard.Similarity(num, den, exact)
+        for a in (*range(1, 25), 150, 170, 300, 1000, 3000):
+            for b in range(a, a * den // num + 1, 1 + a // 12):
                 common = next(c for c in range(1, a + 1) if c == a or similarity.similar(c, a, b))
                 if common == b:
                     continue  # equal sets are one set
                 for _ in range(20):
                     all_of = rng.integers(0, 1 << 63, a + b - common, dtype=np.uint64)
                     one, other = np.sort(all_of[:a]), np.sort(np.append(all_of[:common], all_of[a:]))
-                    keys = [jaccard.sketch_keys(s, similarity) for s in (one, other)]
-                    assert len(np.intersect1d(*keys)), (num, a, b, common)
+                    assert ties((one, other), similarity), (num, a, b, common)
+
+
+def test_pages_of_one_template_are_no_candidates():
+    """Made-up pages that share half of their shingles: four times the pages bring no large cluster."""
+    rng = np.random.default_rng(3)
+    similarity = jaccard.Similarity(80, 100)
+    for size in (60, 200, 900):
+        template = rng.integers(0, 1 << 63, size // 2, dtype=np.uint64)
+        for pages in (250, 1000):
+            own = rng.integers(0, 1 << 63, (pages, size - size // 2), dtype=np.uint64)
+            assert len(ties([np.unique(np.append(template, x)) for x in own], similarity)) <= pages // 50
 
 
 def test_large_clusters_are_compared_in_blocks(spark, monkeypatch):
