@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storelens.functions.rates import mean
+from storelens.functions.rates import mean, ratio
 from storelens.functions.text import city_from_address, rupiah_label, strip_whitespace
 
 COMPLETED = "completed"
@@ -192,6 +192,45 @@ SELECT *, CAST(RANK() OVER (PARTITION BY city ORDER BY total_sales DESC) AS INTE
 )
 
 
+def city_product_gaps(prepared: DataFrame) -> DataFrame:
+    """Every city and product: the revenue beside what it would be if the city divided
+    its spending among products as all other cities together do.  An index below
+    100 means that the city buys less of the product than they do."""
+    sold = _completed(prepared).dropna(subset=["product_name", "total_sales"]).groupBy("city", "product_name").agg(_money_total().alias("_own"))
+    # One entry per product of the catalogue.
+    products = sold.groupBy("product_name").agg(F.sum("_own").alias("_product"))
+    catalogue = products.agg(F.collect_list(F.struct("product_name", "_product"))).scalar()
+    cities = sold.groupBy("city").agg(F.sum("_own").alias("_city")).withColumn("_all", sold.agg(F.sum("_own")).scalar())
+    every = cities.select("*", F.inline(catalogue)).join(sold, ["city", "product_name"], "left")
+    own = F.coalesce("_own", F.lit(0)).cast(MONEY_SUM)
+    others = ratio(F.col("_product") - F.col("total_sales"), F.col("_all") - F.col("_city"))
+    return (
+        every.withColumn("total_sales", own)
+        .withColumn("expected_sales", F.col("_city").cast("double") * others)
+        .select("city", "product_name", "total_sales", "expected_sales", (100 * ratio("total_sales", "expected_sales")).alias("sales_index"))
+    )
+
+
+CITY_PRODUCT_GAPS_SQL = (
+    "WITH "
+    + _PREP_CTE
+    + """, o AS (SELECT city, product_name AS p, total_sales AS t FROM prep
+         WHERE status = 'completed' AND product_name IS NOT NULL AND total_sales IS NOT NULL),
+g AS (
+  SELECT c.city, q.p AS product_name, CAST(COALESCE((SELECT SUM(t) FROM o WHERE o.city = c.city AND o.p = q.p), 0) AS DECIMAL(28,2)) AS total_sales,
+         (SELECT SUM(t) FROM o WHERE o.city = c.city) AS whole,
+         (SELECT SUM(t) FROM o WHERE o.city <> c.city AND o.p = q.p) AS elsewhere,
+         (SELECT SUM(t) FROM o WHERE o.city <> c.city) AS whole_elsewhere
+  FROM (SELECT DISTINCT city FROM o) c CROSS JOIN (SELECT DISTINCT p FROM o) q
+), e AS (
+  SELECT city, product_name, total_sales,
+         CAST(whole AS DOUBLE) * CAST(COALESCE(elsewhere, 0) AS DOUBLE) / NULLIF(CAST(whole_elsewhere AS DOUBLE), 0) AS expected_sales FROM g
+)
+SELECT *, 100.0 * CAST(total_sales AS DOUBLE) / NULLIF(expected_sales, 0) AS sales_index FROM e
+"""
+)
+
+
 def city_revenue_labels(prepared: DataFrame) -> DataFrame:
     """``revenue_by_city`` with a short rupiah label per city."""
     return revenue_by_city(prepared).withColumn("label", rupiah_label(F.col("total_sales")))

@@ -160,5 +160,9 @@ def furniture_sales_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return sales_report(spark, raw_orders(spark, base_dir), job_dir(spark, base_dir, "furniture", "report"))
 
 
+def city_product_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    return Fu.city_product_gaps(prepared(spark, base_dir))
+
+
 def city_revenue_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     return Fu.city_revenue_trend(prepared(spark, base_dir))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from storelens.operators import baskets
 from storelens.operators import customers as C
 from storelens.operators import kitchen as K
-from storelens.operators import quality, value_groups
+from storelens.operators import quality, stock, value_groups
 from storelens.session import job_dir
 from storelens.sources.schemas import KITCHEN_ORDERS
 from storelens.sources.sinks import write_parquet_tables
@@ -198,5 +198,17 @@ def product_bundles(spark: SparkSession, base_dir: str) -> DataFrame:
     return baskets.product_bundles(orders(spark, base_dir))
 
 
+def stock_levels(spark: SparkSession, base_dir: str) -> DataFrame:
+    return stock.stock_levels(orders(spark, base_dir))
+
+
+def refund_alarms(spark: SparkSession, base_dir: str) -> DataFrame:
+    return stock.refund_alarms(orders(spark, base_dir))
+
+
+def repurchase_after_refund(spark: SparkSession, base_dir: str) -> DataFrame:
+    return stock.repurchase_after_refund(orders(spark, base_dir))
+
+
 def customer_value_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     return value_groups.customer_value_groups(orders(spark, base_dir), job_dir(spark, base_dir, "kitchen", "value_groups"))

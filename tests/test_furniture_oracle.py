@@ -34,6 +34,7 @@ CASES = [
     ("unknown_address_count", Fu.UNKNOWN_ADDRESS_COUNT_SQL),
     ("profile_columns", PROFILE_SQL),
     ("revenue_by_district", Fu.REVENUE_BY_DISTRICT_SQL),
+    ("city_product_gaps", Fu.CITY_PRODUCT_GAPS_SQL),
     ("city_revenue_trend", Fu.CITY_REVENUE_TREND_SQL),
     ("revenue_by_city", Fu.REVENUE_BY_CITY_SQL),
     ("city_revenue_labels", Fu.CITY_REVENUE_LABELS_SQL),

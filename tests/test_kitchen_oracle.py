@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from storelens.operators import baskets
+from storelens.operators import baskets, stock
 from storelens.operators import customers as C
 from storelens.operators import kitchen as K
 from storelens.plans import kitchen as jobs
@@ -41,6 +41,9 @@ CASES = [
     ("free_shipping_cost", C.FREE_SHIPPING_COST_SQL),
     ("weekly_demand_forecast", C.WEEKLY_DEMAND_FORECAST_SQL),
     ("product_bundles", baskets.PRODUCT_BUNDLES_SQL),
+    ("stock_levels", stock.STOCK_LEVELS_SQL),
+    ("refund_alarms", stock.REFUND_ALARMS_SQL),
+    ("repurchase_after_refund", stock.REPURCHASE_AFTER_REFUND_SQL),
 ]
 
 
