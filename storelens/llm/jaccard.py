@@ -1,14 +1,16 @@
-"""Near-duplicate documents: an n-gram Jaccard join by parity sketches.
+"""Near-duplicate documents: an exact n-gram Jaccard join by parity sketches.
 
 A document is its set of word shingles.  Two sets with a high enough Jaccard
 similarity differ in at most D shingles, where D follows from their sizes.  A
-parity sketch deals the shingles by hash into D + 1 parts and XORs the hashes
-in each; one differing shingle changes one part, so the number of differing
-parts is at most the number of differing shingles, and a similar pair agrees in
-one part at least.  The parts are the join keys, per band of set sizes.
+parity sketch deals the shingles by hash into more than D parts and XORs the hashes
+in each; one differing shingle changes one part, so a similar pair differs in D
+parts at most.  All parts have one order, those with the most shingles first.  The
+first part on which a pair agrees has at most D others before it in either set, so
+the first D + 1 parts of every set are its join keys, per band of set sizes.  No
+similar pair is without a common key, whatever its texts are.
 
 1. Equal sets become one: all copies of a text share a set id.
-2. Sets that agree in a part are candidates.  Each key carries a short bit sketch
+2. Sets that agree in a key are candidates.  Each key carries a short bit sketch
    of its set; per key, sets are tied if their sketches are close, directly or
    through others, and the tied sets form clusters.  So pages of one template,
    which agree in some parts by chance, don't end up in one large cluster.
@@ -17,14 +19,14 @@ one part at least.  The parts are the join keys, per band of set sizes.
    that is already connected needs no comparison, and only links that connect
    something are returned.  Large clusters are compared in blocks.
 
-Parts with fewer than ``MIN_SHINGLES`` shingles are no keys, as unrelated texts
-would meet there; ``exact`` keeps them, for tables small enough to compare nearly
-all sets with each other.  The hashes deal the differing shingles at random, so a
-similar pair agrees in about a third of its parts; small sets, which have few
-parts, are dealt many times.  The chance to miss a pair at the threshold is
-below one in a hundred thousand, and far less above it.  Sets so small that similar ones
-differ in one shingle at most need no chance: their keys are the parity of the
-whole set and that of the set without each one of its shingles.
+A short bit sketch can't tell many differing shingles.  Large sets are therefore cut
+into slices by hash: of S slices, one at least has no more than D / S of the differing
+shingles.  Each slice has its own parts, keys and bit sketch.
+
+There are more parts than keys, so that those with few shingles, where unrelated texts
+would meet, are seldom keys.  Sets so small that similar ones differ in one shingle at
+most have other keys: the parity of the whole set and that of the set without each one
+of its shingles.
 """
 
 from __future__ import annotations
@@ -44,18 +46,13 @@ from storelens.llm.components import connected_components
 from storelens.llm.storage import stored
 from storelens.llm.textbytes import chunks, hash_spans, mix, ngram_hashes, text_bytes, word_spans
 
-MIN_SHINGLES = 3
-#: Estimated chance to miss a pair at the threshold, from which the number of deals
-#: follows.  The estimate is high: random sets miss less than 3 in a million.
-MISSED = 1e-3
+#: Parts for each key.
+PARTS_PER_KEY = 1.35
 #: Sets of one block; two blocks are compared in one task.
 BLOCK_SETS = 4096
-#: The bit sketch beside a key: 64-bit words, and how many differing shingles it can
-#: tell well.  Sets that may differ in more are cut into slices by hash, and a key has
-#: the sketch of one of the first.
+#: The bit sketch beside a key: 64-bit words, and how many differing shingles it can tell well.
 SKETCH = ["w0", "w1", "w2"]
 SLICE_DIFFERENT = 36
-SLICES = 8
 KEY = np.dtype([("key", "<u8"), ("set", "<i8"), *((w, "<u8") for w in SKETCH), ("most", "u1")])
 
 
@@ -80,8 +77,9 @@ def set_id(shingles: np.ndarray) -> int:
 class Similarity:
     """The threshold num / den and what it means for sets of given sizes."""
 
-    def __init__(self, num: int, den: int, exact: bool = False):
-        self.num, self.den, self.exact = num, den, exact
+    def __init__(self, num: int, den: int, exact: bool = True):
+        """``exact`` makes no difference: no similar pair is missed either way."""
+        self.num, self.den = num, den
         self.edges = [1]
 
     def most_different(self, a, b):
@@ -91,20 +89,11 @@ class Similarity:
     def similar(self, common: int, a: int, b: int) -> bool:
         return self.den * common >= self.num * (a + b - common)
 
-    @lru_cache
-    def deals(self, size: int, parts: int) -> int:
-        """How often sets of this size are dealt into parts.  A part is a key that
-        a similar set shares if it has enough shingles and none that differ."""
-        if self.exact:
-            return 1
-        common = 2 * self.num / (self.num + self.den) * size / parts
-        thick = 1 - math.exp(-common) * sum(common**n / math.factorial(n) for n in range(MIN_SHINGLES))
-        missed = parts * math.log1p(-thick * (1 - 1 / parts) ** (parts - 1))
-        return math.ceil(math.log(MISSED) / missed)
-
-    def schemes(self, size: int) -> list[tuple[int, int, int]]:
-        """Number, parts and deals of the sketches for a set: that of its own band
-        of sizes, and that of the band below if a similar set can lie there."""
+    @lru_cache(maxsize=1 << 16)
+    def schemes(self, size: int) -> list[tuple[int, int, int, int]]:
+        """How a set is cut for its own band of sizes, and for the band below if a
+        similar set can lie there: the band, its slices, the parts of a slice (0: the
+        set without each one of its shingles) and the shingles in which a slice differs at most."""
         while self.edges[-1] <= size:
             low = self.edges[-1]
             self.edges.append(max(low + 1, low * self.den * self.den // (self.num * self.num)))
@@ -116,61 +105,44 @@ class Similarity:
             largest = self.edges[i + 1] - 1
             if i < band and size * self.num > largest * self.den:
                 continue
-            if different := self.most_different(largest, largest * self.den // self.num):
-                out.append((i, different + 1, self.deals(self.edges[i], different + 1)))
+            different = self.most_different(size, size * self.den // self.num if i == band else largest)
+            most = self.most_different(largest, largest * self.den // self.num)
+            if different:
+                slices = -(-most // SLICE_DIFFERENT)
+                parts = math.ceil(PARTS_PER_KEY * (most // slices + 1)) if most > 1 else 0
+                out.append((i, slices, parts, different // slices))
         return out
 
 
-def _key_sketches(shingles: np.ndarray, slices: int) -> np.ndarray:
-    """Parity sketches of the first slices of a set, one a row."""
-    bits, used = 64 * len(SKETCH), min(slices, SLICES)
-    mixed = mix(shingles)
-    part = (mixed >> np.uint64(32)) * np.uint64(slices) >> np.uint64(32)
-    bit = (part * np.uint64(bits) + mixed % np.uint64(bits))[part < used].astype(np.int64)
-    flips = np.bincount(bit, minlength=used * bits) & 1
-    return np.packbits(flips.astype(np.uint8)).view(np.uint64).reshape(used, -1)
-
-
-@lru_cache
-def _most_bits(different: int, slices: int) -> int:
-    """Bits in which the sketches of sets with up to ``different`` other shingles differ
-    at most.  For slices, one in a hundred pairs at the threshold differs in more;
-    such a pair has other keys, with other slices."""
-    if slices == 1:
-        return min(different, 255)
-    bits = 64 * len(SKETCH)
-    flipped = (1 - math.exp(-2 * different / slices / bits)) / 2
-    return math.ceil(bits * flipped + 2.5 * math.sqrt(bits * flipped * (1 - flipped)))
-
-
 def sketch_keys(shingles: np.ndarray, similarity: Similarity) -> np.ndarray:
-    """Join keys of a set: a hash of each part of its parity sketches."""
+    """Join keys of a set: hashes of the first parts of its parity sketches."""
     out = [np.empty(0, KEY)]
-    size = len(shingles)
-    for band, parts, deals in similarity.schemes(size):
-        if parts == 2:
-            mixed = mix(shingles)
-            whole = np.bitwise_xor.reduce(mixed)
-            keys = mix(np.append(whole ^ mixed, whole) + np.uint64(band))
-        else:
-            deal = np.arange(deals, dtype=np.uint64)[:, None]
-            mixed = mix(shingles ^ mix(deal + np.uint64((band + 1) << 8)))
-            part = ((mixed >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)) + deal * np.uint64(parts)
-            mixed, part = mixed.ravel(), part.ravel().astype(np.int64)
-            sizes = np.bincount(part, minlength=deals * parts)
+    mixed = np.sort(mix(shingles))
+    bits = 64 * len(SKETCH)
+    for band, slices, parts, different in similarity.schemes(len(shingles)):
+        if parts:
+            # In order of the hashes, the shingles of a part are neighbours.
+            part = ((mixed >> np.uint64(32)) * np.uint64(slices * parts) >> np.uint64(32)).astype(np.int64)
+            sizes = np.bincount(part, minlength=slices * parts)
             used = np.flatnonzero(sizes)
             parity = np.zeros(len(sizes), np.uint64)
-            parity[used] = np.bitwise_xor.reduceat(mixed[np.argsort(part, kind="stable")], np.cumsum(sizes)[used] - sizes[used])
-            thick = np.flatnonzero(sizes >= (0 if similarity.exact else MIN_SHINGLES))
-            keys = mix(parity[thick] + mix(thick.astype(np.uint64) + np.uint64(band << 32)))
+            parity[used] = np.bitwise_xor.reduceat(mixed, np.cumsum(sizes)[used] - sizes[used])
+            every = np.arange(len(sizes))
+            keys = mix(parity + mix(every.astype(np.uint64) + np.uint64(band << 32)))
+            first = np.lexsort((keys, -sizes, every // parts)).reshape(slices, parts)[:, : different + 1]
+            keys, own_slice = keys[first.ravel()], np.repeat(np.arange(slices), different + 1)
+            bit = part // parts * bits + (mixed % np.uint64(bits)).astype(np.int64)
+        else:
+            whole = np.bitwise_xor.reduce(mixed)
+            keys = mix(np.append(whole ^ mixed, whole) + np.uint64(band))
+            own_slice = np.zeros(len(keys), np.int64)
+            bit = (mixed % np.uint64(bits)).astype(np.int64)
+        flips = np.bincount(bit, minlength=slices * bits) & 1
+        sketches = np.packbits(flips.astype(np.uint8)).view(np.uint64).reshape(slices, -1)
         entries = np.empty(len(keys), KEY)
-        slices = 1 if similarity.exact else -(-(parts - 1) // SLICE_DIFFERENT)
-        entries["most"] = _most_bits(similarity.most_different(size, size * similarity.den // similarity.num), slices)
-        # Sets that share a key must take the same slice for it.
-        sketches = _key_sketches(shingles, slices)
-        for word, column in zip(SKETCH, sketches[(keys % np.uint64(len(sketches))).astype(np.int64)].T):
+        for word, column in zip(SKETCH, sketches[own_slice].T):
             entries[word] = column
-        entries["key"], entries["set"] = keys, set_id(shingles)
+        entries["key"], entries["set"], entries["most"] = keys, set_id(shingles), different
         out.append(entries)
     return np.concatenate(out)
 
@@ -249,14 +221,14 @@ def find_links(ids: np.ndarray, sets: list[np.ndarray], similarity: Similarity)
     return links
 
 
-def similar_groups(docs: DataFrame, n: int = 5, num: int = 80, den: int = 100, exact: bool = False) -> DataFrame:
+def similar_groups(docs: DataFrame, n: int = 5, num: int = 80, den: int = 100, exact: bool = True) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest doc_id that is
     reachable through documents whose sets have a similarity of num / den or more.
 
     ``docs`` has ``doc_id`` and ``text``; other columns are ignored.  A document
     without words, or with a null text, has no shingles and only itself.
-    Repeated rows stay, with the same result each.  ``exact`` rules out the small
-    chance to miss a link, at a cost that grows with the square of the table.
+    Repeated rows stay, with the same result each.  ``exact`` makes no difference:
+    no link is missed either way.
     """
     docs = docs.selectExpr("cast(doc_id as long) doc_id", "text")
     similarity = Similarity(num, den, exact)

@@ -209,6 +209,19 @@ def test_similar_sets_become_candidates(exact):
                     assert ties((one, other), similarity), (num, a, b, common)
 
 
+def test_no_choice_of_differing_shingles_hides_a_similar_pair():
+    """The differing shingles are made up one by one, each to leave the pair the fewest common keys."""
+    rng = np.random.default_rng(4)
+    similarity = jaccard.Similarity(85, 100)
+    for size in (40, 90, 130, 170):
+        one = np.sort(rng.integers(0, 1 << 63, size, dtype=np.uint64))
+        keys, other = jaccard.sketch_keys(one, similarity)["key"], one
+        while similarity.similar(size, size, len(other) + 1):
+            tried = [np.sort(np.append(other, x)) for x in rng.integers(0, 1 << 63, 60, dtype=np.uint64)]
+            other = min(tried, key=lambda s: len(np.intersect1d(keys, jaccard.sketch_keys(s, similarity)["key"])))
+        assert ties((one, other), similarity), size
+
+
 def test_pages_of_one_template_are_no_candidates():
     """Made-up pages that share half of their shingles: four times the pages bring no large cluster."""
     rng = np.random.default_rng(3)
