@@ -26,13 +26,13 @@ def join_dimension(
     how: str = "inner",
     max_rows: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
-    """Join a fact table to a dimension, broadcasting the dimension only when
-    it is proven small.
+    """Join a fact table to a dimension whose keys are unique, broadcasting the
+    dimension only when it is proven small.
 
     The bound is checked with ``dim.limit(max_rows + 1).count()``, which stops
-    scanning once the bound is exceeded.  Beyond it the join is left to the
-    planner (shuffle join; adaptive execution may still switch strategies from
-    runtime sizes).
+    scanning once the bound is exceeded.  Beyond it both are shuffled and each task
+    looks its facts up in a hash table of its share of the dimension.  A merge join
+    would sort the facts, which takes memory for all of a task's facts.
     """
     small = dim.limit(max_rows + 1).count() <= max_rows
-    return facts.join(F.broadcast(dim) if small else dim, on, how)
+    return facts.join(F.broadcast(dim) if small else dim.hint("shuffle_hash"), on, how)

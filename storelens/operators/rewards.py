@@ -87,10 +87,10 @@ def member_attributes(customers: DataFrame, null_rules: bool) -> DataFrame:
 
 
 def attach_dimensions(parsed: DataFrame, customers: DataFrame, offers: DataFrame, null_rules: bool) -> DataFrame:
-    """Join parsed events to members (inner) and offers (left, broadcast when
-    the catalogue is proven small) and return the 13 enriched columns."""
+    """Join parsed events to members (inner) and offers (left), each broadcast when
+    proven small, and return the 13 enriched columns."""
     members = member_attributes(customers, null_rules)
-    return attach_offers(parsed.join(members, "customer_id", "inner"), offers).select(*ENRICHED_COLUMNS)
+    return attach_offers(join_dimension(parsed, members, "customer_id"), offers).select(*ENRICHED_COLUMNS)
 
 
 def attach_offers(parsed: DataFrame, offers: DataFrame) -> DataFrame:

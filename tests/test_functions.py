@@ -88,3 +88,10 @@ def test_join_dimension_broadcasts_only_small_sides(spark):
     large = join_dimension(facts, dim, "k", max_rows=5)
     assert small.count() == large.count() == 10
     assert "BroadcastHashJoin" in small._jdf.queryExecution().executedPlan().toString() or "broadcast" in small._jdf.queryExecution().optimizedPlan().toString().lower()
+
+
+def test_join_with_a_large_dimension_does_not_sort_the_facts(spark):
+    facts = spark.range(100).selectExpr("id % 10 AS k", "id AS v")
+    dim = spark.range(10).selectExpr("id AS k", "id * 2 AS w")
+    plan = join_dimension(facts, dim, "k", max_rows=5)._jdf.queryExecution().toString()
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
