@@ -174,8 +174,8 @@ def offer_spend_lift(v: DataFrame, journeys: DataFrame) -> DataFrame:
     (null type) while none is.
 
     A member is exposed from the view to the completion, or to the close.  Hours
-    are counted from the spans' ends, never listed; purchases, summed per member
-    and hour, look up the member's spans, of which there are few."""
+    are counted from the spans' ends, never listed; purchases look up the member's
+    spans, of which there are few."""
     test = v.agg(F.min("time").alias("first"), F.max("time").alias("last"), F.count_distinct("customer_id").alias("members"))
     end = F.when(F.col("outcome") == COMPLETED_AFTER_VIEW, F.col("completed_time")).otherwise(F.col("last_open_time"))
     spans = journeys.where(F.col("outcome").isin(COMPLETED_AFTER_VIEW, ONLY_VIEWED)).select(
@@ -186,19 +186,15 @@ def offer_spend_lift(v: DataFrame, journeys: DataFrame) -> DataFrame:
     all_hours = F.coalesce(F.col("members") * (F.col("last") - F.col("first") + 1), F.lit(0))
     unexposed = test.select(F.lit(None).cast("string").alias("offer_type"), (all_hours - exposed).alias("member_hours"))
 
-    purchases = (
-        v.where(F.col("event") == TRANSACTION)
-        .groupBy("customer_id", "time")
-        .agg(F.count(F.lit(1)).alias("_tx"), F.sum("amount").alias("_spend"))
-    )
+    purchases = v.where(F.col("event") == TRANSACTION).select("customer_id", "time", "amount")
     of_member = spans.groupBy("customer_id").agg(F.collect_set(F.struct("offer_type", "start", "end")).alias("_spans"))
     open_now = F.filter("_spans", lambda s: (s["start"] <= F.col("time")) & (s["end"] >= F.col("time")))
     types = F.array_distinct(F.transform(open_now, lambda s: s["offer_type"]))
     spent = (
         purchases.join(of_member, "customer_id", "left")
-        .select("_tx", "_spend", F.explode_outer(types).alias("_type"))
+        .select("amount", F.explode_outer(types).alias("_type"))
         .groupBy("_type")
-        .agg(F.sum("_tx").alias("_tx"), F.sum("_spend").alias("_spend"))
+        .agg(F.count(F.lit(1)).alias("_tx"), F.sum("amount").alias("_spend"))
     )
     hours = by_type.unionByName(unexposed)
     return (

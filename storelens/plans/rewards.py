@@ -245,6 +245,12 @@ def received_offers(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.of_known_members(J.offer_journeys(events_with_offers(spark, base_dir)), customers)
 
 
+def _stored(df: DataFrame, path: str) -> DataFrame:
+    """``df`` as a table at ``path`` that replaces an earlier one."""
+    df.write.mode("overwrite").option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def offer_journeys(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stores the journeys of all received offers, replacing an earlier build."""
     path = job_dir(spark, base_dir, "rewards", "journeys")
@@ -261,9 +267,11 @@ def offer_targeting_plan(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def offer_spend_lift(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Reads the events several times, so the clean table is stored first."""
-    cleaned = prepare_clean_events(*tables(spark, base_dir), job_dir(spark, base_dir, "rewards", "spend_lift_events"))
-    return J.offer_spend_lift(cleaned, J.offer_journeys(cleaned))
+    """Reads the events and the journeys several times, so both are stored first, in
+    the order in which they come: all reads are of the whole tables."""
+    cleaned = _stored(clean(spark, base_dir), job_dir(spark, base_dir, "rewards", "spend_lift_events"))
+    journeys = _stored(J.offer_journeys(cleaned), job_dir(spark, base_dir, "rewards", "spend_lift_journeys"))
+    return J.offer_spend_lift(cleaned, journeys)
 
 
 def offer_completion_curve(spark: SparkSession, base_dir: str) -> DataFrame:
