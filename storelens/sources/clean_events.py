@@ -1,7 +1,7 @@
 """Storage layout of the clean enriched event table.
 
 The table is partitioned by ``day`` = ``time div 24``: a day is the unit that
-batch and stream jobs rewrite, and time-ranged reads (spot checks, rollups of
+batch jobs write, and time-ranged reads (spot checks, rollups of
 recent hours) prune to the days they need.  Within a day, rows are written in
 ``time`` order, so parquet row-group statistics narrow hour filters further.
 """
