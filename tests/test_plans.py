@@ -94,3 +94,9 @@ def test_member_join_comes_after_the_count_per_member(spark):
         join = next(i for i, line in enumerate(plan.splitlines()) if re.search(r"Join (LeftSemi|Inner), \(customer_id", line))
         left = next(line for line in plan.splitlines()[join + 1 :] if "Project" not in line and "Filter" not in line)
         assert "Aggregate [customer_id" in left, name
+
+
+def test_spend_lift_reads_stored_journeys(spark):
+    """The journeys, which start from receipts, are not computed anew for each use."""
+    plan = rewards.offer_spend_lift(spark, sf_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "transaction" in plan and "offer received" not in plan
