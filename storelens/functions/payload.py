@@ -6,6 +6,10 @@ into a double quote makes it JSON.  ``from_json`` runs in FAILFAST mode, so a
 payload that is not one JSON object, with nothing after it, fails the job.  A
 repeated key keeps its last value.  Amounts are read straight into decimal(38,18), so no digit
 passes through a double.
+
+Nearly all payloads hold just an offer id or just an amount, in plain letters and digits.
+``plain_offer_id`` and ``plain_amount`` read those with a pattern, at a fraction of
+the parser's cost; every other text takes the parser.
 """
 
 from __future__ import annotations
@@ -25,6 +29,20 @@ PAYLOAD_SCHEMA = T.StructType(
 )
 WRAPPER_SCHEMA = T.StructType([T.StructField("payload", PAYLOAD_SCHEMA), T.StructField("end", T.IntegerType())])
 
+# Each matches only texts of which the parser would return the same value.
+_PLAIN_OFFER_ID = r"\A\{'offer[ _]id': '([0-9A-Za-z]+)'(?:, 'reward': (?:0|[1-9][0-9]{0,8}))?\}\z"
+_PLAIN_AMOUNT = r"\A\{'amount': ((?:0|[1-9][0-9]{0,17})(?:\.[0-9]{1,18})?)\}\z"
+
+
+def plain_offer_id(value: Column) -> Column:
+    """The offer id of a payload in the plain form, else null."""
+    return F.nullif(F.regexp_extract(value, _PLAIN_OFFER_ID, 1), F.lit(""))
+
+
+def plain_amount(value: Column) -> Column:
+    """The amount of a payload in the plain form, else null."""
+    return F.nullif(F.regexp_extract(value, _PLAIN_AMOUNT, 1), F.lit("")).cast(AMOUNT)
+
 
 def wrapped_payload(value: Column) -> Column:
     """The payload parsed inside a small wrapper object.

@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from storelens.functions.bands import age_band, income_band, known_age
 from storelens.functions.cumulative import running_total_desc
 from storelens.functions.joins import join_dimension
-from storelens.functions.payload import amount_of, checked_payload, offer_id_of, wrapped_payload
+from storelens.functions.payload import amount_of, checked_payload, offer_id_of, plain_amount, plain_offer_id, wrapped_payload
 from storelens.functions.rates import percent_half_up
 from storelens.sources.schemas import AMOUNT, ENRICHED_EVENTS
 
@@ -63,9 +63,15 @@ def parse_event_payload(events: DataFrame) -> DataFrame:
     generator, so a filter on ``offer_id`` or ``amount`` (for instance the
     not-null filter it infers from the join to the offer catalogue) runs on the
     parsed value instead of being rewritten into a second parse of the text."""
-    with_payload = events.select("customer_id", "event", "time", "value", wrapped_payload(F.col("value")).alias("_w"))
-    payload = checked_payload(F.col("_w"), F.col("value"))
-    fields = F.struct(offer_id_of(payload).alias("offer_id"), amount_of(payload).cast(AMOUNT).alias("amount"))
+    value, rest = F.col("value"), ["customer_id", "event", "time", "value"]
+    plain = events.select(*rest, plain_offer_id(value).alias("_offer_id"), plain_amount(value).alias("_amount"))
+    other = F.col("_offer_id").isNull() & F.col("_amount").isNull()
+    with_payload = plain.select(*rest, "_offer_id", "_amount", F.when(other, wrapped_payload(value)).alias("_w"))
+    payload = F.when(other, checked_payload(F.col("_w"), value))
+    fields = F.struct(
+        F.coalesce("_offer_id", offer_id_of(payload)).alias("offer_id"),
+        F.coalesce("_amount", amount_of(payload)).cast(AMOUNT).alias("amount"),
+    )
     return with_payload.select("customer_id", "event", "time", F.inline(F.array(fields)))
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from storelens.functions.cumulative import running_total_desc
 from storelens.functions.joins import join_dimension
+from storelens.functions.payload import amount_of, offer_id_of, plain_amount, plain_offer_id, wrapped_payload
 from storelens.functions.rates import percent_half_up
 from storelens.functions.text import strip_whitespace
 
@@ -95,3 +96,16 @@ def test_join_with_a_large_dimension_does_not_sort_the_facts(spark):
     dim = spark.range(10).selectExpr("id AS k", "id * 2 AS w")
     plan = join_dimension(facts, dim, "k", max_rows=5)._jdf.queryExecution().toString()
     assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_plain_payloads_read_as_the_parser_reads_them(spark):
+    # made-up payloads: the first five are in the plain form
+    texts = ["{'offer id': 'ab12'}", "{'offer_id': 'ab12', 'reward': 5}", "{'amount': 12.5}", "{'amount': 0}"]
+    texts += ["{'amount': 123456789012345678.123456789012345678}"]
+    others = ["{'offer id': ''}", "{'offer id': 'a\\u0062'}", "{'amount': 1e2}", "{'amount': -3.5}", "{'reward': 5}", "{}", "{'amount': 7}\n"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts + others)], "id int, value string")
+    parsed = df.withColumn("_w", wrapped_payload(F.col("value"))).withColumn("payload", F.col("_w.payload"))
+    columns = [plain_offer_id(F.col("value")), plain_amount(F.col("value")), offer_id_of(F.col("payload")), amount_of(F.col("payload"))]
+    found = [tuple(row) for row in parsed.orderBy("id").select(*columns).collect()]
+    assert all((offer, amount) == (o, a) for offer, amount, o, a in found[: len(texts)])
+    assert all((offer, amount) == (None, None) for offer, amount, _, _ in found[len(texts) :])
