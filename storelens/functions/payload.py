@@ -9,7 +9,8 @@ passes through a double.
 
 Nearly all payloads hold just an offer id or just an amount, in plain letters and digits.
 ``plain_offer_id`` and ``plain_amount`` read those with a pattern, at a fraction of
-the parser's cost; every other text takes the parser.
+the parser's cost; every other text takes the parser.  How a text begins tells which
+pattern can match, so only that one is tried.
 """
 
 from __future__ import annotations
@@ -34,14 +35,19 @@ _PLAIN_OFFER_ID = r"\A\{'offer[ _]id': '([0-9A-Za-z]+)'(?:, 'reward': (?:0|[1-9]
 _PLAIN_AMOUNT = r"\A\{'amount': ((?:0|[1-9][0-9]{0,17})(?:\.[0-9]{1,18})?)\}\z"
 
 
+def _matched(value: Column, start: str, pattern: str) -> Column:
+    """What ``pattern`` finds in a text that begins with ``start``, else null."""
+    return F.nullif(F.regexp_extract(F.when(F.startswith(value, F.lit(start)), value), pattern, 1), F.lit(""))
+
+
 def plain_offer_id(value: Column) -> Column:
     """The offer id of a payload in the plain form, else null."""
-    return F.nullif(F.regexp_extract(value, _PLAIN_OFFER_ID, 1), F.lit(""))
+    return _matched(value, "{'offer", _PLAIN_OFFER_ID)
 
 
 def plain_amount(value: Column) -> Column:
     """The amount of a payload in the plain form, else null."""
-    return F.nullif(F.regexp_extract(value, _PLAIN_AMOUNT, 1), F.lit("")).cast(AMOUNT)
+    return _matched(value, "{'amount", _PLAIN_AMOUNT).cast(AMOUNT)
 
 
 def wrapped_payload(value: Column) -> Column:
